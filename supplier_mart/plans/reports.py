@@ -140,3 +140,31 @@ def supplier_contact_validation(spark: SparkSession, source_location: str) -> Da
 def orders_key_conflicts(spark: SparkSession, source_location: str) -> DataFrame:
     """Order keys loaded more than once: repeats versus conflicts."""
     return Q.orders_key_conflicts(read_sources(spark, source_location)["orders"])
+
+
+class QualityGateFailed(RuntimeError):
+    """Raised when a source-quality check fails; carries the failed checks."""
+
+    def __init__(self, failed: list[tuple[str, float, float]]):
+        self.failed = failed
+        text = ", ".join(f"{n}={o:.4g} > {t:.4g}" for n, o, t in failed)
+        super().__init__(f"quality gate failed: {text}")
+
+
+def gated_refresh(spark: SparkSession, source_location: str,
+                  thresholds: dict[str, float] | None = None, mart=None):
+    """Check source quality, then refresh all layers only if every check passed.
+
+    The seven check rows are the only data brought to the driver.  On a
+    failure :class:`QualityGateFailed` is raised before any table is
+    written, so the stored layers keep their last good state.
+    """
+    from supplier_mart.plans.mart import refresh_all
+    from supplier_mart.sources.store import mart_for
+    s = read_sources(spark, source_location)
+    checks = Q.quality_checks(s["lineitem"], s["orders"], s["supplier"], s["nation"],
+                              s["region"], thresholds).collect()
+    failed = [(r.check_name, r.observed, r.threshold) for r in checks if not r.passed]
+    if failed:
+        raise QualityGateFailed(failed)
+    return refresh_all(mart or mart_for(spark, source_location), source_location)
