@@ -103,13 +103,16 @@ class Mart:
     def overwrite_partitions(self, df: DataFrame, name: str) -> None:
         """Replace only the partitions of ``name`` that ``df`` has rows for."""
         target = self.spark.table(self.qualified(name))
+        # The setting must reach the session that runs the write, which
+        # for a micro-batch of a stream is the stream's own session.
+        session = df.sparkSession
         key = "spark.sql.sources.partitionOverwriteMode"
-        before = self.spark.conf.get(key)
-        self.spark.conf.set(key, "dynamic")
+        before = session.conf.get(key)
+        session.conf.set(key, "dynamic")
         try:
             df.select(*target.columns).write.mode("overwrite").insertInto(self.qualified(name))
         finally:
-            self.spark.conf.set(key, before)
+            session.conf.set(key, before)
 
     def read(self, name: str) -> DataFrame:
         self.spark.catalog.refreshTable(f"{self.database}.{name}")
