@@ -105,8 +105,8 @@ def join_coverage(child: DataFrame, parent: DataFrame, child_key: str,
                .agg(F.count(F.lit(1)).alias("__copies")))
     j = child.select(F.col(child_key).alias("__ck")).join(
         p, F.col("__ck") == F.col("__pk"), "left")
-    rows = F.sum(F.coalesce(F.col("__copies"), F.lit(1))).cast("bigint")
-    unmatched = F.sum(F.when(F.col("__pk").isNull(), 1).otherwise(0)).cast("bigint")
+    rows = F.coalesce(F.sum(F.coalesce(F.col("__copies"), F.lit(1))), F.lit(0)).cast("bigint")
+    unmatched = F.count_if(F.col("__pk").isNull()).cast("bigint")
     return (j.agg(rows.alias(rows_name), unmatched.alias(unmatched_name))
              .withColumn(ratio_name, safe_ratio(unmatched_name, rows_name)))
 
