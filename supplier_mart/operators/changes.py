@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from supplier_mart.functions.measures import trimmed_upper
 from supplier_mart.functions.schemas import ORDERS_COLUMNS
+from supplier_mart.operators.sequence import min_of_later_by_key, next_by_key
 
 VALUE_COLUMNS = ORDERS_COLUMNS[1:]
 ORDER_OF_CHANGES = ["changed_at", "change_id"]
@@ -62,8 +63,7 @@ def order_history(base: DataFrame, changes: DataFrame) -> DataFrame:
     kind; DELETEs close a version without opening one.
     """
     ch = clean_changes(changes)
-    w = Window.partitionBy("o_orderkey").orderBy(*ORDER_OF_CHANGES)
-    ordered = ch.withColumn("valid_to", F.lead("changed_at").over(w))
+    ordered = next_by_key(ch, "o_orderkey", ORDER_OF_CHANGES, "changed_at", "valid_to")
     first_change = ch.groupBy("o_orderkey").agg(F.min("changed_at").alias("valid_to"))
     ts_type = dict(ch.dtypes)["changed_at"]
     base_versions = base.join(first_change, "o_orderkey", "left").select(
@@ -89,9 +89,8 @@ def late_changes(changes: DataFrame, hours: float = 24.0) -> DataFrame:
     change_id) had been ingested before this one.
     """
     ch = clean_changes(changes)
-    later = (Window.partitionBy("o_orderkey").orderBy(*ORDER_OF_CHANGES)
-             .rowsBetween(1, Window.unboundedFollowing))
-    with_next = ch.withColumn("__first_later_ingest", F.min("ingested_at").over(later))
+    with_next = min_of_later_by_key(ch, "o_orderkey", ORDER_OF_CHANGES, "ingested_at",
+                                    "__first_later_ingest")
     lateness = hours_between("changed_at", "ingested_at")
     return (with_next.withColumn("lateness_hours", lateness)
             .where(F.col("lateness_hours") > F.lit(hours))

@@ -28,11 +28,13 @@ def approx_distinct(columns: list[tuple[str, DataFrame, str]], rsd: float = 0.01
 
 
 def approx_quantiles(df: DataFrame, key: str, value: str,
-                     quantiles: dict[str, float], accuracy: int = 10000) -> DataFrame:
+                     quantiles: dict[str, float], accuracy: int = 1000) -> DataFrame:
     """Per key: exact row count ``lines`` and approximate quantiles of ``value``.
 
     ``percentile_approx`` keeps a mergeable quantile summary per key with
-    rank error 1 / accuracy; each returned value occurs in the data.
+    rank error about 1 / accuracy (0.1% by default, ten times inside a 1%
+    bound), small enough that one summary per key and task stays cheap in
+    the partial aggregation; each returned value occurs in the data.
     """
     qs = list(quantiles.values())
     agg = df.where(F.col(value).isNotNull()).groupBy(key).agg(
