@@ -72,21 +72,48 @@ def latest_change_state(changes: DataFrame) -> DataFrame:
     return C.latest_changes(changes.withColumn("change_op", trimmed_upper("change_op")))
 
 
+ORDER_BUCKETS = 64
+
+
+def key_bucket(key: str = "o_orderkey", buckets: int = ORDER_BUCKETS):
+    """Hash bucket of an order key; the stored current-orders table is
+    partitioned by it so that a micro-batch rewrites only its buckets."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int").alias("key_bucket")
+
+
+def create_orders_sink(mart: Mart, base: DataFrame, table: str = "orders_current",
+                       buckets: int = ORDER_BUCKETS) -> None:
+    """Store the starting orders, partitioned by order-key bucket."""
+    mart.write(base.select(*ORDERS_COLUMNS, key_bucket(buckets=buckets))
+               .hint("rebalance", "key_bucket"), table, partition_by=["key_bucket"])
+
+
+def read_orders_sink(mart: Mart, table: str = "orders_current") -> DataFrame:
+    return mart.read(table).select(*ORDERS_COLUMNS)
+
+
 def start_order_changes(mart: Mart, changes: DataFrame, checkpoint: str,
-                        table: str = "orders_current", available_now: bool = False,
+                        table: str = "orders_current", buckets: int = ORDER_BUCKETS,
+                        available_now: bool = False,
                         processing_time: str | None = None) -> StreamingQuery:
     """Apply the change feed continuously to stored table ``table``.
 
     The stream's state remembers the latest applied change per order; each
-    batch emits the orders it touched, which are upserted (deleted keys
-    removed) into the table.  Upserting the same batch twice gives the same
-    table, so a batch replayed after a restart does no harm.
+    batch emits the orders it touched.  The sink rewrites only the key
+    buckets holding those orders: their stored rows minus the touched keys,
+    plus the new versions (deleted keys simply disappear).  Upserting the
+    same batch twice gives the same table, so a batch replayed after a
+    restart does no harm.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        current = mart.read(table)
+        touched = batch.select(key_bucket(buckets=buckets)).distinct()
+        current = mart.read(table).join(F.broadcast(touched), "key_bucket", "left_semi")
         kept = current.join(batch.select("o_orderkey"), "o_orderkey", "left_anti")
-        upserts = batch.where(F.col("change_op") != "DELETE").select(*ORDERS_COLUMNS)
-        mart.rewrite(kept.select(*ORDERS_COLUMNS).unionByName(upserts), table)
+        upserts = (batch.where(F.col("change_op") != "DELETE")
+                        .select(*ORDERS_COLUMNS, key_bucket(buckets=buckets)))
+        cols = ORDERS_COLUMNS + ["key_bucket"]
+        new = kept.select(*cols).unionByName(upserts.select(*cols)).checkpoint(eager=True)
+        mart.overwrite_partitions(new, table)
 
     w = latest_change_state(changes).writeStream.outputMode("update").foreachBatch(sink)
     return _start(w, checkpoint, available_now, processing_time)
