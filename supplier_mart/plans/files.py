@@ -23,33 +23,60 @@ FILE_LINE_COLUMNS = LINEITEM_COLUMNS + ["file_name", "line_no"]
 
 
 def reset_file_tables(mart: Mart, files: DataFrame) -> None:
-    """Create (or empty) the ledger, valid-line and quarantine tables."""
-    parsed = LF.parse_lines(files.limit(0))
-    mart.write(files.select("file_name").limit(0), LEDGER)
+    """Create (or empty) the ledger, valid-line and quarantine tables.
+
+    All three are partitioned by the load id of the ingest that wrote them.
+    """
+    parsed = LF.parse_lines(files.limit(0)).withColumn(M.LOAD_ID, F.lit(""))
+    mart.write(parsed.select("file_name", M.LOAD_ID), LEDGER, partition_by=[M.LOAD_ID])
     mart.write(parsed.where(F.col("reason").isNull())
-               .select(*FILE_LINE_COLUMNS, "arrived_at"), FILE_LINES)
-    mart.write(LF.quarantined_lines(parsed), QUARANTINE)
+               .select(*FILE_LINE_COLUMNS, "arrived_at", M.LOAD_ID), FILE_LINES,
+               partition_by=[M.LOAD_ID])
+    mart.write(LF.quarantined_lines(parsed).withColumn(M.LOAD_ID, F.lit("")), QUARANTINE,
+               partition_by=[M.LOAD_ID])
+
+
+def load_id_of(fresh: DataFrame) -> str | None:
+    """A deterministic id for a set of new files: latest arrival, file count and
+    an order-independent fingerprint of the names.  Only this one short
+    string reaches the driver."""
+    names = fresh.select("file_name", "arrived_at").groupBy("file_name").agg(
+        F.max("arrived_at").alias("a"))
+    row = names.agg(
+        F.max("a").cast("string").alias("last"), F.count(F.lit(1)).alias("n"),
+        F.sum(F.pmod(F.xxhash64("file_name"), F.lit(1000000007))).alias("h")).first()
+    if row is None or row["n"] == 0:
+        return None
+    return f"files-{row['last']}-{row['n']}-{row['h']}".replace(" ", "T").replace(":", "")
 
 
 def ingest_new_files(mart: Mart, files: DataFrame, bronze: str | None = M.BRONZE["lineitem"]) -> DataFrame:
     """Ingest files whose name is not yet in the ledger; return their valid lines.
 
-    The parse of the new files is checkpointed once, then valid lines go
-    to the file-line table (and, when ``bronze`` is given, are appended to
-    the bronze line items), invalid lines to the quarantine, and the file
-    names to the ledger - written last, so an interrupted run is retried
-    from its files.
+    The new files get a load id derived from their names and arrivals.  The
+    parse is checkpointed once, then valid lines go to the file-line table
+    (and, when ``bronze`` is given, to the bronze line items), invalid lines
+    to the quarantine, and the file names to the ledger - each as the
+    partition of that load id, by partition overwrite.  The ledger is
+    written last: a run interrupted before it is simply repeated, and the
+    repeat replaces the same partitions instead of adding to them.
     """
     if not mart.exists(LEDGER):
         reset_file_tables(mart, files)
-    fresh = files.join(mart.read(LEDGER), "file_name", "left_anti")
-    parsed = LF.parse_lines(LF.earliest_copies(fresh)).checkpoint(eager=True)
+    fresh = files.join(mart.read(LEDGER).select("file_name"), "file_name", "left_anti")
+    load = load_id_of(fresh)
+    if load is None:
+        return LF.valid_lines(LF.parse_lines(files.limit(0))).select(*LINEITEM_COLUMNS)
+    parsed = (LF.parse_lines(LF.earliest_copies(fresh))
+              .withColumn(M.LOAD_ID, F.lit(load)).checkpoint(eager=True))
     valid = parsed.where(F.col("reason").isNull())
-    mart.append(valid.select(*FILE_LINE_COLUMNS, "arrived_at"), FILE_LINES)
+    mart.overwrite_partitions(valid, FILE_LINES)
     if bronze:
-        mart.append(valid.select(*LINEITEM_COLUMNS), bronze)
-    mart.append(LF.quarantined_lines(parsed), QUARANTINE)
-    mart.append(fresh.select("file_name").distinct(), LEDGER)
+        mart.overwrite_partitions(valid, bronze)
+    mart.overwrite_partitions(LF.quarantined_lines(parsed).withColumn(M.LOAD_ID, F.lit(load)),
+                              QUARANTINE)
+    mart.overwrite_partitions(
+        fresh.select("file_name").distinct().withColumn(M.LOAD_ID, F.lit(load)), LEDGER)
     return valid.select(*LINEITEM_COLUMNS)
 
 
@@ -57,8 +84,8 @@ def ingest_lineitem_files(spark: SparkSession, source_location: str) -> DataFram
     """Land src_lineitem, ingest every dropped file once; return the valid lines."""
     mart = mart_for(spark, source_location, "files")
     files = read_table(spark, source_location, "lineitem_files")
-    mart.write(layers.land(read_table(spark, source_location, "src_lineitem"), "lineitem"),
-               M.BRONZE["lineitem"])
+    M.land_table(mart, {"lineitem": read_table(spark, source_location, "src_lineitem")},
+                 "lineitem")
     reset_file_tables(mart, files)
     ingest_new_files(mart, files)
     return mart.read(FILE_LINES).select(*FILE_LINE_COLUMNS)
@@ -76,12 +103,15 @@ def merge_file_lines(spark: SparkSession, source_location: str) -> DataFrame:
     """Land src_lineitem, then upsert the valid file lines into it in place."""
     mart = mart_for(spark, source_location, "merge")
     table = M.BRONZE["lineitem"]
-    mart.write(layers.land(read_table(spark, source_location, "src_lineitem"), "lineitem"),
-               table)
+    M.land_table(mart, {"lineitem": read_table(spark, source_location, "src_lineitem")},
+                 "lineitem")
     parsed = LF.parse_lines(LF.earliest_copies(
         read_table(spark, source_location, "lineitem_files")))
     valid = parsed.where(F.col("reason").isNull())
-    return mart.rewrite(merge_lines(mart.read(table), valid), table)
+    merged = merge_lines(M.read_bronze(mart, "lineitem"), valid)
+    mart.rewrite(merged.withColumn(M.LOAD_ID, F.lit(M.SOURCE_LOAD)), table,
+                 partition_by=[M.LOAD_ID])
+    return M.read_bronze(mart, "lineitem")
 
 
 def refresh_gold_for_lines(mart: Mart, new_lines: DataFrame) -> DataFrame:

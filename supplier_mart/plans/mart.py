@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplier_mart.functions.schemas import GOLD_COLUMNS, SILVER_COLUMNS
+from supplier_mart.functions.schemas import GOLD_COLUMNS, SILVER_COLUMNS, SOURCE_COLUMNS
 from supplier_mart.operators import layers
 from supplier_mart.sources.store import Mart, mart_for
 from supplier_mart.sources.tables import SOURCE_TABLES, read_sources, read_table
@@ -40,10 +40,29 @@ def _balanced_by_month(df: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- landing
 
+LOAD_ID = "load_id"
+SOURCE_LOAD = "source"
+
+
 def land_table(mart: Mart, sources: dict[str, DataFrame], table: str) -> DataFrame:
-    """Land one raw source as ``<table>_bronze``; contents and definition replaced."""
+    """Land one raw source as ``<table>_bronze``; contents and definition replaced.
+
+    Bronze line items are stored partitioned by ``load_id``: the landed
+    source is load 'source', and each ingest of dropped files adds its own
+    load, which a rerun of that ingest overwrites instead of appending twice.
+    """
     comment = ORDERS_COMMENT if table == "orders" else None
-    return mart.write(layers.land(sources[table], table), BRONZE[table], comment=comment)
+    landed = layers.land(sources[table], table)
+    if table == "lineitem":
+        mart.write(landed.withColumn(LOAD_ID, F.lit(SOURCE_LOAD)), BRONZE[table],
+                   partition_by=[LOAD_ID])
+        return read_bronze(mart, table)
+    return mart.write(landed, BRONZE[table], comment=comment)
+
+
+def read_bronze(mart: Mart, table: str) -> DataFrame:
+    """A stored bronze table with exactly its source columns."""
+    return mart.read(BRONZE[table]).select(*SOURCE_COLUMNS[table])
 
 
 def land_all(mart: Mart, sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -51,7 +70,7 @@ def land_all(mart: Mart, sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def stored_bronze(mart: Mart) -> dict[str, DataFrame]:
-    return {t: mart.read(BRONZE[t]) for t in SOURCE_TABLES}
+    return {t: read_bronze(mart, t) for t in SOURCE_TABLES}
 
 
 # ---------------------------------------------------------------- silver / gold

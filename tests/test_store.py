@@ -132,3 +132,20 @@ def test_gate_stops_refresh_before_any_write(spark, sf0001, mart):
     assert not mart.exists(M.GOLD) and not mart.exists(M.BRONZE["lineitem"])
     gold = reports.gated_refresh(spark, sf0001, {k: 1.0 for k in strict}, mart=mart)[M.GOLD]
     assert gold.count() > 0
+
+
+def test_ingest_rerun_after_a_stop_before_the_ledger_adds_nothing(spark, sf0001, mart):
+    files = read_table(spark, sf0001, "lineitem_files")
+    M.land_table(mart, {"lineitem": read_table(spark, sf0001, "src_lineitem")}, "lineitem")
+    FP.reset_file_tables(mart, files)
+    FP.ingest_new_files(mart, files)
+    bronze = rows(M.read_bronze(mart, "lineitem"))
+    file_lines = mart.read(FP.FILE_LINES).count()
+    # Forget the ledger, as if the run had stopped just before recording it.
+    ledger = mart.read(FP.LEDGER)
+    mart.write(ledger.limit(0).checkpoint(), FP.LEDGER, partition_by=[M.LOAD_ID])
+    FP.ingest_new_files(mart, files)
+    assert_same_rows(rows(M.read_bronze(mart, "lineitem")), bronze)
+    assert mart.read(FP.FILE_LINES).count() == file_lines
+    valid, _ = LF.ingest(files)
+    assert len(bronze) == read_table(spark, sf0001, "src_lineitem").count() + valid.count()
