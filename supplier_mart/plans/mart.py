@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from supplier_mart.functions import measures
 from supplier_mart.functions.schemas import GOLD_COLUMNS, SILVER_COLUMNS, SOURCE_COLUMNS
 from supplier_mart.operators import layers
 from supplier_mart.sources.store import Mart, mart_for
@@ -224,3 +225,35 @@ def preview_sample(spark: SparkSession, source_location: str) -> DataFrame:
     from supplier_mart.operators.profile import sample_rows
     from supplier_mart.functions.schemas import GRAIN
     return sample_rows(preview_metrics(spark, source_location), 100, order_by=GRAIN)
+
+
+# ---------------------------------------------------------------- per-line measures
+
+def _lines(spark: SparkSession, source_location: str) -> DataFrame:
+    return read_table(spark, source_location, "src_lineitem")
+
+
+def line_revenue(spark: SparkSession, source_location: str) -> DataFrame:
+    """Gross and net revenue of every order line; net applies the discount, never tax."""
+    li = _lines(spark, source_location)
+    return li.select("l_orderkey", "l_linenumber",
+                     measures.gross_revenue("l_extendedprice").alias("gross_revenue"),
+                     measures.net_revenue("l_extendedprice", "l_discount").alias("net_revenue"))
+
+
+def delivery_flags(spark: SparkSession, source_location: str) -> DataFrame:
+    """On-time and late flags of every order line against its committed date."""
+    li = _lines(spark, source_location)
+    return li.select("l_orderkey", "l_linenumber",
+                     measures.on_time_flag("l_receiptdate", "l_commitdate").alias("on_time_flag"),
+                     measures.late_flag("l_receiptdate", "l_commitdate").alias("late_flag"))
+
+
+def ship_delay(spark: SparkSession, source_location: str) -> DataFrame:
+    """Signed delivery delay of every line, and the delay floored at zero."""
+    li = _lines(spark, source_location)
+    return li.select(
+        "l_orderkey", "l_linenumber",
+        measures.delay_days("l_receiptdate", "l_commitdate", signed=True)
+        .alias("signed_delay_days"),
+        measures.delay_days("l_receiptdate", "l_commitdate").alias("ship_delay_days"))
