@@ -123,31 +123,31 @@ def refresh_all(mart: Mart, source_location: str) -> dict[str, DataFrame]:
 
 def land_lineitem(spark: SparkSession, source_location: str) -> DataFrame:
     """Land src_lineitem as lineitem_bronze and return the stored table."""
-    return land_table(mart_for(spark, source_location),
+    return land_table(mart_for(spark, source_location, "landing"),
                       read_sources(spark, source_location), "lineitem")
 
 
 def land_orders(spark: SparkSession, source_location: str) -> DataFrame:
     """Land src_orders as orders_bronze, with its table comment."""
-    return land_table(mart_for(spark, source_location),
+    return land_table(mart_for(spark, source_location, "landing"),
                       read_sources(spark, source_location), "orders")
 
 
 def land_supplier(spark: SparkSession, source_location: str) -> DataFrame:
     """Land src_supplier as supplier_bronze."""
-    return land_table(mart_for(spark, source_location),
+    return land_table(mart_for(spark, source_location, "landing"),
                       read_sources(spark, source_location), "supplier")
 
 
 def land_nation(spark: SparkSession, source_location: str) -> DataFrame:
     """Land src_nation as nation_bronze."""
-    return land_table(mart_for(spark, source_location),
+    return land_table(mart_for(spark, source_location, "landing"),
                       read_sources(spark, source_location), "nation")
 
 
 def land_region(spark: SparkSession, source_location: str) -> DataFrame:
     """Land src_region as region_bronze."""
-    return land_table(mart_for(spark, source_location),
+    return land_table(mart_for(spark, source_location, "landing"),
                       read_sources(spark, source_location), "region")
 
 
@@ -182,14 +182,14 @@ def conform_region(spark: SparkSession, source_location: str) -> DataFrame:
 
 def silver_supplier_analytics(spark: SparkSession, source_location: str) -> DataFrame:
     """Land the sources, build silver from the stored bronze tables, return it."""
-    mart = mart_for(spark, source_location)
+    mart = mart_for(spark, source_location, "silver")
     land_all(mart, read_sources(spark, source_location))
     return build_silver(mart)
 
 
 def gold_supplier_analytics(spark: SparkSession, source_location: str) -> DataFrame:
     """Refresh bronze and silver, build gold from the stored silver, return it."""
-    return refresh_all(mart_for(spark, source_location), source_location)[GOLD]
+    return refresh_all(mart_for(spark, source_location, "gold"), source_location)[GOLD]
 
 
 def refresh_all_layers(spark: SparkSession, source_location: str) -> DataFrame:
@@ -203,7 +203,7 @@ def partitioned_silver_write(spark: SparkSession, source_location: str) -> DataF
     The folder is replaced on every run.  Reading a single month back prunes
     to that month's folder.
     """
-    mart = mart_for(spark, source_location)
+    mart = mart_for(spark, source_location, "partitioned")
     s = read_sources(spark, source_location)
     silver = with_ship_month(layers.enrich_lines(
         s["lineitem"], s["orders"], s["supplier"], s["nation"], s["region"]))

@@ -103,7 +103,7 @@ def silver_dropped_lines(spark: SparkSession, source_location: str) -> DataFrame
     s = read_sources(spark, source_location)
     dropped = Q.dropped_lines(s["lineitem"], s["orders"], s["supplier"], s["nation"],
                               s["region"])
-    return mart_for(spark, source_location).write(dropped, "silver_dropped_lines")
+    return mart_for(spark, source_location, "dropped").write(dropped, "silver_dropped_lines")
 
 
 def quality_gate(spark: SparkSession, source_location: str) -> DataFrame:
