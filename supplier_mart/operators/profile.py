@@ -163,10 +163,12 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """rows, NULLs and exact distinct values of every column of every table.
 
     Per table: one aggregation gives the row count and every column's NULL
-    count.  For the distinct counts every column's values are exploded into
-    ``(column index, value as text)`` pairs, made distinct with one shuffle
-    on that pair, then counted per column - one shuffle per table rather
-    than one distinct-aggregation stage per column.
+    count.  For the distinct counts every value is exploded into a
+    ``(column index, typed value)`` pair - integers and dates in a long
+    slot, floating values in a double slot, everything else as text - made
+    distinct with one shuffle on that pair, then counted per column.  That
+    is one shuffle per table rather than one distinct-aggregation stage per
+    column, and values keep compact native types in the shuffle.
     """
     parts = []
     for tname, df in tables.items():
@@ -178,9 +180,10 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
                      F.col(f"n{i}").alias("null_count"))
             for i, c in enumerate(cols)])))
         pairs = df.select(F.explode(F.array(*[
-            F.struct(F.lit(i).alias("ci"), _as_text(df, c).alias("v"))
-            for i, c in enumerate(cols)])).alias("p")).select("p.ci", "p.v")
-        distinct = (pairs.where(F.col("v").isNotNull()).distinct()
+            F.struct(F.lit(i).alias("ci"), _typed_slot(df, c).alias("v"))
+            for i, c in enumerate(cols)])).alias("p")).select("p.ci", "p.v.*")
+        present = F.col("l").isNotNull() | F.col("d").isNotNull() | F.col("s").isNotNull()
+        distinct = (pairs.where(present).distinct()
                          .groupBy("ci").agg(F.count(F.lit(1)).alias("distinct_count")))
         parts.append(null_rows.join(distinct, "ci", "left").select(
             F.lit(tname).alias("table_name"), "column_name",
@@ -190,13 +193,24 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _as_text(df: DataFrame, c: str) -> Column:
-    # Text keeps distinct values apart: Java's rendering of a double is
-    # unique per value, and adding 0.0 folds -0.0 into 0.0 as SQL equality does.
+def _typed_slot(df: DataFrame, c: str) -> Column:
+    # One struct shape for every column: the value sits in the slot of its
+    # kind and the other slots are NULL.  Adding 0.0 folds -0.0 into 0.0,
+    # as SQL equality does.
     t = dict(df.dtypes)[c]
+    none_l = F.lit(None).cast("bigint")
+    none_d = F.lit(None).cast("double")
+    none_s = F.lit(None).cast("string")
+    col = F.col(c)
+    if t in ("bigint", "int", "smallint", "tinyint", "boolean"):
+        return F.struct(col.cast("bigint").alias("l"), none_d.alias("d"), none_s.alias("s"))
+    if t == "date":
+        return F.struct(F.unix_date(col).cast("bigint").alias("l"), none_d.alias("d"),
+                        none_s.alias("s"))
     if t in ("double", "float"):
-        return (F.col(c).cast("double") + F.lit(0.0)).cast("string")
-    return F.col(c).cast("string")
+        return F.struct(none_l.alias("l"), (col.cast("double") + F.lit(0.0)).alias("d"),
+                        none_s.alias("s"))
+    return F.struct(none_l.alias("l"), none_d.alias("d"), col.cast("string").alias("s"))
 
 
 def join_key_skew(keys: list[tuple[str, DataFrame, str]], k: int = 5) -> DataFrame:
