@@ -9,6 +9,8 @@ that source location.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,7 +69,15 @@ def read_bronze(mart: Mart, table: str) -> DataFrame:
 
 
 def land_all(mart: Mart, sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return {t: land_table(mart, sources, t) for t in SOURCE_TABLES}
+    """Land all five sources.
+
+    The landings are independent Spark jobs, so they are submitted
+    together from a small thread pool: the small tables run alongside the
+    line items instead of waiting for them.
+    """
+    with ThreadPoolExecutor(max_workers=len(SOURCE_TABLES)) as pool:
+        futures = {t: pool.submit(land_table, mart, sources, t) for t in SOURCE_TABLES}
+        return {t: f.result() for t, f in futures.items()}
 
 
 def stored_bronze(mart: Mart) -> dict[str, DataFrame]:
