@@ -183,10 +183,15 @@ def start_lineitem_files(mart: Mart, files: DataFrame, checkpoint: str,
                           F.col("__seen").isNull().alias("__new"))).checkpoint(eager=True)
         kept = batch.join(chosen.select("file_name", "arrived_at"),
                           ["file_name", "arrived_at"], "left_semi")
+        # Parsed once, used by both sinks of this batch.
         parsed = LF.parse_lines(kept).withColumn(
-            "batch_id", F.lit(batch_id).cast("bigint")).checkpoint(eager=True)
-        mart.overwrite_partitions(parsed.where(F.col("reason").isNull()), FILE_LINES)
-        mart.overwrite_partitions(parsed.where(F.col("reason").isNotNull()), FILE_QUARANTINE)
+            "batch_id", F.lit(batch_id).cast("bigint")).persist()
+        try:
+            mart.overwrite_partitions(parsed.where(F.col("reason").isNull()), FILE_LINES)
+            mart.overwrite_partitions(parsed.where(F.col("reason").isNotNull()),
+                                      FILE_QUARANTINE)
+        finally:
+            parsed.unpersist()
         mart.overwrite_partitions(
             chosen.where("__new").withColumn("batch_id", F.lit(batch_id).cast("bigint")),
             FILE_LEDGER)
@@ -223,8 +228,9 @@ def start_gold_metrics(mart: Mart, lines: DataFrame, orders: DataFrame,
     months are not rewritten).  Replaying a batch rewrites the same rows.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
+        # Reused twice below (touched months, replacement rows) within this batch.
         updated = (batch.withColumn("ship_year", F.year("ship_date"))
-                        .withColumn("ship_month", F.month("ship_date"))).checkpoint(eager=True)
+                        .withColumn("ship_month", F.month("ship_date"))).persist()
         months = updated.select(F.col("ship_year").alias("__y"),
                                 F.col("ship_month").alias("__m")).distinct()
         stored = mart.read(table).join(
@@ -237,8 +243,13 @@ def start_gold_metrics(mart: Mart, lines: DataFrame, orders: DataFrame,
             cond = c if cond is None else cond & c
         kept = stored.alias("s").join(updated.alias("u"), cond, "left_anti")
         cols = GOLD_COLUMNS + MONTHS
-        mart.overwrite_partitions(
-            kept.select(*cols).unionByName(updated.select(*cols)).checkpoint(eager=True), table)
+        try:
+            # The new month contents are read from the table being replaced,
+            # so they go through the reliable checkpoint first.
+            replacement = kept.select(*cols).unionByName(updated.select(*cols))
+            mart.overwrite_partitions(replacement.checkpoint(eager=True), table)
+        finally:
+            updated.unpersist()
 
     w = gold_state(lines, orders, supplier, nation, region).writeStream \
         .outputMode("update").foreachBatch(sink)
