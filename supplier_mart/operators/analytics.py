@@ -249,3 +249,29 @@ def delay_outliers(silver: DataFrame, min_lines: int = 30, sigmas: float = 3.0)
             .select("supplier_key", "order_key", "ship_date", "commit_date", "receipt_date",
                     F.col("delay_days").cast("int").alias("delay_days"),
                     "supplier_mean", "supplier_stddev")
+
+
+def supplier_transit_times(silver: DataFrame) -> DataFrame:
+    """Actual transit against promised lead time per supplier and ship mode.
+
+    Over delivered lines (ship and receipt dates present), per supplier and
+    reconciled ship mode: lines, mean and longest transit (receipt minus
+    ship, in days), mean promised lead (commit minus ship, over lines with a
+    commit date) and the on-time share.  Lateness is transit exceeding the
+    promised lead; the two means show which side drives it.
+    """
+    delivered = silver.where(F.col("ship_date").isNotNull() & F.col("receipt_date").isNotNull())
+    agg = delivered.groupBy("supplier_key",
+                            M.normalized_text("ship_mode").alias("ship_mode")).agg(
+        F.count(F.lit(1)).alias("delivered_lines"),
+        F.avg(F.datediff("receipt_date", "ship_date")).cast("double")
+        .alias("average_transit_days"),
+        F.max(F.datediff("receipt_date", "ship_date")).cast("int").alias("maximum_transit_days"),
+        F.avg(F.datediff("commit_date", "ship_date")).cast("double")
+        .alias("average_promised_days"),
+        F.sum("on_time_flag").cast("bigint").alias("on_time"),
+        F.sum("late_flag").cast("bigint").alias("late"))
+    return agg.select(
+        "supplier_key", "ship_mode", "delivered_lines", "average_transit_days",
+        "maximum_transit_days", "average_promised_days",
+        _rate("on_time", F.col("on_time") + F.col("late")).alias("on_time_rate"))

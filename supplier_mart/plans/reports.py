@@ -168,3 +168,8 @@ def gated_refresh(spark: SparkSession, source_location: str,
     if failed:
         raise QualityGateFailed(failed)
     return refresh_all(mart or mart_for(spark, source_location), source_location)
+
+
+def supplier_transit_times(spark: SparkSession, source_location: str) -> DataFrame:
+    """Transit days against promised lead days per supplier and ship mode."""
+    return A.supplier_transit_times(silver_lines(spark, source_location))
