@@ -122,6 +122,16 @@ class Mart:
         escaped = text.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"COMMENT ON TABLE {self.qualified(name)} IS '{escaped}'")
 
+    def set_property(self, name: str, key: str, value: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES "
+                       f"('{key}' = '{value}')")
+
+    def get_property(self, name: str, key: str) -> str | None:
+        for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect():
+            if r["key"] == key:
+                return r["value"]
+        return None
+
     def table_comment(self, name: str) -> str | None:
         rows = self.spark.sql(
             f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").collect()

@@ -9,6 +9,8 @@ its first attempt wrote instead of adding to it.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -72,20 +74,34 @@ def latest_change_state(changes: DataFrame) -> DataFrame:
     return C.latest_changes(changes.withColumn("change_op", trimmed_upper("change_op")))
 
 
-ORDER_BUCKETS = 64
+ROWS_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 4096
 
 
-def key_bucket(key: str = "o_orderkey", buckets: int = ORDER_BUCKETS):
+def key_bucket(buckets: int, key: str = "o_orderkey"):
     """Hash bucket of an order key; the stored current-orders table is
     partitioned by it so that a micro-batch rewrites only its buckets."""
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int").alias("key_bucket")
 
 
+def buckets_for(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """A power of two giving about ``rows_per_bucket`` orders per bucket."""
+    return min(MAX_BUCKETS, 1 << max(0, math.ceil(math.log2(max(1, rows) / rows_per_bucket))))
+
+
 def create_orders_sink(mart: Mart, base: DataFrame, table: str = "orders_current",
-                       buckets: int = ORDER_BUCKETS) -> None:
-    """Store the starting orders, partitioned by order-key bucket."""
-    mart.write(base.select(*ORDERS_COLUMNS, key_bucket(buckets=buckets))
-               .hint("rebalance", "key_bucket"), table, partition_by=["key_bucket"])
+                       buckets: int | None = None) -> int:
+    """Store the starting orders, partitioned by order-key bucket.
+
+    Without an explicit count the buckets follow the table size (one
+    distributed row count).  The count is kept as a table property so a
+    restarted stream keeps using the same layout.
+    """
+    n = buckets or buckets_for(base.count())
+    mart.write(base.select(*ORDERS_COLUMNS, key_bucket(n)).hint("rebalance", "key_bucket"),
+               table, partition_by=["key_bucket"])
+    mart.set_property(table, "key_buckets", str(n))
+    return n
 
 
 def read_orders_sink(mart: Mart, table: str = "orders_current") -> DataFrame:
@@ -93,8 +109,7 @@ def read_orders_sink(mart: Mart, table: str = "orders_current") -> DataFrame:
 
 
 def start_order_changes(mart: Mart, changes: DataFrame, checkpoint: str,
-                        table: str = "orders_current", buckets: int = ORDER_BUCKETS,
-                        available_now: bool = False,
+                        table: str = "orders_current", available_now: bool = False,
                         processing_time: str | None = None) -> StreamingQuery:
     """Apply the change feed continuously to stored table ``table``.
 
@@ -105,12 +120,14 @@ def start_order_changes(mart: Mart, changes: DataFrame, checkpoint: str,
     same batch twice gives the same table, so a batch replayed after a
     restart does no harm.
     """
+    buckets = int(mart.get_property(table, "key_buckets"))
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select(key_bucket(buckets=buckets)).distinct()
+        touched = batch.select(key_bucket(buckets)).distinct()
         current = mart.read(table).join(F.broadcast(touched), "key_bucket", "left_semi")
         kept = current.join(batch.select("o_orderkey"), "o_orderkey", "left_anti")
         upserts = (batch.where(F.col("change_op") != "DELETE")
-                        .select(*ORDERS_COLUMNS, key_bucket(buckets=buckets)))
+                        .select(*ORDERS_COLUMNS, key_bucket(buckets)))
         cols = ORDERS_COLUMNS + ["key_bucket"]
         new = kept.select(*cols).unionByName(upserts.select(*cols)).checkpoint(eager=True)
         mart.overwrite_partitions(new, table)
