@@ -46,12 +46,20 @@ def geography_rollup(silver: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum("net_revenue").alias("net"),
         F.sum("late_flag").cast("bigint").alias("late"),
         F.sum("on_time_flag").cast("bigint").alias("on_time"))
-    rolled = nations.rollup("region_key", "nation_key").agg(
-        F.grouping_id().alias("gid"),
-        F.sum("n").cast("bigint").alias("total_line_items"),
-        F.sum("net").alias("net_revenue"),
-        F.sum("late").cast("bigint").alias("late_shipments"),
-        F.sum("on_time").cast("bigint").alias("on_time"))
+    sums = [F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_line_items"),
+            F.sum("net").alias("net_revenue"),
+            F.sum("late").cast("bigint").alias("late_shipments"),
+            F.sum("on_time").cast("bigint").alias("on_time")]
+    # Nation and region levels from a rollup; the total from a global
+    # aggregate, which yields its one row even when there are no lines.
+    levels = (nations.rollup("region_key", "nation_key")
+              .agg(F.grouping_id().alias("gid"), *sums).where(F.col("gid") < 3))
+    total = nations.agg(*sums).select(
+        F.lit(3).cast(levels.schema["gid"].dataType).alias("gid"),
+        F.lit(None).cast("bigint").alias("region_key"),
+        F.lit(None).cast("bigint").alias("nation_key"),
+        "total_line_items", "net_revenue", "late_shipments", "on_time")
+    rolled = levels.unionByName(total)
     level = (F.when(F.col("gid") == 0, "nation")
               .when(F.col("gid") == 1, "region").otherwise("total"))
     return rolled.select(

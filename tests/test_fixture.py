@@ -135,3 +135,12 @@ def test_empty_lines_give_empty_layers(src):
     cov = P.join_coverage(empty, src["orders"], "l_orderkey", "o_orderkey", "r", "u",
                           "ratio").first()
     assert tuple(cov) == (0, 0, None)
+
+
+def test_rollup_has_a_total_row_without_lines(src):
+    from supplier_mart.operators.analytics import geography_rollup
+    empty = layers.enrich_lines(src["lineitem"].limit(0), src["orders"], src["supplier"],
+                                src["nation"], src["region"])
+    rows = geography_rollup(empty).collect()
+    assert [(r.level, r.region_key, r.nation_key, r.total_line_items) for r in rows] == \
+        [("total", None, None, 0)]
