@@ -196,13 +196,20 @@ def revenue_cube(silver: DataFrame) -> DataFrame:
     fine = base.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.sum("gross_revenue").alias("gross"),
         F.sum("net_revenue").alias("net"))
-    cubed = fine.cube(*keys).agg(
-        F.grouping_id().cast("int").alias("grouping_id"),
-        F.sum("n").cast("bigint").alias("total_line_items"),
-        F.sum("gross").cast("decimal(28,2)").alias("gross_revenue"),
-        F.sum("net").cast("decimal(38,8)").alias("net_revenue"))
+    sums = [F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_line_items"),
+            F.sum("gross").cast("decimal(28,2)").alias("gross_revenue"),
+            F.sum("net").cast("decimal(38,8)").alias("net_revenue")]
+    # Seven subtotal levels from the cube; the grand total (grouping id 7)
+    # from a global aggregate, which yields its row even without lines.
+    cubed = (fine.cube(*keys).agg(F.grouping_id().cast("int").alias("grouping_id"), *sums)
+             .where(F.col("grouping_id") < 7))
+    total = fine.agg(*sums).select(
+        F.lit(None).cast("bigint").alias("region_key"),
+        F.lit(None).cast("string").alias("ship_mode"),
+        F.lit(None).cast("string").alias("return_flag"),
+        F.lit(7).alias("grouping_id"), "total_line_items", "gross_revenue", "net_revenue")
     return cubed.select(*keys, "grouping_id", "total_line_items", "gross_revenue",
-                        "net_revenue")
+                        "net_revenue").unionByName(total)
 
 
 def supplier_dimension(supplier: DataFrame, nation: DataFrame, region: DataFrame) -> DataFrame:

@@ -144,3 +144,11 @@ def test_rollup_has_a_total_row_without_lines(src):
     rows = geography_rollup(empty).collect()
     assert [(r.level, r.region_key, r.nation_key, r.total_line_items) for r in rows] == \
         [("total", None, None, 0)]
+
+
+def test_cube_has_a_grand_total_without_lines(src):
+    from supplier_mart.operators.analytics import revenue_cube
+    empty = layers.enrich_lines(src["lineitem"].limit(0), src["orders"], src["supplier"],
+                                src["nation"], src["region"])
+    rows = revenue_cube(empty).collect()
+    assert [(r.grouping_id, r.total_line_items, r.net_revenue) for r in rows] == [(7, 0, None)]
