@@ -16,12 +16,6 @@ from supplier_mart.functions.measures import safe_ratio
 from supplier_mart.functions.schemas import SOURCE_GRAIN
 
 
-def count_if_null(c) -> Column:
-    """Rows where ``c`` is NULL; NULL on empty input, like a SUM of flags."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.sum(F.when(col.isNull(), 1).otherwise(0)).cast("bigint")
-
-
 def null_count(c) -> Column:
     """Rows where ``c`` is NULL; 0 on empty input."""
     col = F.col(c) if isinstance(c, str) else c
@@ -124,8 +118,8 @@ def path_coverage(supplier: DataFrame, nation: DataFrame, region: DataFrame) ->
          .join(F.broadcast(r), F.col("n_regionkey") == F.col("r_regionkey"), "left"))
     return j.agg(
         F.count(F.lit(1)).alias("supplier_rows"),
-        count_if_null("n_nationkey").alias("unmatched_nation_rows"),
-        count_if_null("r_regionkey").alias("unmatched_region_rows"))
+        null_count("n_nationkey").alias("unmatched_nation_rows"),
+        null_count("r_regionkey").alias("unmatched_region_rows"))
 
 
 def grain_counts(df: DataFrame, keys: list[str] = SOURCE_GRAIN,

@@ -152,3 +152,8 @@ def test_cube_has_a_grand_total_without_lines(src):
                                 src["nation"], src["region"])
     rows = revenue_cube(empty).collect()
     assert [(r.grouping_id, r.total_line_items, r.net_revenue) for r in rows] == [(7, 0, None)]
+
+
+def test_geography_coverage_of_no_suppliers_is_zero(src):
+    row = P.path_coverage(src["supplier"].limit(0), src["nation"], src["region"]).first()
+    assert tuple(row) == (0, 0, 0)
