@@ -267,3 +267,43 @@ def ship_delay(spark: SparkSession, source_location: str) -> DataFrame:
         measures.delay_days("l_receiptdate", "l_commitdate", signed=True)
         .alias("signed_delay_days"),
         measures.delay_days("l_receiptdate", "l_commitdate").alias("ship_delay_days"))
+
+
+# ---------------------------------------------------------------- date-bounded readers
+
+def _month_bounds(start: str | None, end: str | None):
+    """A partition-column filter for ship months from ``start`` to ``end`` (ISO dates)."""
+    month = F.col("ship_year") * 100 + F.col("ship_month")
+    cond = F.lit(True)
+    if start:
+        y, m = int(start[:4]), int(start[5:7])
+        cond = cond & (month >= F.lit(y * 100 + m))
+    if end:
+        y, m = int(end[:4]), int(end[5:7])
+        cond = cond & (month <= F.lit(y * 100 + m))
+    return cond
+
+
+def read_silver_between(mart: Mart, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Stored silver rows shipped from ``start`` to ``end`` (inclusive ISO dates).
+
+    The month condition is on the partition columns, so only the folders of
+    those months are listed and read; the date condition then trims the
+    first and last month.
+    """
+    rows = mart.read(SILVER).where(_month_bounds(start, end))
+    if start:
+        rows = rows.where(F.col("ship_date") >= F.lit(start).cast("date"))
+    if end:
+        rows = rows.where(F.col("ship_date") <= F.lit(end).cast("date"))
+    return rows.select(*SILVER_COLUMNS)
+
+
+def read_gold_between(mart: Mart, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Stored gold grains shipped from ``start`` to ``end``, pruned to their months."""
+    rows = mart.read(GOLD).where(_month_bounds(start, end))
+    if start:
+        rows = rows.where(F.col("ship_date") >= F.lit(start).cast("date"))
+    if end:
+        rows = rows.where(F.col("ship_date") <= F.lit(end).cast("date"))
+    return rows.select(*GOLD_COLUMNS)

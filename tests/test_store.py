@@ -149,3 +149,22 @@ def test_ingest_rerun_after_a_stop_before_the_ledger_adds_nothing(spark, sf0001,
     assert mart.read(FP.FILE_LINES).count() == file_lines
     valid, _ = LF.ingest(files)
     assert len(bronze) == read_table(spark, sf0001, "src_lineitem").count() + valid.count()
+
+
+def test_date_bounded_readers_prune_to_their_months(spark, sf0001, mart):
+    M.refresh_all(mart, sf0001)
+    gold = M.read_gold_between(mart, "2022-03-10", "2022-05-20")
+    plan = gold._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "ship_month" in plan
+    read = gold.inputFiles()
+    assert read and all("ship_year=2022" in f and any(f"ship_month={m}/" in f for m in (3, 4, 5))
+                        for f in read)
+    want = M.read_gold(mart).where(
+        (F.col("ship_date") >= F.lit("2022-03-10").cast("date"))
+        & (F.col("ship_date") <= F.lit("2022-05-20").cast("date")))
+    assert_same_rows(rows(gold), rows(want))
+    silver = M.read_silver_between(mart, "2022-03-10", "2022-05-20")
+    want_s = M.read_silver(mart).where(
+        (F.col("ship_date") >= F.lit("2022-03-10").cast("date"))
+        & (F.col("ship_date") <= F.lit("2022-05-20").cast("date")))
+    assert_same_rows(rows(silver), rows(want_s))
