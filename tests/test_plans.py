@@ -71,3 +71,17 @@ def test_dropped_plus_kept_equals_input(spark, sf001):
     kept = (s["lineitem"].join(ok_orders, F.col("l_orderkey") == F.col("k"), "left_semi")
             .join(geo, F.col("l_suppkey") == F.col("sk"), "left_semi").count())
     assert dropped + kept == s["lineitem"].count()
+
+
+def test_line_measure_laws(spark, sf001):
+    rev = mart.line_revenue(spark, sf001)
+    assert rev.where(F.col("net_revenue") > F.col("gross_revenue")).count() == 0
+    flags = mart.delivery_flags(spark, sf001)
+    assert flags.where(F.col("on_time_flag") + F.col("late_flag") > 1).count() == 0
+    src = read_sources(spark, sf001)["lineitem"]
+    both = src.where(F.col("l_commitdate").isNotNull() & F.col("l_receiptdate").isNotNull())
+    assert flags.where(F.col("on_time_flag") + F.col("late_flag") == 1).count() == both.count()
+    delay = mart.ship_delay(spark, sf001)
+    assert delay.where(F.col("ship_delay_days") < 0).count() == 0
+    assert delay.where((F.col("signed_delay_days") > 0)
+                       & (F.col("ship_delay_days") != F.col("signed_delay_days"))).count() == 0
