@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplier_mart.functions import measures
-from supplier_mart.functions.schemas import GOLD_COLUMNS, SILVER_COLUMNS, SOURCE_COLUMNS
+from supplier_mart.functions.schemas import GOLD_COLUMNS, GRAIN, SILVER_COLUMNS, SOURCE_COLUMNS
 from supplier_mart.operators import layers
+from supplier_mart.operators.profile import sample_rows
 from supplier_mart.sources.store import Mart, mart_for
 from supplier_mart.sources.tables import SOURCE_TABLES, read_sources, read_table
 
@@ -232,8 +233,6 @@ def preview_metrics(spark: SparkSession, source_location: str) -> DataFrame:
 
 def preview_sample(spark: SparkSession, source_location: str) -> DataFrame:
     """First 100 preview rows in grain order, NULLs first."""
-    from supplier_mart.operators.profile import sample_rows
-    from supplier_mart.functions.schemas import GRAIN
     return sample_rows(preview_metrics(spark, source_location), 100, order_by=GRAIN)
 
 
