@@ -168,3 +168,10 @@ def test_date_bounded_readers_prune_to_their_months(spark, sf0001, mart):
         (F.col("ship_date") >= F.lit("2022-03-10").cast("date"))
         & (F.col("ship_date") <= F.lit("2022-05-20").cast("date")))
     assert_same_rows(rows(silver), rows(want_s))
+
+
+def test_default_gate_stops_on_the_dropped_line_share(spark, sf001, mart):
+    with pytest.raises(reports.QualityGateFailed) as failure:
+        reports.gated_refresh(spark, sf001, mart=mart)
+    assert [name for name, _, _ in failure.value.failed] == ["dropped_line_ratio"]
+    assert not mart.exists(M.BRONZE["orders"])
