@@ -5,9 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from supplier_mart.llm.exact_dedup import exact_duplicates
+from supplier_mart.llm.mixing import mixture_report
+from supplier_mart.llm.url_filter import judge_urls
 from supplier_mart.sources.tables import read_table
 
 
 def exact_dedup(spark: SparkSession, source_location: str) -> DataFrame:
     """Every document with the copy that stays for its text."""
     return exact_duplicates(read_table(spark, source_location, "documents"), hash_all=True)
+
+
+def url_verdicts(spark: SparkSession, source_location: str) -> DataFrame:
+    """Every page's url judged by the rules below: the longest one that fits decides."""
+    return judge_urls(read_table(spark, source_location, "pages"),
+                      allow=[("com", "/"), ("www.example.com", "/en/")],
+                      block=[("example.com", "/en/"), ("net", "/es/"), ("net", "/fr/")])
+
+
+def source_mixture(spark: SparkSession, source_location: str) -> DataFrame:
+    """Words taken from every document when sources are mixed 3 : 1 : 2 to 150% of the corpus."""
+    return mixture_report(read_table(spark, source_location, "documents"),
+                          weights=(3, 1, 2), share=1.5, most_copies=2)
