@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from supplier_mart.llm.common import fold
 from supplier_mart.llm.exact_dedup import exact_duplicates
+from supplier_mart.llm.language_id import identify_languages
 from supplier_mart.llm.mixing import mixture_report
 from supplier_mart.llm.url_filter import judge_urls
 from supplier_mart.sources.tables import read_table
@@ -26,3 +28,11 @@ def source_mixture(spark: SparkSession, source_location: str) -> DataFrame:
     """Words taken from every document when sources are mixed 3 : 1 : 2 to 150% of the corpus."""
     return mixture_report(read_table(spark, source_location, "documents"),
                           weights=(3, 1, 2), share=1.5, most_copies=2)
+
+
+def language_id(spark: SparkSession, source_location: str) -> DataFrame:
+    """Language of every document, learned from three folds of four by document id."""
+    docs = read_table(spark, source_location, "documents")
+    held_out = fold("doc_id", 4) == 2
+    return identify_languages(docs, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
