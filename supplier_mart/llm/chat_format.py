@@ -60,17 +60,18 @@ def _climb(nodes: DataFrame) -> list[DataFrame]:
     tables = [stored(first.select("tree", "message", F.col("_message").alias("up"),
                                   F.col("score").alias("total")))]
     most = tables[0].count()
-    while not tables[-1].where("up is not null").isEmpty():
+    while not (low := tables[-1].where("up is not null")).isEmpty():
+        done = tables[-1].where("up is null")
         if 1 << (len(tables) - 1) > most:
-            tables[-1] = tables[-1].where("up is null")
+            tables[-1] = done
             break
-        low = tables[-1]
-        high = low.select(*[F.col(c).alias(f"_{c}") for c in low.columns])
-        tables.append(stored(
+        # Only messages that can climb further are joined again.
+        high = tables[-1].select(*[F.col(c).alias(f"_{c}") for c in low.columns])
+        tables.append(stored(done.unionByName(
             low.join(high, low["tree"].eqNullSafe(high["_tree"])
-                     & (low["up"] == high["_message"]), "left")
+                     & (low["up"] == high["_message"]))
             .select("tree", "message", F.col("_up").alias("up"),
-                    (F.col("total") + F.coalesce("_total", F.lit(0.0))).alias("total"))))
+                    (F.col("total") + F.col("_total")).alias("total")))))
     return tables
 
 
