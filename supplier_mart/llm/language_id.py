@@ -15,8 +15,6 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
@@ -115,6 +113,37 @@ class LanguageModel:
         return found
 
 
+def _support_vectors(x: np.ndarray, y: np.ndarray, cost: float = 1.0,
+                     tolerance: float = 1e-3) -> np.ndarray:
+    """Weights of a linear machine with squared hinge loss, by dual coordinate descent."""
+    weights, dual = np.zeros(x.shape[1]), np.zeros(len(x))
+    curve = (x * x).sum(axis=1) + 0.5 / cost
+    order = np.random.default_rng(0)
+    for _ in range(1000):
+        largest = 0.0
+        for i in order.permutation(len(x)):
+            slope = y[i] * (x[i] @ weights) - 1 + dual[i] * 0.5 / cost
+            step = max(dual[i] - slope / curve[i], 0.0) - dual[i]
+            if step:
+                dual[i] += step
+                weights += step * y[i] * x[i]
+                largest = max(largest, abs(step) * curve[i])
+        if largest < tolerance:
+            break
+    return weights
+
+
+def _fit_pair(rows: pd.DataFrame) -> pd.DataFrame:
+    """Fit one pair's machine on its part of the bounded sample."""
+    x = np.stack(rows["found"].to_numpy()).astype(np.float64)
+    spread = np.maximum(x.std(axis=0), 1e-6) * np.sqrt(x.shape[1])
+    scaled = np.hstack([x / spread, np.ones((len(x), 1))])
+    weights = _support_vectors(scaled, np.where(rows["second"], 1.0, -1.0))
+    return pd.DataFrame({"a": rows["a"].iloc[:1], "b": rows["b"].iloc[:1],
+                         "weights": [(weights[:-1] / spread).astype(np.float32)],
+                         "intercept": [weights[-1]]})
+
+
 def fit(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: str = "text",
         lang_col: str = "lang", per_language: int = 500) -> LanguageModel:
     """Fit the machines on about ``per_language`` documents of each language.
@@ -133,25 +162,25 @@ def fit(docs: DataFrame, learn_from: Column, id_col: str = "doc_id", text_col: s
                                         (lang, min(1.0, per_language / counts[lang]))]),
                          F.col(lang_col))
     draw = F.pmod(F.xxhash64(F.lit("language sample"), id_col), F.lit(1 << 30)) / (1 << 30)
-    family = F.create_map(*[F.lit(x) for lang in languages for x in (lang, family_of(lang))])
-    sample = stored(
-        rows.where(F.coalesce(draw, F.lit(0.0)) < share)
-        .select(F.col(lang_col).alias("lang"), family[F.col(lang_col)].alias("family"),
-                _frequencies(F.col(text_col)).alias("found")).repartition(2))
-    sample = sample.withColumn("features", array_to_vector("found")).drop("found")
+    # Every sampled text goes to each pair it belongs to, and each pair is one group.
     families = sorted({family_of(lang) for lang in languages})
-    pairs = [("family", p) for p in combinations(families, 2)] + [
-        ("lang", p) for f in families
-        for p in combinations([x for x in languages if family_of(x) == f], 2)]
-    machines = []
-    for column, (a, b) in pairs:
-        fitted = LinearSVC(regParam=0.01, tol=1e-4).fit(
-            sample.where(F.col(column).isin(a, b))
-            .select("features", (F.col(column) == b).cast("double").alias("label")))
-        weights = fitted.coefficients.toArray().astype(np.float32)
-        weights[0] = 0
-        machines.append(Machine((a, b), weights, float(fitted.intercept)))
-    return LanguageModel(languages, machines)
+    pairs = list(combinations(families, 2)) + [
+        p for f in families for p in combinations([x for x in languages if family_of(x) == f], 2)]
+    if not pairs:
+        return LanguageModel(languages, [])
+    member = F.create_map(*[x for lang in languages for x in (F.lit(lang), F.array(*[
+        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
+                 F.lit(b in (lang, family_of(lang))).alias("second"))
+        for a, b in pairs if {a, b} & {lang, family_of(lang)}
+    ]))])
+    sample = stored(rows.where(F.coalesce(draw, F.lit(0.0)) < share)
+                    .select(F.col(lang_col).alias("lang"), _frequencies(F.col(text_col)).alias("found")))
+    fitted = (sample.select(F.explode(member[F.col("lang")]).alias("pair"), "found")
+              .select("pair.*", "found").groupBy("a", "b")
+              .applyInPandas(_fit_pair, "a string, b string, weights array<float>, intercept double"))
+    return LanguageModel(languages, [
+        Machine((r["a"], r["b"]), np.asarray(r["weights"], np.float32), r["intercept"])
+        for r in fitted.collect()])
 
 
 def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> Column:
