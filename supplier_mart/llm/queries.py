@@ -8,6 +8,7 @@ from supplier_mart.llm.common import fold
 from supplier_mart.llm.exact_dedup import exact_duplicates
 from supplier_mart.llm.language_id import identify_languages
 from supplier_mart.llm.mixing import mixture_report
+from supplier_mart.llm.simhash import near_duplicates
 from supplier_mart.llm.url_filter import judge_urls
 from supplier_mart.sources.tables import read_table
 
@@ -36,3 +37,8 @@ def language_id(spark: SparkSession, source_location: str) -> DataFrame:
     held_out = fold("doc_id", 4) == 2
     return identify_languages(docs, ~held_out).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def simhash_near_dedup(spark: SparkSession, source_location: str) -> DataFrame:
+    """Every document with its fingerprint and near-duplicate group."""
+    return near_duplicates(read_table(spark, source_location, "documents"), shingle=4, distance=4)
