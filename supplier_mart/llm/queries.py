@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from supplier_mart.llm.common import fold
+from supplier_mart.llm.decontaminate import find_items
 from supplier_mart.llm.exact_dedup import exact_duplicates
 from supplier_mart.llm.language_id import identify_languages
 from supplier_mart.llm.mixing import mixture_report
+from supplier_mart.llm.secret_scan import secret_report
 from supplier_mart.llm.simhash import near_duplicates
 from supplier_mart.llm.url_filter import judge_urls
 from supplier_mart.sources.tables import read_table
@@ -42,3 +44,14 @@ def language_id(spark: SparkSession, source_location: str) -> DataFrame:
 def simhash_near_dedup(spark: SparkSession, source_location: str) -> DataFrame:
     """Every document with its fingerprint and near-duplicate group."""
     return near_duplicates(read_table(spark, source_location, "documents"), shingle=4, distance=4)
+
+
+def secret_scan(spark: SparkSession, source_location: str) -> DataFrame:
+    """Known forms of secrets and random-looking tokens in every document."""
+    return secret_report(read_table(spark, source_location, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, source_location: str) -> DataFrame:
+    """Every benchmark item found in a document, with the number of edits between them."""
+    return find_items(read_table(spark, source_location, "documents"),
+                      read_table(spark, source_location, "benchmark"))
