@@ -1,10 +1,13 @@
-"""Sums over all three-byte windows of many texts, in blocks of bounded size."""
+"""The three-byte windows of texts, summed or counted in blocks of bounded size."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 BETWEEN = 1 << 24  # stands for a window that belongs to no text
 BLOCK = 1 << 21
@@ -50,3 +53,23 @@ def sums(texts: list[bytes], values: Callable[[np.ndarray], np.ndarray], width:
         for k, value in enumerate(values(codes)):
             np.add.at(total[:, k], owners, np.add.reduceat(value, starts, dtype=np.float64))
     return total
+
+
+def count_windows(texts: DataFrame, prepare: Callable[[str], bytes]) -> DataFrame:
+    """How often each window occurs in a one-column frame of texts: ``code`` and ``n``.
+
+    There are 2**24 different windows at most.  Each task sums its own first.
+    """
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        codes, numbers = np.zeros(0, np.int32), np.zeros(0, np.int64)
+        for batch in batches:
+            for found, _, _ in blocks(map(prepare, batch.iloc[:, 0])):
+                new, n = np.unique(found, return_counts=True)
+                merged, at = np.unique(np.concatenate([codes, new]), return_inverse=True)
+                numbers = np.bincount(at, np.concatenate([numbers, n])).astype(np.int64)
+                codes = merged
+        inside = codes != BETWEEN
+        yield pd.DataFrame({"code": codes[inside], "n": numbers[inside]})
+
+    return (texts.mapInPandas(count, "code int, n long")
+            .groupBy("code").agg(F.sum("n").alias("n")))

@@ -8,6 +8,7 @@ from supplier_mart.llm.common import fold
 from supplier_mart.llm.decontaminate import find_items
 from supplier_mart.llm.exact_dedup import exact_duplicates
 from supplier_mart.llm.language_id import identify_languages
+from supplier_mart.llm.lm_scoring import score_texts
 from supplier_mart.llm.mixing import mixture_report
 from supplier_mart.llm.secret_scan import secret_report
 from supplier_mart.llm.simhash import near_duplicates
@@ -55,3 +56,11 @@ def benchmark_leaks(spark: SparkSession, source_location: str) -> DataFrame:
     """Every benchmark item found in a document, with the number of edits between them."""
     return find_items(read_table(spark, source_location, "documents"),
                       read_table(spark, source_location, "benchmark"))
+
+
+def lm_scores(spark: SparkSession, source_location: str) -> DataFrame:
+    """Model scores of every document, learned from six folds of seven by document id."""
+    docs = read_table(spark, source_location, "documents")
+    held_out = fold("doc_id", 7) == 2
+    scored = score_texts(docs, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
