@@ -12,6 +12,7 @@ from supplier_mart.llm.lm_scoring import score_texts
 from supplier_mart.llm.mixing import mixture_report
 from supplier_mart.llm.secret_scan import secret_report
 from supplier_mart.llm.simhash import near_duplicates
+from supplier_mart.llm.toxicity import score_toxicity
 from supplier_mart.llm.url_filter import judge_urls
 from supplier_mart.sources.tables import read_table
 
@@ -64,3 +65,12 @@ def lm_scores(spark: SparkSession, source_location: str) -> DataFrame:
     held_out = fold("doc_id", 7) == 2
     scored = score_texts(docs, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def toxicity(spark: SparkSession, source_location: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of four folds of five by id."""
+    docs = read_table(spark, source_location, "documents")
+    labels = read_table(spark, source_location, "labels")
+    held_out = fold("doc_id", 5) == 0
+    return score_toxicity(docs, labels, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted")
