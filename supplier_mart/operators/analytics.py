@@ -215,14 +215,14 @@ def revenue_cube(silver: DataFrame) -> DataFrame:
 def supplier_dimension(supplier: DataFrame, nation: DataFrame, region: DataFrame) -> DataFrame:
     """Suppliers with cleaned names and geography; missing geography is 'UNKNOWN'.
 
-    Each distinct supplier row is left-joined to the (broadcast) nation and
+    Each distinct supplier row is left-joined to the nation and
     region code tables, so no supplier is dropped.
     """
     s = supplier.distinct()
     n = nation.select(F.col("n_nationkey"), F.col("n_name"), F.col("n_regionkey"))
     r = region.select(F.col("r_regionkey"), F.col("r_name"))
-    j = (s.join(F.broadcast(n), F.col("s_nationkey") == F.col("n_nationkey"), "left")
-          .join(F.broadcast(r), F.col("n_regionkey") == F.col("r_regionkey"), "left"))
+    j = (s.join(n, F.col("s_nationkey") == F.col("n_nationkey"), "left")
+          .join(r, F.col("n_regionkey") == F.col("r_regionkey"), "left"))
     unknown = F.lit("UNKNOWN")
     return j.select(
         F.col("s_suppkey").cast("bigint").alias("supplier_key"),

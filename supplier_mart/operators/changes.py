@@ -63,7 +63,8 @@ def order_history(base: DataFrame, changes: DataFrame) -> DataFrame:
     kind; DELETEs close a version without opening one.
     """
     ch = clean_changes(changes)
-    ordered = next_by_key(ch, "o_orderkey", ORDER_OF_CHANGES, "changed_at", "valid_to")
+    ordered = next_by_key(ch, "o_orderkey", ORDER_OF_CHANGES, "changed_at", "valid_to",
+                          F.to_date("changed_at"))
     first_change = ch.groupBy("o_orderkey").agg(F.min("changed_at").alias("valid_to"))
     ts_type = dict(ch.dtypes)["changed_at"]
     base_versions = base.join(first_change, "o_orderkey", "left").select(
@@ -90,7 +91,7 @@ def late_changes(changes: DataFrame, hours: float = 24.0) -> DataFrame:
     """
     ch = clean_changes(changes)
     with_next = min_of_later_by_key(ch, "o_orderkey", ORDER_OF_CHANGES, "ingested_at",
-                                    "__first_later_ingest")
+                                    "__first_later_ingest", F.to_date("changed_at"))
     lateness = hours_between("changed_at", "ingested_at")
     return (with_next.withColumn("lateness_hours", lateness)
             .where(F.col("lateness_hours") > F.lit(hours))

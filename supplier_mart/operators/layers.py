@@ -25,9 +25,9 @@ from supplier_mart.functions.schemas import (
 )
 
 
-def land(df: DataFrame, table: str) -> DataFrame:
-    """Bronze copy of a raw source: its columns in source order, values untouched."""
-    return df.select(*SOURCE_COLUMNS[table])
+def land(df: DataFrame) -> DataFrame:
+    """Bronze copy of a raw source: all columns it has now, in its order, values untouched."""
+    return df.select("*")
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
@@ -47,16 +47,14 @@ def supplier_geography(supplier: DataFrame, nation: DataFrame,
                        region: DataFrame, how: str = "inner") -> DataFrame:
     """Conformed suppliers with their nation and region attached.
 
-    Nation and region are fixed, tiny code tables (25 nations, 5 regions),
-    so they are broadcast.  The result is one row per supplier row and
-    matching nation and region rows, and is far smaller than the line
-    items it is later joined to.
+    The result is one row per supplier row and matching nation and region
+    rows, and is far smaller than the line items it is later joined to.
     """
     s = conform(supplier, "supplier")
     n = conform(nation, "nation")
     r = conform(region, "region")
-    return (s.join(F.broadcast(n), "nation_key", how)
-             .join(F.broadcast(r), "region_key", how))
+    return (s.join(n, "nation_key", how)
+             .join(r, "region_key", how))
 
 
 def enrich_lines(lineitem: DataFrame, orders: DataFrame, supplier: DataFrame,

@@ -108,14 +108,14 @@ def join_coverage(child: DataFrame, parent: DataFrame, child_key: str,
 def path_coverage(supplier: DataFrame, nation: DataFrame, region: DataFrame) -> DataFrame:
     """Suppliers left-joined to nations and regions; count rows missing each hop.
 
-    Nation and region are fixed code tables and are broadcast.  A row with
+    A row with
     no nation also has no region.
     """
     n = nation.select(F.col("n_nationkey"), F.col("n_regionkey"))
     r = region.select(F.col("r_regionkey"))
     j = (supplier.select("s_nationkey")
-         .join(F.broadcast(n), F.col("s_nationkey") == F.col("n_nationkey"), "left")
-         .join(F.broadcast(r), F.col("n_regionkey") == F.col("r_regionkey"), "left"))
+         .join(n, F.col("s_nationkey") == F.col("n_nationkey"), "left")
+         .join(r, F.col("n_regionkey") == F.col("r_regionkey"), "left"))
     return j.agg(
         F.count(F.lit(1)).alias("supplier_rows"),
         null_count("n_nationkey").alias("unmatched_nation_rows"),

@@ -25,8 +25,8 @@ def supplier_path_status(supplier: DataFrame, nation: DataFrame, region: DataFra
     n = nation.select("n_nationkey", "n_regionkey")
     r = region.select("r_regionkey").distinct()
     j = (supplier.where(F.col("s_suppkey").isNotNull()).select("s_suppkey", "s_nationkey")
-         .join(F.broadcast(n), F.col("s_nationkey") == F.col("n_nationkey"), "left")
-         .join(F.broadcast(r), F.col("n_regionkey") == F.col("r_regionkey"), "left"))
+         .join(n, F.col("s_nationkey") == F.col("n_nationkey"), "left")
+         .join(r, F.col("n_regionkey") == F.col("r_regionkey"), "left"))
     per = j.groupBy("s_suppkey").agg(
         F.max(F.col("s_nationkey").isNotNull().cast("int")).alias("has_nation_key"),
         F.max(F.col("n_nationkey").isNotNull().cast("int")).alias("has_nation"),
@@ -196,14 +196,14 @@ def supplier_contact_validation(supplier: DataFrame, nation: DataFrame) -> DataF
     """One verdict per distinct supplier row: name, phone, nation and balance."""
     keys = nation.select(F.col("n_nationkey").alias("__nk")).where(
         F.col("__nk").isNotNull()).distinct()
-    s = supplier.distinct().join(F.broadcast(keys), F.col("s_nationkey") == F.col("__nk"), "left")
+    s = supplier.distinct().join(keys, F.col("s_nationkey") == F.col("__nk"), "left")
     name = M.strip_space("s_name")
-    phone_shape = F.col("s_phone").rlike(r"^[0-9]{2}-[0-9]{3}-[0-9]{3}-[0-9]{4}$")
+    phone_shape = F.col("s_phone").rlike(r"\A[0-9]{2}-[0-9]{3}-[0-9]{3}-[0-9]{4}\z")
     phone_nation = F.substring("s_phone", 1, 2).cast("int") == F.col("s_nationkey") + 10
     return s.select(
         "s_suppkey",
         name.alias("name_trimmed"),
-        F.coalesce(name.rlike(r"^(?i)supplier#[0-9]{9}$"), F.lit(False)).alias("name_ok"),
+        F.coalesce(name.rlike(r"\A(?i)supplier#[0-9]{9}\z"), F.lit(False)).alias("name_ok"),
         F.coalesce(F.when(phone_shape, phone_nation).otherwise(F.lit(False)),
                    F.lit(False)).alias("phone_ok"),
         F.col("__nk").isNotNull().alias("nation_ok"),

@@ -1,12 +1,9 @@
 """Per-key sequence operators that stay balanced when one key is huge.
 
-A window partitioned by a key sends every row of that key to one task;
-one order holding a third of the change feed would then be sorted by a
-single task.  These operators instead range-partition the rows on
-``(key, order...)`` - the sampled range bounds split even a single key
-across many tasks - run the window inside each range partition, and carry
-values across partition edges with a small per-partition summary (one row
-per partition, so its size is fixed by the partition count).
+A window partitioned by a key sends every row of that key to one task.  These
+operators take a block column that never falls along the order, such as the
+day of a timestamp.  Windows run inside each (key, block), and values are
+carried from one block to another with a summary of one row for each.
 """
 
 from __future__ import annotations
@@ -15,66 +12,45 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _ranged(df: DataFrame, key: str, order: list[str], partitions: int | None) -> DataFrame:
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, key, *order).withColumn("__pid", F.spark_partition_id())
-
-
-def _same(a: Column, b: Column) -> Column:
-    return F.coalesce(a.eqNullSafe(b), F.lit(False))
+def _carry(df: DataFrame, key: str, summary: DataFrame) -> DataFrame:
+    """Join a (key, block) summary to its rows, null keys and blocks included."""
+    named = summary.withColumnsRenamed({key: "__key", "__block": "__summary_block"})
+    return df.join(named, F.col(key).eqNullSafe(F.col("__key"))
+                   & F.col("__block").eqNullSafe(F.col("__summary_block")), "left").drop(
+                       "__key", "__summary_block")
 
 
 def next_by_key(df: DataFrame, key: str, order: list[str], value: str, out: str,
-                partitions: int | None = None) -> DataFrame:
+                block: Column) -> DataFrame:
     """Add ``out``: ``value`` of the next row with the same key in
     ``(key, *order)`` order, NULL for the key's last row."""
-    cols = [key, *order]
-    ranged = _ranged(df, key, order, partitions)
-    w = Window.partitionBy("__pid").orderBy(*cols)
-    within = (ranged.withColumn("__has_next", F.lead(F.lit(True)).over(w))
-                    .withColumn("__next_key", F.lead(key).over(w))
-                    .withColumn("__next_val", F.lead(value).over(w)))
-    fields = [F.col(c).alias(f"o{i}") for i, c in enumerate(cols)]
-    firsts = ranged.groupBy("__pid").agg(
-        F.min(F.struct(*fields, F.col(value).alias("v"))).alias("__f"))
-    following = firsts.select(
-        "__pid", F.lead("__f").over(Window.orderBy("__pid")).alias("__nf"))
-    j = within.join(F.broadcast(following), "__pid", "left")
-    nxt = (F.when(F.col("__has_next").isNotNull(),
-                  F.when(_same(F.col("__next_key"), F.col(key)), F.col("__next_val")))
-            .otherwise(F.when(_same(F.col("__nf.o0"), F.col(key)), F.col("__nf.v"))))
-    return j.withColumn(out, nxt).drop("__pid", "__has_next", "__next_key", "__next_val", "__nf")
+    rows = df.withColumn("__block", block)
+    within = Window.partitionBy(key, "__block").orderBy(*order)
+    first = F.min(F.struct(*order, F.col(value).alias("__value")))["__value"]
+    following = (rows.groupBy(key, "__block").agg(first.alias("__first"))
+                 .withColumn("__first", F.lead("__first").over(
+                     Window.partitionBy(key).orderBy("__block"))))
+    # The struct tells a next row whose value is NULL from no next row.
+    rows = rows.withColumn("__next", F.lead(F.struct(F.col(value).alias("v"))).over(within))
+    return _carry(rows, key, following).withColumn(
+        out, F.when(F.col("__next").isNotNull(), F.col("__next.v")).otherwise(F.col("__first"))
+    ).drop("__block", "__next", "__first")
 
 
 def min_of_later_by_key(df: DataFrame, key: str, order: list[str], value: str, out: str,
-                        partitions: int | None = None) -> DataFrame:
+                        block: Column) -> DataFrame:
     """Add ``out``: the smallest ``value`` over all later rows of the same key
     in ``(key, *order)`` order, NULL when there is none."""
-    cols = [key, *order]
-    ranged = _ranged(df, key, order, partitions)
-    later_here = (Window.partitionBy("__pid", key).orderBy(*order)
-                  .rowsBetween(1, Window.unboundedFollowing))
-    within = ranged.withColumn("__in", F.min(value).over(later_here))
-    edges = ranged.groupBy("__pid").agg(
-        F.min(F.struct(*cols)).alias("__first"), F.max(F.struct(*cols)).alias("__last"))
-    first_key_min = (ranged.join(F.broadcast(edges.select("__pid", F.col(f"__first.{key}")
-                                                          .alias("__fk"))), "__pid")
-                     .where(_same(F.col(key), F.col("__fk")))
-                     .groupBy("__pid").agg(F.min(value).alias("__fmin")))
-    summary = edges.join(first_key_min, "__pid", "left").select(
-        "__pid", F.col(f"__first.{key}").alias("__fk"), F.col(f"__last.{key}").alias("__lk"),
-        "__fmin")
-    # Running minimum from the right over partitions that start with the
-    # same key: partitions continuing one key are consecutive.
-    run = Window.partitionBy("__fk").orderBy(F.col("__pid").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    summary = summary.withColumn("__rmin", F.min("__fmin").over(run))
-    nxt = Window.orderBy("__pid")
-    carry = summary.select(
-        "__pid", "__lk",
-        F.when(_same(F.lead("__fk").over(nxt), F.col("__lk")),
-               F.lead("__rmin").over(nxt)).alias("__carry"))
-    j = within.join(F.broadcast(carry), "__pid", "left")
-    carried = F.when(_same(F.col(key), F.col("__lk")), F.col("__carry"))
-    return (j.withColumn(out, F.least(F.col("__in"), carried))
-             .drop("__pid", "__in", "__lk", "__carry"))
+    def after(*by: str):
+        # From the last row back, so that each step adds one row to the minimum.
+        return [F.desc(c) for c in by]
+
+    rows = df.withColumn("__block", block)
+    sofar = (Window.unboundedPreceding, -1)
+    later = (rows.groupBy(key, "__block").agg(F.min(value).alias("__low"))
+             .withColumn("__low", F.min("__low").over(
+                 Window.partitionBy(key).orderBy(*after("__block")).rowsBetween(*sofar))))
+    rows = rows.withColumn("__here", F.min(value).over(
+        Window.partitionBy(key, "__block").orderBy(*after(*order)).rowsBetween(*sofar)))
+    return _carry(rows, key, later).withColumn(out, F.least("__here", "__low")).drop(
+        "__block", "__here", "__low")

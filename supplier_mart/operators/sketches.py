@@ -13,17 +13,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct(columns: list[tuple[str, DataFrame, str]], rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-NULL values of each ``(table_name, df, column)``.
+def approx_distinct(tables: list[tuple[str, DataFrame, list[str]]],
+                    rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct non-NULL values of the columns of each ``(table_name, df, columns)``.
 
     HyperLogLog++ with relative standard deviation ``rsd``; at 0.01 the
     estimate stays within 5% of the exact count far beyond four standard
-    deviations.  NULLs are not counted.
+    deviations.  NULLs are not counted.  Each table is read once.
     """
-    parts = [df.agg(F.approx_count_distinct(c, rsd).cast("double").alias("approx_distinct"))
-               .select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
-                       "approx_distinct")
-             for t, df, c in columns]
+    parts = [df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in columns])
+             .select(F.inline(F.array(*[F.struct(
+                 F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
+                 F.col(c).cast("double").alias("approx_distinct")) for c in columns])))
+             for t, df, columns in tables]
     return reduce(DataFrame.unionByName, parts)
 
 

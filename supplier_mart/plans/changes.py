@@ -8,9 +8,10 @@ are read-only reports.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from supplier_mart.operators import changes as C
-from supplier_mart.operators import layers
+from supplier_mart.sources.keyed import create_keyed, read_keyed, upsert
 from supplier_mart.sources.store import Mart, mart_for
 from supplier_mart.sources.tables import read_table
 
@@ -19,21 +20,21 @@ DEFAULT_AS_OF = "2024-06-30 00:00:00"
 
 def merge_changes_into_orders(mart: Mart, changes: DataFrame,
                               table: str = "orders_bronze") -> DataFrame:
-    """Apply a change feed to a stored orders table in place.
+    """Apply a change feed to a stored keyed orders table in place.
 
-    The result is checkpointed before the table is overwritten, since it is
-    computed from that same table.  Idempotent: applying the same feed
-    again yields the same table.
+    Only the key buckets of changed orders are rewritten.  Idempotent:
+    applying the same feed again yields the same table.
     """
-    merged = C.apply_changes(C.order_base(mart.read(table)), changes)
-    return mart.rewrite(merged, table)
+    last = C.latest_changes(C.clean_changes(changes))
+    upsert(mart, table, last, deleted=F.col("change_op") == "DELETE")
+    return read_keyed(mart, table)
 
 
 def apply_order_changes(spark: SparkSession, source_location: str) -> DataFrame:
     """Land src_orders, then merge order_changes into it; return the table."""
     mart = mart_for(spark, source_location, "changes")
     orders = read_table(spark, source_location, "src_orders")
-    mart.write(layers.land(orders, "orders"), "orders_bronze")
+    create_keyed(mart, C.order_base(orders), "orders_bronze", ["o_orderkey"])
     return merge_changes_into_orders(
         mart, read_table(spark, source_location, "order_changes"))
 

@@ -1,5 +1,11 @@
 """Jobs over dropped line-item files: ingest, quarantine, merge and the
 incremental gold refresh they feed.
+
+New files form a load.  The ledger records which files belong to it before
+anything else is written, every table keeps the load's rows in partitions of
+its own, and a load counts as finished, for the file tables and for gold, only
+after its last write.  A job that was stopped finishes the loads it had begun,
+over the same files, before it takes new ones.
 """
 
 from __future__ import annotations
@@ -7,15 +13,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplier_mart.functions.schemas import LINEITEM_COLUMNS
+from supplier_mart.functions.schemas import GRAIN, LINEITEM_COLUMNS
 from supplier_mart.operators import layers
-from supplier_mart.operators.merge import merge_lines
+from supplier_mart.operators.merge import LINE_KEY, latest_file_lines
 from supplier_mart.plans import mart as M
 from supplier_mart.sources import lineitem_files as LF
+from supplier_mart.sources.keyed import create_keyed, read_keyed, upsert
+from supplier_mart.sources.months import in_months, replace_grains, same_grain
 from supplier_mart.sources.store import Mart, mart_for
 from supplier_mart.sources.tables import read_table
 
 LEDGER = "ingested_files"
+FINISHED = "finished_loads"
 FILE_LINES = "lineitem_file_lines"
 QUARANTINE = "lineitem_file_quarantine"
 
@@ -23,11 +32,10 @@ FILE_LINE_COLUMNS = LINEITEM_COLUMNS + ["file_name", "line_no"]
 
 
 def reset_file_tables(mart: Mart, files: DataFrame) -> None:
-    """Create (or empty) the ledger, valid-line and quarantine tables.
-
-    All three are partitioned by the load id of the ingest that wrote them.
-    """
+    """Create (or empty) the ledger, valid-line and quarantine tables and the load marks."""
     parsed = LF.parse_lines(files.limit(0)).withColumn(M.LOAD_ID, F.lit(""))
+    mart.write(parsed.select(F.lit(True).alias("done"), F.lit("").alias("step"), M.LOAD_ID),
+               FINISHED, partition_by=["step", M.LOAD_ID])
     mart.write(parsed.select("file_name", M.LOAD_ID), LEDGER, partition_by=[M.LOAD_ID])
     mart.write(parsed.where(F.col("reason").isNull())
                .select(*FILE_LINE_COLUMNS, "arrived_at", M.LOAD_ID), FILE_LINES,
@@ -36,6 +44,18 @@ def reset_file_tables(mart: Mart, files: DataFrame) -> None:
                partition_by=[M.LOAD_ID])
 
 
+def unfinished_loads(mart: Mart, step: str) -> list[str]:
+    """Loads in the ledger that have not finished ``step`` ('lines' or 'gold'), oldest first."""
+    done = mart.read(FINISHED).where(F.col("step") == step).select(M.LOAD_ID)
+    return [r[0] for r in mart.read(LEDGER).select(M.LOAD_ID).distinct()
+            .join(done, M.LOAD_ID, "left_anti").orderBy(M.LOAD_ID).collect()]
+
+
+def _finish(mart: Mart, load: str, step: str) -> None:
+    mart.overwrite_partitions(mart.spark.range(1).select(
+        F.lit(True).alias("done"), F.lit(step).alias("step"), F.lit(load).alias(M.LOAD_ID)), FINISHED)
+
+
 def load_id_of(fresh: DataFrame) -> str | None:
     """A deterministic id for a set of new files: latest arrival, file count and
     an order-independent fingerprint of the names.  Only this one short
@@ -50,42 +70,48 @@ def load_id_of(fresh: DataFrame) -> str | None:
     return f"files-{row['last']}-{row['n']}-{row['h']}".replace(" ", "T").replace(":", "")
 
 
-def ingest_new_files(mart: Mart, files: DataFrame, bronze: str | None = M.BRONZE["lineitem"]) -> DataFrame:
-    """Ingest files whose name is not yet in the ledger; return their valid lines.
+def ingest_load(mart: Mart, files: DataFrame, load: str, bronze: str | None) -> None:
+    """Parse the files of one recorded load and store their lines under its id."""
+    names = mart.read(LEDGER).where(F.col(M.LOAD_ID) == load).select("file_name")
+    own = files.join(names, "file_name", "left_semi")
+    with mart.staged(LF.parse_lines(LF.earliest_copies(own))
+                     .withColumn(M.LOAD_ID, F.lit(load))) as parsed:
+        valid = parsed.where(F.col("reason").isNull())
+        mart.overwrite_partitions(valid, FILE_LINES)
+        if bronze:
+            mart.overwrite_partitions(valid, bronze)
+        mart.overwrite_partitions(LF.quarantined_lines(parsed).withColumn(M.LOAD_ID, F.lit(load)),
+                                  QUARANTINE)
+    _finish(mart, load, "lines")
+
 
-    The new files get a load id derived from their names and arrivals.  The
-    parse is checkpointed once, then valid lines go to the file-line table
-    (and, when ``bronze`` is given, to the bronze line items), invalid lines
-    to the quarantine, and the file names to the ledger - each as the
-    partition of that load id, by partition overwrite.  The ledger is
-    written last: a run interrupted before it is simply repeated, and the
-    repeat replaces the same partitions instead of adding to them.
+def ingest_new_files(mart: Mart, files: DataFrame,
+                     bronze: str | None = M.BRONZE["lineitem"]) -> DataFrame:
+    """Ingest every file whose name is new; return the valid lines this run stored.
+
+    Valid lines go to the file-line table and, when ``bronze`` is given, to
+    the bronze line items; invalid lines go to the quarantine.
     """
     if not mart.exists(LEDGER):
         reset_file_tables(mart, files)
+    loads = unfinished_loads(mart, "lines")
+    for load in loads:
+        ingest_load(mart, files, load, bronze)
     fresh = files.join(mart.read(LEDGER).select("file_name"), "file_name", "left_anti")
     load = load_id_of(fresh)
-    if load is None:
-        return LF.valid_lines(LF.parse_lines(files.limit(0))).select(*LINEITEM_COLUMNS)
-    parsed = (LF.parse_lines(LF.earliest_copies(fresh))
-              .withColumn(M.LOAD_ID, F.lit(load)).checkpoint(eager=True))
-    valid = parsed.where(F.col("reason").isNull())
-    mart.overwrite_partitions(valid, FILE_LINES)
-    if bronze:
-        mart.overwrite_partitions(valid, bronze)
-    mart.overwrite_partitions(LF.quarantined_lines(parsed).withColumn(M.LOAD_ID, F.lit(load)),
-                              QUARANTINE)
-    mart.overwrite_partitions(
-        fresh.select("file_name").distinct().withColumn(M.LOAD_ID, F.lit(load)), LEDGER)
-    return valid.select(*LINEITEM_COLUMNS)
+    if load is not None:
+        mart.overwrite_partitions(
+            fresh.select("file_name").distinct().withColumn(M.LOAD_ID, F.lit(load)), LEDGER)
+        ingest_load(mart, files, load, bronze)
+        loads.append(load)
+    return mart.read(FILE_LINES).where(F.col(M.LOAD_ID).isin(loads)).select(*LINEITEM_COLUMNS)
 
 
 def ingest_lineitem_files(spark: SparkSession, source_location: str) -> DataFrame:
     """Land src_lineitem, ingest every dropped file once; return the valid lines."""
     mart = mart_for(spark, source_location, "files")
     files = read_table(spark, source_location, "lineitem_files")
-    M.land_table(mart, {"lineitem": read_table(spark, source_location, "src_lineitem")},
-                 "lineitem")
+    M.land_for_loads(mart, read_table(spark, source_location, "src_lineitem"))
     reset_file_tables(mart, files)
     ingest_new_files(mart, files)
     return mart.read(FILE_LINES).select(*FILE_LINE_COLUMNS)
@@ -103,47 +129,42 @@ def merge_file_lines(spark: SparkSession, source_location: str) -> DataFrame:
     """Land src_lineitem, then upsert the valid file lines into it in place."""
     mart = mart_for(spark, source_location, "merge")
     table = M.BRONZE["lineitem"]
-    M.land_table(mart, {"lineitem": read_table(spark, source_location, "src_lineitem")},
-                 "lineitem")
+    create_keyed(mart, read_table(spark, source_location, "src_lineitem").select(*LINEITEM_COLUMNS),
+                 table, LINE_KEY)
     parsed = LF.parse_lines(LF.earliest_copies(
         read_table(spark, source_location, "lineitem_files")))
-    valid = parsed.where(F.col("reason").isNull())
-    merged = merge_lines(M.read_bronze(mart, "lineitem"), valid)
-    mart.rewrite(merged.withColumn(M.LOAD_ID, F.lit(M.SOURCE_LOAD)), table,
-                 partition_by=[M.LOAD_ID])
-    return M.read_bronze(mart, "lineitem")
+    upsert(mart, table, latest_file_lines(parsed.where(F.col("reason").isNull())))
+    return read_keyed(mart, table)
 
 
-def refresh_gold_for_lines(mart: Mart, new_lines: DataFrame) -> DataFrame:
-    """Bring stored silver and gold up to date after ``new_lines`` were landed.
+def refresh_gold(mart: Mart) -> DataFrame:
+    """Bring stored silver and gold up to date with all ingested loads of files.
 
-    The new lines' silver rows are appended to the month partitions of
-    silver; gold is recomputed only for the ship months those rows touch,
-    from the stored silver of those months, and only those gold partitions
-    are replaced.  Grains of other months are not rewritten.
+    The silver rows of a load go to partitions of its own.  Gold is recomputed
+    only for the grains these rows touch, from the stored silver of their ship
+    months; the other grains keep their stored rows.
     """
-    b = M.stored_bronze(mart)
-    new_silver = M.with_ship_month(layers.enrich_lines(
-        new_lines, b["orders"], b["supplier"], b["nation"], b["region"])).checkpoint(eager=True)
-    mart.append(new_silver, M.SILVER)
-    touched = new_silver.select(F.col("ship_year").alias("__y"),
-                                F.col("ship_month").alias("__m")).distinct()
-    silver = mart.read(M.SILVER)
-    months = silver.join(
-        F.broadcast(touched),
-        F.col("ship_year").eqNullSafe(F.col("__y")) & F.col("ship_month").eqNullSafe(F.col("__m")),
-        "left_semi")
-    gold = M.with_ship_month(layers.supplier_metrics(months.select(*M.SILVER_COLUMNS)))
-    mart.overwrite_partitions(gold, M.GOLD)
+    for load in unfinished_loads(mart, "gold"):
+        b = M.stored_bronze(mart)
+        lines = mart.read(FILE_LINES).where(F.col(M.LOAD_ID) == load).select(*LINEITEM_COLUMNS)
+        with mart.staged(M.with_ship_month(layers.enrich_lines(
+                lines, b["orders"], b["supplier"], b["nation"], b["region"]))) as new:
+            mart.overwrite_partitions(new.withColumn(M.LOAD_ID, F.lit(load)), M.SILVER)
+            touched = mart.read(M.SILVER).where(in_months(new)).alias("s").join(
+                new.select(*GRAIN).alias("n"), same_grain("s", "n"), "left_semi")
+            with mart.staged(M.with_ship_month(layers.supplier_metrics(
+                    touched.select(*M.SILVER_COLUMNS)))) as gold:
+                replace_grains(mart, M.GOLD, gold)
+        _finish(mart, load, "gold")
     return M.read_gold(mart)
 
 
 def gold_incremental_refresh(spark: SparkSession, source_location: str) -> DataFrame:
     """Full refresh from the sources, then ingest the dropped files and
-    refresh only the gold months their lines touch; return stored gold."""
+    refresh only the gold grains their lines touch; return stored gold."""
     mart = mart_for(spark, source_location, "incremental")
-    M.refresh_all(mart, source_location)
+    M.refresh_all(mart, source_location, for_loads=True)
     files = read_table(spark, source_location, "lineitem_files")
     reset_file_tables(mart, files)
-    new_lines = ingest_new_files(mart, files)
-    return refresh_gold_for_lines(mart, new_lines)
+    ingest_new_files(mart, files)
+    return refresh_gold(mart)

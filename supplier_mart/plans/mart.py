@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplier_mart.functions import measures
-from supplier_mart.functions.schemas import GOLD_COLUMNS, GRAIN, SILVER_COLUMNS, SOURCE_COLUMNS
+from supplier_mart.functions.schemas import GOLD_COLUMNS, GRAIN, SILVER_COLUMNS
 from supplier_mart.operators import layers
 from supplier_mart.operators.profile import sample_rows
 from supplier_mart.sources.store import Mart, mart_for
@@ -48,28 +48,33 @@ LOAD_ID = "load_id"
 SOURCE_LOAD = "source"
 
 
-def land_table(mart: Mart, sources: dict[str, DataFrame], table: str) -> DataFrame:
-    """Land one raw source as ``<table>_bronze``; contents and definition replaced.
+def land_table(mart: Mart, sources: dict[str, DataFrame], table: str,
+               for_loads: bool = False) -> DataFrame:
+    """Land one raw source as ``<table>_bronze``; contents and definition replaced."""
+    if for_loads and table == "lineitem":
+        return land_for_loads(mart, sources[table])
+    comment = ORDERS_COMMENT if table == "orders" else None
+    return mart.write(layers.land(sources[table]), BRONZE[table], comment=comment)
+
+
+def land_for_loads(mart: Mart, lines: DataFrame) -> DataFrame:
+    """Land the line items so that dropped files can be added to them.
 
-    Bronze line items are stored partitioned by ``load_id``: the landed
-    source is load 'source', and each ingest of dropped files adds its own
-    load, which a rerun of that ingest overwrites instead of appending twice.
+    The table is partitioned by ``load_id``: the landed source is load
+    'source', and each ingest of files adds its own load, which a rerun of
+    that ingest overwrites instead of appending twice.
     """
-    comment = ORDERS_COMMENT if table == "orders" else None
-    landed = layers.land(sources[table], table)
-    if table == "lineitem":
-        mart.write(landed.withColumn(LOAD_ID, F.lit(SOURCE_LOAD)), BRONZE[table],
-                   partition_by=[LOAD_ID])
-        return read_bronze(mart, table)
-    return mart.write(landed, BRONZE[table], comment=comment)
+    mart.write(layers.land(lines).withColumn(LOAD_ID, F.lit(SOURCE_LOAD)), BRONZE["lineitem"],
+               partition_by=[LOAD_ID])
+    return read_bronze(mart, "lineitem")
 
 
 def read_bronze(mart: Mart, table: str) -> DataFrame:
     """A stored bronze table with exactly its source columns."""
-    return mart.read(BRONZE[table]).select(*SOURCE_COLUMNS[table])
+    return mart.read(BRONZE[table]).drop(LOAD_ID)
 
 
-def land_all(mart: Mart, sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def land_all(mart: Mart, sources: dict[str, DataFrame], for_loads: bool = False) -> dict[str, DataFrame]:
     """Land all five sources.
 
     The landings are independent Spark jobs, so they are submitted
@@ -77,7 +82,7 @@ def land_all(mart: Mart, sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
     line items instead of waiting for them.
     """
     with ThreadPoolExecutor(max_workers=len(SOURCE_TABLES)) as pool:
-        futures = {t: pool.submit(land_table, mart, sources, t) for t in SOURCE_TABLES}
+        futures = {t: pool.submit(land_table, mart, sources, t, for_loads) for t in SOURCE_TABLES}
         return {t: f.result() for t, f in futures.items()}
 
 
@@ -91,13 +96,14 @@ def build_silver(mart: Mart) -> DataFrame:
     """Build the silver fact from the stored bronze tables and store it.
 
     Stored partitioned by ship year and month so that date-bounded readers,
-    and the incremental gold refresh, scan only their months.
+    and the incremental gold refresh, scan only their months, and by load so
+    that the refresh can replace the rows of one load of files.
     """
     b = stored_bronze(mart)
     silver = layers.enrich_lines(b["lineitem"], b["orders"], b["supplier"],
                                  b["nation"], b["region"])
-    mart.write(_balanced_by_month(with_ship_month(silver)), SILVER,
-               partition_by=MONTH_PARTITIONS)
+    mart.write(_balanced_by_month(with_ship_month(silver)).withColumn(LOAD_ID, F.lit(SOURCE_LOAD)),
+               SILVER, partition_by=[*MONTH_PARTITIONS, LOAD_ID])
     return read_silver(mart)
 
 
@@ -117,14 +123,16 @@ def read_gold(mart: Mart) -> DataFrame:
     return mart.read(GOLD).select(*GOLD_COLUMNS)
 
 
-def refresh_all(mart: Mart, source_location: str) -> dict[str, DataFrame]:
+def refresh_all(mart: Mart, source_location: str, for_loads: bool = False) -> dict[str, DataFrame]:
     """Full refresh in the fixed order bronze, silver, gold.
 
+    ``for_loads`` lays out the line items so that dropped files can follow.
+
     Every stored table is rewritten from the current sources, so a rerun
     after a stop at any point rebuilds the same seven tables.
     """
     sources = read_sources(mart.spark, source_location)
-    out = {BRONZE[t]: df for t, df in land_all(mart, sources).items()}
+    out = {BRONZE[t]: df for t, df in land_all(mart, sources, for_loads).items()}
     out[SILVER] = build_silver(mart)
     out[GOLD] = build_gold(mart)
     return out

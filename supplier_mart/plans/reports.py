@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from supplier_mart.operators import analytics as A
 from supplier_mart.operators import layers
 from supplier_mart.operators import quality as Q
-from supplier_mart.plans.mart import refresh_all
+from supplier_mart.plans.mart import GOLD, refresh_all
 from supplier_mart.sources.store import mart_for
 from supplier_mart.sources.tables import read_sources
 
@@ -143,6 +143,9 @@ def orders_key_conflicts(spark: SparkSession, source_location: str) -> DataFrame
     return Q.orders_key_conflicts(read_sources(spark, source_location)["orders"])
 
 
+GROSS_DAMAGE = 0.25
+
+
 class QualityGateFailed(RuntimeError):
     """Raised when a source-quality check fails; carries the failed checks."""
 
@@ -153,8 +156,11 @@ class QualityGateFailed(RuntimeError):
 
 
 def gated_refresh(spark: SparkSession, source_location: str,
-                  thresholds: dict[str, float] | None = None, mart=None):
-    """Check source quality, then refresh all layers only if every check passed.
+                  thresholds: dict[str, float] | None = None, mart=None) -> DataFrame:
+    """Check source quality, then refresh all layers only if every check passed; return gold.
+
+    Unless ``thresholds`` says otherwise, only gross damage to the sources (a
+    check above ``GROSS_DAMAGE``) stops the refresh.
 
     The seven check rows are the only data brought to the driver.  On a
     failure :class:`QualityGateFailed` is raised before any table is
@@ -162,11 +168,12 @@ def gated_refresh(spark: SparkSession, source_location: str,
     """
     s = read_sources(spark, source_location)
     checks = Q.quality_checks(s["lineitem"], s["orders"], s["supplier"], s["nation"],
-                              s["region"], thresholds).collect()
+                              s["region"], dict.fromkeys(Q.DEFAULT_THRESHOLDS, GROSS_DAMAGE)
+                              | (thresholds or {})).collect()
     failed = [(r.check_name, r.observed, r.threshold) for r in checks if not r.passed]
     if failed:
         raise QualityGateFailed(failed)
-    return refresh_all(mart or mart_for(spark, source_location), source_location)
+    return refresh_all(mart or mart_for(spark, source_location), source_location)[GOLD]
 
 
 def supplier_transit_times(spark: SparkSession, source_location: str) -> DataFrame:

@@ -16,6 +16,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -95,6 +98,20 @@ class Mart:
         shared_root(self.spark)
         return self.write(df.checkpoint(eager=True), name, comment, partition_by)
 
+    @contextmanager
+    def staged(self, df: DataFrame) -> Iterator[DataFrame]:
+        """``df`` written once to a folder of its own, which is removed afterwards.
+
+        For rows that replace parts of the table they are computed from.
+        """
+        path = f"{self.root}/_staging/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        try:
+            yield self.spark.read.schema(df.schema).parquet(path)
+        finally:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+
     def append(self, df: DataFrame, name: str) -> None:
         """Append rows to an existing table (by column name)."""
         target = self.spark.table(self.qualified(name))

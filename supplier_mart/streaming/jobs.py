@@ -9,21 +9,19 @@ its first attempt wrote instead of adding to it.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from supplier_mart.functions.measures import trimmed_upper
-from supplier_mart.functions.schemas import GOLD_COLUMNS, GRAIN, LINEITEM_COLUMNS, ORDERS_COLUMNS
+from supplier_mart.functions.schemas import LINEITEM_COLUMNS
 from supplier_mart.operators import changes as C
 from supplier_mart.operators import layers
 from supplier_mart.sources import lineitem_files as LF
+from supplier_mart.sources.keyed import upsert
+from supplier_mart.sources.months import MONTHS, replace_grains
 from supplier_mart.sources.store import Mart
 
-MONTHS = ["ship_year", "ship_month"]
-
 
 def _start(df_writer, checkpoint: str, available_now: bool, processing_time: str | None):
     w = df_writer.option("checkpointLocation", checkpoint)
@@ -74,63 +72,18 @@ def latest_change_state(changes: DataFrame) -> DataFrame:
     return C.latest_changes(changes.withColumn("change_op", trimmed_upper("change_op")))
 
 
-ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 4096
-
-
-def key_bucket(buckets: int, key: str = "o_orderkey"):
-    """Hash bucket of an order key; the stored current-orders table is
-    partitioned by it so that a micro-batch rewrites only its buckets."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int").alias("key_bucket")
-
-
-def buckets_for(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
-    """A power of two giving about ``rows_per_bucket`` orders per bucket."""
-    return min(MAX_BUCKETS, 1 << max(0, math.ceil(math.log2(max(1, rows) / rows_per_bucket))))
-
-
-def create_orders_sink(mart: Mart, base: DataFrame, table: str = "orders_current",
-                       buckets: int | None = None) -> int:
-    """Store the starting orders, partitioned by order-key bucket.
-
-    Without an explicit count the buckets follow the table size (one
-    distributed row count).  The count is kept as a table property so a
-    restarted stream keeps using the same layout.
-    """
-    n = buckets or buckets_for(base.count())
-    mart.write(base.select(*ORDERS_COLUMNS, key_bucket(n)).hint("rebalance", "key_bucket"),
-               table, partition_by=["key_bucket"])
-    mart.set_property(table, "key_buckets", str(n))
-    return n
-
-
-def read_orders_sink(mart: Mart, table: str = "orders_current") -> DataFrame:
-    return mart.read(table).select(*ORDERS_COLUMNS)
-
-
 def start_order_changes(mart: Mart, changes: DataFrame, checkpoint: str,
                         table: str = "orders_current", available_now: bool = False,
                         processing_time: str | None = None) -> StreamingQuery:
-    """Apply the change feed continuously to stored table ``table``.
+    """Apply the change feed continuously to stored keyed table ``table``.
 
     The stream's state remembers the latest applied change per order; each
-    batch emits the orders it touched.  The sink rewrites only the key
-    buckets holding those orders: their stored rows minus the touched keys,
-    plus the new versions (deleted keys simply disappear).  Upserting the
-    same batch twice gives the same table, so a batch replayed after a
-    restart does no harm.
+    batch emits the orders it touched and rewrites only their key buckets.
+    Upserting the same batch twice gives the same table, so a batch replayed
+    after a restart does no harm.
     """
-    buckets = int(mart.get_property(table, "key_buckets"))
-
     def sink(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select(key_bucket(buckets)).distinct()
-        current = mart.read(table).join(F.broadcast(touched), "key_bucket", "left_semi")
-        kept = current.join(batch.select("o_orderkey"), "o_orderkey", "left_anti")
-        upserts = (batch.where(F.col("change_op") != "DELETE")
-                        .select(*ORDERS_COLUMNS, key_bucket(buckets)))
-        cols = ORDERS_COLUMNS + ["key_bucket"]
-        new = kept.select(*cols).unionByName(upserts.select(*cols)).checkpoint(eager=True)
-        mart.overwrite_partitions(new, table)
+        upsert(mart, table, batch, deleted=F.col("change_op") == "DELETE")
 
     w = latest_change_state(changes).writeStream.outputMode("update").foreachBatch(sink)
     return _start(w, checkpoint, available_now, processing_time)
@@ -141,10 +94,13 @@ def start_order_changes(mart: Mart, changes: DataFrame, checkpoint: str,
 def hourly_change_counts(changes: DataFrame, lateness: str = "1 day") -> DataFrame:
     """Changes per hour of change time, closed by a watermark.
 
-    Redelivered changes are dropped within the watermark; changes later
+    The change time has no time zone, while watermarks need an instant, so it
+    is read as UTC: the result is the same in every session.  Redelivered changes are dropped within the watermark; changes later
     than the watermark are dropped as too late.
     """
-    ev = changes.withColumn("event_time", F.col("changed_at").cast("timestamp"))
+    ev = changes.withColumn("event_time", F.make_timestamp_ltz(
+        *[F.date_part(F.lit(part), "changed_at") for part in (
+            "YEAR", "MONTH", "DAY", "HOUR", "MINUTE", "SECOND")], F.lit("UTC")))
     return (ev.withWatermark("event_time", lateness)
               .dropDuplicatesWithinWatermark(["change_id"])
               .groupBy(F.window("event_time", "1 hour").alias("w"))
@@ -195,23 +151,23 @@ def start_lineitem_files(mart: Mart, files: DataFrame, checkpoint: str,
         ledger = mart.read(FILE_LEDGER).where(F.col("batch_id") < batch_id)
         seen = ledger.groupBy("file_name").agg(F.min("arrived_at").alias("__seen"))
         first = batch.groupBy("file_name").agg(F.min("arrived_at").alias("__first"))
-        chosen = (first.join(seen, "file_name", "left")
-                  .select("file_name", F.coalesce("__seen", "__first").alias("arrived_at"),
-                          F.col("__seen").isNull().alias("__new"))).checkpoint(eager=True)
-        kept = batch.join(chosen.select("file_name", "arrived_at"),
-                          ["file_name", "arrived_at"], "left_semi")
-        # Parsed once, used by both sinks of this batch.
-        parsed = LF.parse_lines(kept).withColumn(
-            "batch_id", F.lit(batch_id).cast("bigint")).persist()
-        try:
-            mart.overwrite_partitions(parsed.where(F.col("reason").isNull()), FILE_LINES)
-            mart.overwrite_partitions(parsed.where(F.col("reason").isNotNull()),
-                                      FILE_QUARANTINE)
-        finally:
-            parsed.unpersist()
-        mart.overwrite_partitions(
-            chosen.where("__new").withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-            FILE_LEDGER)
+        with mart.staged(first.join(seen, "file_name", "left").select(
+                "file_name", F.coalesce("__seen", "__first").alias("arrived_at"),
+                F.col("__seen").isNull().alias("__new"))) as chosen:
+            kept = batch.join(chosen.select("file_name", "arrived_at"),
+                              ["file_name", "arrived_at"], "left_semi")
+            # Parsed once, used by both sinks of this batch.
+            parsed = LF.parse_lines(kept).withColumn(
+                "batch_id", F.lit(batch_id).cast("bigint")).persist()
+            try:
+                mart.overwrite_partitions(parsed.where(F.col("reason").isNull()), FILE_LINES)
+                mart.overwrite_partitions(parsed.where(F.col("reason").isNotNull()),
+                                          FILE_QUARANTINE)
+            finally:
+                parsed.unpersist()
+            mart.overwrite_partitions(
+                chosen.where("__new").withColumn("batch_id", F.lit(batch_id).cast("bigint")),
+                FILE_LEDGER)
 
     w = files.writeStream.foreachBatch(sink)
     return _start(w, checkpoint, available_now, processing_time)
@@ -245,28 +201,9 @@ def start_gold_metrics(mart: Mart, lines: DataFrame, orders: DataFrame,
     months are not rewritten).  Replaying a batch rewrites the same rows.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        # Reused twice below (touched months, replacement rows) within this batch.
-        updated = (batch.withColumn("ship_year", F.year("ship_date"))
-                        .withColumn("ship_month", F.month("ship_date"))).persist()
-        months = updated.select(F.col("ship_year").alias("__y"),
-                                F.col("ship_month").alias("__m")).distinct()
-        stored = mart.read(table).join(
-            F.broadcast(months),
-            F.col("ship_year").eqNullSafe(F.col("__y"))
-            & F.col("ship_month").eqNullSafe(F.col("__m")), "left_semi")
-        cond = None
-        for k in GRAIN:
-            c = F.col(f"s.{k}").eqNullSafe(F.col(f"u.{k}"))
-            cond = c if cond is None else cond & c
-        kept = stored.alias("s").join(updated.alias("u"), cond, "left_anti")
-        cols = GOLD_COLUMNS + MONTHS
-        try:
-            # The new month contents are read from the table being replaced,
-            # so they go through the reliable checkpoint first.
-            replacement = kept.select(*cols).unionByName(updated.select(*cols))
-            mart.overwrite_partitions(replacement.checkpoint(eager=True), table)
-        finally:
-            updated.unpersist()
+        with mart.staged(batch.withColumn("ship_year", F.year("ship_date"))
+                         .withColumn("ship_month", F.month("ship_date"))) as updated:
+            replace_grains(mart, table, updated)
 
     w = gold_state(lines, orders, supplier, nation, region).writeStream \
         .outputMode("update").foreachBatch(sink)

@@ -4,20 +4,28 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import functools
 import math
 import os
 
 import duckdb
 
+from expected_lines import add_expected_lines
+from supplier_mart.plans.oracle import INGEST_LINEITEM_FILES
+
 TABLES = ["src_lineitem", "src_orders", "src_supplier", "src_nation", "src_region",
           "order_changes", "lineitem_files"]
 
 
+@functools.cache
 def duckdb_for(folder: str) -> duckdb.DuckDBPyConnection:
+    """A connection with the sources of ``folder`` and the joined lines expected of them."""
     con = duckdb.connect()
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    con.sql(f"CREATE VIEW file_lines AS {INGEST_LINEITEM_FILES}")
+    add_expected_lines(con)
     return con
 
 

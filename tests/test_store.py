@@ -15,8 +15,11 @@ from supplier_mart.operators import layers
 from supplier_mart.operators.merge import merge_lines
 from supplier_mart.plans import files as FP
 from supplier_mart.plans import mart as M
+from supplier_mart.operators import quality as Q
 from supplier_mart.plans import reports
 from supplier_mart.sources import lineitem_files as LF
+from supplier_mart.sources.keyed import create_keyed, read_keyed, upsert
+from supplier_mart.sources.months import in_months
 from supplier_mart.sources.store import Mart
 from supplier_mart.sources.tables import read_sources, read_table
 
@@ -117,12 +120,13 @@ def test_as_of_bounds(spark, sf0001):
 
 
 def test_incremental_gold_rerun_without_new_lines_changes_nothing(spark, sf0001, mart):
-    M.refresh_all(mart, sf0001)
+    M.refresh_all(mart, sf0001, for_loads=True)
     files = read_table(spark, sf0001, "lineitem_files")
     FP.reset_file_tables(mart, files)
-    gold = rows(FP.refresh_gold_for_lines(mart, FP.ingest_new_files(mart, files)))
-    again = FP.refresh_gold_for_lines(mart, FP.ingest_new_files(mart, files))
-    assert_same_rows(rows(again), gold)
+    FP.ingest_new_files(mart, files)
+    gold = rows(FP.refresh_gold(mart))
+    FP.ingest_new_files(mart, files)
+    assert_same_rows(rows(FP.refresh_gold(mart)), gold)
 
 
 def test_gate_stops_refresh_before_any_write(spark, sf0001, mart):
@@ -130,25 +134,76 @@ def test_gate_stops_refresh_before_any_write(spark, sf0001, mart):
     with pytest.raises(reports.QualityGateFailed):
         reports.gated_refresh(spark, sf0001, strict, mart=mart)
     assert not mart.exists(M.GOLD) and not mart.exists(M.BRONZE["lineitem"])
-    gold = reports.gated_refresh(spark, sf0001, {k: 1.0 for k in strict}, mart=mart)[M.GOLD]
+    gold = reports.gated_refresh(spark, sf0001, {k: 1.0 for k in strict}, mart=mart)
     assert gold.count() > 0
 
 
-def test_ingest_rerun_after_a_stop_before_the_ledger_adds_nothing(spark, sf0001, mart):
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@pytest.mark.parametrize("after", range(9))
+def test_stopped_file_jobs_catch_up(spark, sf0001, mart, monkeypatch, after):
+    """Stop before each write in turn; more files arrive; the rerun equals a full run."""
+    M.refresh_all(mart, sf0001, for_loads=True)
     files = read_table(spark, sf0001, "lineitem_files")
-    M.land_table(mart, {"lineitem": read_table(spark, sf0001, "src_lineitem")}, "lineitem")
+    cut = files.agg(F.expr("percentile_approx(arrived_at, 0.6)")).first()[0]
     FP.reset_file_tables(mart, files)
+    write, left = mart.overwrite_partitions, [after]
+
+    def stopping(df, name):
+        if left[0] == 0:
+            raise Stopped
+        left[0] -= 1
+        write(df, name)
+
+    monkeypatch.setattr(mart, "overwrite_partitions", stopping)
+    with pytest.raises(Stopped):
+        FP.ingest_new_files(mart, files.where(F.col("arrived_at") <= cut))
+        FP.refresh_gold(mart)
+        raise Stopped
+    monkeypatch.setattr(mart, "overwrite_partitions", write)
     FP.ingest_new_files(mart, files)
-    bronze = rows(M.read_bronze(mart, "lineitem"))
-    file_lines = mart.read(FP.FILE_LINES).count()
-    # Forget the ledger, as if the run had stopped just before recording it.
-    ledger = mart.read(FP.LEDGER)
-    mart.write(ledger.limit(0).checkpoint(), FP.LEDGER, partition_by=[M.LOAD_ID])
-    FP.ingest_new_files(mart, files)
-    assert_same_rows(rows(M.read_bronze(mart, "lineitem")), bronze)
-    assert mart.read(FP.FILE_LINES).count() == file_lines
+    gold = FP.refresh_gold(mart)
     valid, _ = LF.ingest(files)
-    assert len(bronze) == read_table(spark, sf0001, "src_lineitem").count() + valid.count()
+    lines = read_table(spark, sf0001, "src_lineitem").unionByName(
+        valid.select(*read_table(spark, sf0001, "src_lineitem").columns))
+    assert_same_rows(rows(M.read_bronze(mart, "lineitem")), rows(lines))
+    s = read_sources(spark, sf0001)
+    silver = layers.enrich_lines(lines, s["orders"], s["supplier"], s["nation"], s["region"])
+    assert_same_rows(rows(M.read_silver(mart)), rows(silver))
+    assert_same_rows(rows(gold), rows(layers.supplier_metrics(silver)))
+
+
+def test_landing_follows_the_source_columns(spark, sf0001, mart):
+    lines = read_table(spark, sf0001, "src_lineitem")
+    for source in (lines, lines.withColumn("l_added", F.lit(1)), lines.drop("l_comment")):
+        landed = M.land_table(mart, {"lineitem": source}, "lineitem")
+        assert landed.columns == source.columns == mart.read("lineitem_bronze").columns
+        assert_same_rows(rows(landed), rows(source))
+
+
+def test_keyed_update_leaves_other_buckets_alone(spark, mart):
+    base = spark.range(500).selectExpr("if(id = 0, null, id) as k", "id as v")
+    create_keyed(mart, base, "keyed", ["k"])
+
+    def files_by_bucket():
+        return {f for f in mart.read("keyed").inputFiles()}
+
+    before = files_by_bucket()
+    upsert(mart, "keyed", spark.createDataFrame([(7, -7), (8, 0)], "k long, v long"),
+           deleted=F.col("v") == 0)
+    after = files_by_bucket()
+    assert len(before - after) <= 2 and len(before & after) > 20
+    got = {(r.k, r.v) for r in read_keyed(mart, "keyed").collect()}
+    assert got == {(i or None, i) for i in range(500) if i not in (7, 8)} | {(7, -7)}
+
+
+def test_grain_replacement_reads_only_its_months(spark, sf0001, mart):
+    M.refresh_all(mart, sf0001)
+    new = mart.read(M.GOLD).where("ship_year = 2022 and ship_month = 4").limit(3)
+    scan = mart.read(M.GOLD).where(in_months(new))
+    assert {f.split("/")[-3:-1][1] for f in scan.inputFiles()} == {"ship_month=4"}
 
 
 def test_date_bounded_readers_prune_to_their_months(spark, sf0001, mart):
@@ -170,8 +225,17 @@ def test_date_bounded_readers_prune_to_their_months(spark, sf0001, mart):
     assert_same_rows(rows(silver), rows(want_s))
 
 
-def test_default_gate_stops_on_the_dropped_line_share(spark, sf001, mart):
+def test_strict_gate_stops_on_the_dropped_line_share(spark, sf001, mart):
     with pytest.raises(reports.QualityGateFailed) as failure:
-        reports.gated_refresh(spark, sf001, mart=mart)
+        reports.gated_refresh(spark, sf001, Q.DEFAULT_THRESHOLDS, mart=mart)
     assert [name for name, _, _ in failure.value.failed] == ["dropped_line_ratio"]
     assert not mart.exists(M.BRONZE["orders"])
+
+
+def test_phone_number_with_a_line_break_is_malformed(spark):
+    supplier = spark.createDataFrame(
+        [(1, "Supplier#000000001", 3, p, 1.0) for p in ("13-123-123-1234", "13-123-123-1234\n")],
+        "s_suppkey long, s_name string, s_nationkey int, s_phone string, s_acctbal double")
+    nation = spark.createDataFrame([(3,)], "n_nationkey int")
+    got = Q.supplier_contact_validation(supplier, nation).collect()
+    assert sorted(r.phone_ok for r in got) == [False, True]
