@@ -39,9 +39,10 @@ SYMBOL, HELD, INSIDE, BREAK = -1.0, -0.7, -0.3, -1.0
 LEAST_DOCUMENTS, LEAST_ODDS = 3, 2.5
 
 _LETTER = r"[^\W\d_]"
-NOISE = re.compile(
-    rf"(?<!\w){_LETTER}(?:[ .*_-]{{1,3}}{_LETTER}(?!\w)){{2,}}"  # letters set apart
-    rf"|\S*?(?:{_LETTER}[0-9@$|+!](?=\w)|[0-9@$!|+]{_LETTER}|({_LETTER})\1\1)\S*")
+_APART = rf"(?<!\w){_LETTER}(?:[ .*_-]{{1,3}}{_LETTER}(?!\w)){{2,}}"
+_WITHIN = rf"[0-9@$!|+](?:{_LETTER}|(?<={_LETTER}.)\w)|({_LETTER})\1\1"
+_SIGN = re.compile(f"{_WITHIN}|{_APART}")
+NOISE = re.compile(rf"{_APART}|(?<!\S)\S*?(?:{_WITHIN})\S*")
 _WORD = re.compile(rf"{_LETTER}+")
 
 
@@ -107,12 +108,12 @@ def decode(noisy: str, model: np.ndarray) -> str:
 
 def restore(text: str, model: np.ndarray) -> str:
     """The lower-cased text with its noisy stretches decoded."""
-    return NOISE.sub(lambda m: decode(m[0], model), text.lower())
+    text = text.lower()
+    return NOISE.sub(lambda m: decode(m[0], model), text) if _SIGN.search(text) else text
 
 
-def word_features(restored: str) -> set[str]:
+def word_features(words: set[str]) -> set[str]:
     """Whole words, marked by a blank, and beginnings of four to seven letters."""
-    words = set(_WORD.findall(restored))
     found = {w + " " for w in words}
     for size in range(4, 8):
         found.update(w[:size] for w in words if len(w) > size)
@@ -126,11 +127,15 @@ class ToxicityModel:
     weights: np.ndarray
     intercept: float
 
+    def __post_init__(self):
+        self.starts = {word[:4] for word in self.typical}
+
     def evidence(self, text: str) -> list[float]:
         """The most typical word, and all of them in proportion to the text's words."""
-        found = word_features(restore(text, self.letters))
-        hits = [self.typical[f] for f in found & self.typical.keys()]
-        return [max(hits, default=0.0), sum(hits) / math.sqrt(len(found) + 1)]
+        words = set(_WORD.findall(restore(text, self.letters)))
+        likely = {w for w in words if f"{w} "[:4] in self.starts}
+        hits = [self.typical[f] for f in word_features(likely) & self.typical.keys()]
+        return [max(hits, default=0.0), sum(hits) / math.sqrt(len(words) + 1)]
 
     def score(self, text: str) -> float:
         margin = float(np.dot(self.weights, self.evidence(text)) + self.intercept)
@@ -159,7 +164,8 @@ def fit(docs: DataFrame, labels: DataFrame, learn_from: Column, id_col: str = "d
 
     @F.pandas_udf(ArrayType(StringType()))
     def features(texts: pd.Series) -> pd.Series:
-        return pd.Series([sorted(word_features(restore(t, shared.value))) for t in texts])
+        return pd.Series([sorted(word_features(set(_WORD.findall(restore(t, shared.value)))))
+                          for t in texts])
 
     half = F.pmod(F.xxhash64(F.lit("half"), "_id"), F.lit(2))
     texts = docs.select(F.col(id_col).alias("id"), whole(text_col).alias("text"))
@@ -185,8 +191,10 @@ def fit(docs: DataFrame, labels: DataFrame, learn_from: Column, id_col: str = "d
     model = ToxicityModel(letters, {r["word"]: r["weight"] for r in
                                     typical.where("weight is not null").collect()},
                           np.zeros(2), 0.0)
-    rest = stored(sample.withColumn("row", F.monotonically_increasing_id()))
-    proof = (rest.select("row", "half", "toxic", F.size("found").alias("n"),
+    # The number of words is stored, or it would be counted again for each exploded word.
+    rest = stored(sample.withColumn("row", F.monotonically_increasing_id()).withColumn(
+        "n", F.size(F.filter("found", lambda w: w.endswith(" ")))))
+    proof = (rest.select("row", "half", "toxic", "n",
                          F.explode_outer("found").alias("word"))
              .join(typical, "word", "left")
              .withColumn("own", F.when(F.col("half") == 0, F.col("for0")).otherwise(F.col("for1")))
