@@ -61,8 +61,30 @@ def dropped_lines(lineitem: DataFrame, orders: DataFrame, supplier: DataFrame,
              .select(*LINEITEM_COLUMNS, "reason"))
 
 
-def _ratio_or_zero(num: Column, den: Column) -> Column:
-    return F.coalesce(M.safe_ratio(num, den), F.lit(0.0))
+def _line_counts(lineitem: DataFrame, orders: DataFrame, supplier: DataFrame,
+                 nation: DataFrame, region: DataFrame) -> DataFrame:
+    """One row of line counts for the quality checks, from one joined pass over the lines.
+
+    ``rows_with_...`` are the rows of a plain left join to the parent table,
+    where a repeated parent key repeats its lines.
+    """
+    per_order = (orders.where(F.col("o_orderkey").isNotNull())
+                 .groupBy(F.col("o_orderkey").alias("l_orderkey"))
+                 .agg(F.count(F.lit(1)).alias("orders")))
+    per_supplier = (supplier.groupBy(F.col("s_suppkey").alias("l_suppkey"))
+                    .agg(F.count(F.lit(1)).alias("suppliers"))
+                    .join(supplier_path_status(supplier, nation, region),
+                          F.col("l_suppkey") == F.col("__sk")))
+    joined = (lineitem.select("l_orderkey", "l_suppkey").join(per_supplier, "l_suppkey", "left")
+              .join(per_order, "l_orderkey", "left"))
+    no_order, no_supplier = F.col("orders").isNull(), F.col("suppliers").isNull()
+    return joined.agg(
+        F.count(F.lit(1)).alias("line_rows"), P.null_count("l_orderkey").alias("null_keys"),
+        F.count_if(no_order).alias("without_order"),
+        F.sum(F.coalesce("orders", F.lit(1))).alias("rows_with_orders"),
+        F.count_if(no_supplier).alias("without_supplier"),
+        F.sum(F.coalesce("suppliers", F.lit(1))).alias("rows_with_suppliers"),
+        F.count_if(no_order | no_supplier | F.col("__path").isNotNull()).alias("dropped"))
 
 
 DEFAULT_THRESHOLDS = {
@@ -82,37 +104,26 @@ def quality_checks(lineitem: DataFrame, orders: DataFrame, supplier: DataFrame,
     """Seven source-quality ratios against thresholds: check_name, observed,
     threshold, passed (observed <= threshold).  A ratio over no rows is 0."""
     th = dict(DEFAULT_THRESHOLDS, **(thresholds or {}))
-    spark = lineitem.sparkSession
-
-    def scalar(df: DataFrame, agg: Column) -> Column:
-        return df.select(agg).scalar()
-
-    rows = scalar(lineitem, F.count(F.lit(1)))
-    null_keys = scalar(lineitem, P.null_count("l_orderkey"))
-    distinct_rows = scalar(lineitem.distinct(), F.count(F.lit(1)))
-    order_rows = scalar(orders, F.count(F.lit(1)))
-    keyed_orders = scalar(orders, F.count("o_orderkey"))
-    distinct_orders = scalar(orders, F.count_distinct("o_orderkey"))
-    fk_o = P.join_coverage(lineitem, orders, "l_orderkey", "o_orderkey", "r", "u", "ratio")
-    fk_s = P.join_coverage(lineitem, supplier, "l_suppkey", "s_suppkey", "r", "u", "ratio")
-    geo = P.path_coverage(supplier, nation, region)
-    dropped = scalar(dropped_lines(lineitem, orders, supplier, nation, region),
-                     F.count(F.lit(1)))
+    lines = _line_counts(lineitem, orders, supplier, nation, region)
+    distinct_lines = lineitem.distinct().select(F.count(F.lit(1))).scalar()
+    order_keys = orders.select(M.safe_ratio(
+        F.count("o_orderkey") - F.count_distinct("o_orderkey"), F.count(F.lit(1)))).scalar()
+    regions = P.path_coverage(supplier, nation, region).select(
+        M.safe_ratio("unmatched_region_rows", "supplier_rows")).scalar()
     observed = {
-        "null_order_key_ratio": _ratio_or_zero(null_keys, rows),
-        "orphan_order_ratio": F.coalesce(scalar(fk_o, F.first("ratio")), F.lit(0.0)),
-        "orphan_supplier_ratio": F.coalesce(scalar(fk_s, F.first("ratio")), F.lit(0.0)),
-        "duplicate_line_ratio": _ratio_or_zero(rows - distinct_rows, rows),
-        "duplicate_order_key_ratio": _ratio_or_zero(keyed_orders - distinct_orders, order_rows),
-        "unmatched_region_ratio": _ratio_or_zero(
-            scalar(geo, F.first("unmatched_region_rows")), scalar(geo, F.first("supplier_rows"))),
-        "dropped_line_ratio": _ratio_or_zero(dropped, rows),
+        "null_order_key_ratio": M.safe_ratio("null_keys", "line_rows"),
+        "orphan_order_ratio": M.safe_ratio("without_order", "rows_with_orders"),
+        "orphan_supplier_ratio": M.safe_ratio("without_supplier", "rows_with_suppliers"),
+        "duplicate_line_ratio": M.safe_ratio(F.col("line_rows") - distinct_lines, "line_rows"),
+        "duplicate_order_key_ratio": order_keys,
+        "unmatched_region_ratio": regions,
+        "dropped_line_ratio": M.safe_ratio("dropped", "line_rows"),
     }
     checks = F.array(*[
-        F.struct(F.lit(name).alias("check_name"), obs.cast("double").alias("observed"),
+        F.struct(F.lit(name).alias("check_name"), F.coalesce(obs, F.lit(0.0)).alias("observed"),
                  F.lit(float(th[name])).alias("threshold"))
         for name, obs in observed.items()])
-    return (spark.range(1).select(F.inline(checks))
+    return (lines.select(F.inline(checks))
                  .withColumn("passed", F.col("observed") <= F.col("threshold")))
 
 

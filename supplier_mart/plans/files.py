@@ -1,5 +1,5 @@
-"""Jobs over dropped line-item files: ingest, quarantine, merge and the
-incremental gold refresh they feed.
+"""Jobs over dropped line-item files: ingest, quarantine, merge, the incremental
+gold refresh they feed, and the full refresh from files and order changes.
 
 New files form a load.  The ledger records which files belong to it before
 anything else is written, every table keeps the load's rows in partitions of
@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 from supplier_mart.functions.schemas import GRAIN, LINEITEM_COLUMNS
 from supplier_mart.operators import layers
-from supplier_mart.operators.merge import LINE_KEY, latest_file_lines
+from supplier_mart.operators.changes import apply_changes, order_base
+from supplier_mart.operators.merge import LINE_KEY, latest_file_lines, merge_lines
+from supplier_mart.operators.reconcile import gold_changes
 from supplier_mart.plans import mart as M
 from supplier_mart.sources import lineitem_files as LF
 from supplier_mart.sources.keyed import create_keyed, read_keyed, upsert
 from supplier_mart.sources.months import in_months, replace_grains, same_grain
 from supplier_mart.sources.store import Mart, mart_for
-from supplier_mart.sources.tables import read_table
+from supplier_mart.sources.tables import read_sources, read_table
 
 LEDGER = "ingested_files"
 FINISHED = "finished_loads"
@@ -168,3 +170,39 @@ def gold_incremental_refresh(spark: SparkSession, source_location: str) -> DataF
     reset_file_tables(mart, files)
     ingest_new_files(mart, files)
     return refresh_gold(mart)
+
+
+def refresh_with_feeds(mart: Mart, source_location: str) -> DataFrame:
+    """Rebuild all layers with the dropped files and the order changes applied.
+
+    Corrected lines and orders replace the landed ones, lines of deleted orders
+    leave silver and gold, and lines whose order comes with the feed enter them.
+    Each table is written once, from the inputs or the stored layer before it,
+    so a rerun after a stop at any point, over the same or more feed rows, ends
+    in the tables of an uninterrupted run.
+    """
+    sources = read_sources(mart.spark, source_location)
+    files = read_table(mart.spark, source_location, "lineitem_files")
+    changes = read_table(mart.spark, source_location, "order_changes")
+    with mart.staged(LF.parse_lines(LF.earliest_copies(files))) as parsed:
+        mart.write(LF.quarantined_lines(parsed), QUARANTINE)
+        M.land_all(mart, sources | {
+            "lineitem": merge_lines(sources["lineitem"], parsed.where(F.col("reason").isNull())),
+            "orders": apply_changes(order_base(sources["orders"]), changes)})
+    M.build_silver(mart)
+    return M.build_gold(mart)
+
+
+def refresh_from_feeds(spark: SparkSession, source_location: str) -> DataFrame:
+    """Refresh the mart from the sources and both feeds; return stored gold."""
+    return refresh_with_feeds(mart_for(spark, source_location, "feeds"), source_location)
+
+
+def gold_change_feed(spark: SparkSession, source_location: str) -> DataFrame:
+    """Store and return the gold rows that the feeds add, change or remove."""
+    mart = mart_for(spark, source_location, "change_feed")
+    s = read_sources(spark, source_location)
+    before = layers.supplier_metrics(layers.enrich_lines(
+        s["lineitem"], s["orders"], s["supplier"], s["nation"], s["region"]))
+    return mart.write(gold_changes(before, refresh_with_feeds(mart, source_location)),
+                      "gold_change_feed")

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from supplier_mart.operators import analytics as A
-from supplier_mart.operators import layers
+from supplier_mart.operators import fulfilment, layers, reconcile
 from supplier_mart.operators import quality as Q
-from supplier_mart.plans.mart import GOLD, refresh_all
+from supplier_mart.plans.mart import GOLD, SILVER, refresh_all
 from supplier_mart.sources.store import mart_for
 from supplier_mart.sources.tables import read_sources
 
@@ -85,8 +85,14 @@ def nation_revenue_share(spark: SparkSession, source_location: str) -> DataFrame
 
 
 def delay_outliers(spark: SparkSession, source_location: str) -> DataFrame:
-    """Lines more than three standard deviations later than their supplier's mean."""
-    return A.delay_outliers(silver_lines(spark, source_location))
+    """Lines more than three standard deviations later than their supplier's mean.
+
+    The joined lines are stored first, since the means and the rows both read them.
+    """
+    lines = silver_lines(spark, source_location).select(
+        "supplier_key", "order_key", "ship_date", "commit_date", "receipt_date")
+    return A.delay_outliers(mart_for(spark, source_location, "outliers").write(
+        lines, "delivery_dates"))
 
 
 def supplier_dimension(spark: SparkSession, source_location: str) -> DataFrame:
@@ -179,3 +185,21 @@ def gated_refresh(spark: SparkSession, source_location: str,
 def supplier_transit_times(spark: SparkSession, source_location: str) -> DataFrame:
     """Transit days against promised lead days per supplier and ship mode."""
     return A.supplier_transit_times(silver_lines(spark, source_location))
+
+
+def order_fulfilment(spark: SparkSession, source_location: str) -> DataFrame:
+    """Outcome, lateness and completion time of every order."""
+    s = read_sources(spark, source_location)
+    return fulfilment.order_fulfilment(s["orders"], s["lineitem"])
+
+
+def supplier_backlog_history(spark: SparkSession, source_location: str) -> DataFrame:
+    """Lines under way and overdue lines per supplier and week."""
+    return fulfilment.supplier_backlog(read_sources(spark, source_location)["lineitem"])
+
+
+def layer_reconciliation(spark: SparkSession, source_location: str) -> DataFrame:
+    """Refresh the mart, then trace every supplier's lines and revenue from source to gold."""
+    stored = refresh_all(mart_for(spark, source_location, "reconciliation"), source_location)
+    return reconcile.layer_reconciliation(read_sources(spark, source_location), stored[SILVER],
+                                          stored[GOLD])

@@ -11,7 +11,7 @@ import os
 import duckdb
 
 from expected_lines import add_expected_lines
-from supplier_mart.plans.oracle import INGEST_LINEITEM_FILES
+from supplier_mart.plans.oracle import APPLY_ORDER_CHANGES, INGEST_LINEITEM_FILES, MERGE_FILE_LINES
 
 TABLES = ["src_lineitem", "src_orders", "src_supplier", "src_nation", "src_region",
           "order_changes", "lineitem_files"]
@@ -24,7 +24,9 @@ def duckdb_for(folder: str) -> duckdb.DuckDBPyConnection:
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    con.sql(f"CREATE VIEW file_lines AS {INGEST_LINEITEM_FILES}")
+    for view, sql in (("file_lines", INGEST_LINEITEM_FILES), ("merged_lines", MERGE_FILE_LINES),
+                      ("changed_orders", APPLY_ORDER_CHANGES)):
+        con.sql(f"CREATE VIEW {view} AS {sql}")
     add_expected_lines(con)
     return con
 

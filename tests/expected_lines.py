@@ -1,7 +1,7 @@
 """The line-level rows that silver and the metric preview must hold, worked out row by row.
 
 The reference SQL of the reports reads them as DuckDB tables ``silver_lines``,
-``silver_lines_with_files`` and ``preview_lines``.
+``silver_lines_with_files``, ``silver_lines_after_feeds`` and ``preview_lines``.
 """
 
 from __future__ import annotations
@@ -55,11 +55,16 @@ def measured(line: dict) -> dict:
 
 
 def add_expected_lines(con) -> None:
-    """Add the three tables to a DuckDB connection that has the sources and ``file_lines``."""
-    orders, suppliers = by_key(con, "src_orders", "o_orderkey"), by_key(con, "src_supplier", "s_suppkey")
+    """Add the tables to a DuckDB connection.
+
+    It has the sources, ``file_lines``, and the ``merged_lines`` and
+    ``changed_orders`` that the feeds leave.
+    """
+    suppliers = by_key(con, "src_supplier", "s_suppkey")
     nations, regions = by_key(con, "src_nation", "n_nationkey"), by_key(con, "src_region", "r_regionkey")
 
-    def rows(table: str):
+    def rows(table: str, orders_table: str = "src_orders"):
+        orders = by_key(con, orders_table, "o_orderkey")
         silver, preview = [], []
         for line in con.sql(f"SELECT * FROM {table}").to_arrow_table().to_pylist():
             own = measured(line)
@@ -84,8 +89,10 @@ def add_expected_lines(con) -> None:
 
     silver, preview = rows("src_lineitem")
     added, _ = rows("file_lines")
+    updated, _ = rows("merged_lines", "changed_orders")
     for name, found, schema in (("silver_lines", silver, SILVER), ("preview_lines", preview, PREVIEW),
-                                ("silver_lines_with_files", silver + added, SILVER)):
+                                ("silver_lines_with_files", silver + added, SILVER),
+                                ("silver_lines_after_feeds", updated, SILVER)):
         table = pa.Table.from_pylist(
             [{c: row[c] for c in schema.names} for row in found], schema=schema)
         con.register(f"{name}_arrow", table)

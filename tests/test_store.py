@@ -175,6 +175,20 @@ def test_stopped_file_jobs_catch_up(spark, sf0001, mart, monkeypatch, after):
     assert_same_rows(rows(gold), rows(layers.supplier_metrics(silver)))
 
 
+def test_stopped_refresh_from_feeds_catches_up(spark, sf0001, mart, monkeypatch):
+    """Stop before each layer in turn; the rerun ends in the same tables as a plain run."""
+    want = rows(FP.refresh_with_feeds(mart, sf0001))
+
+    def stop(*_):
+        raise Stopped
+
+    for step in ("land_all", "build_silver", "build_gold"):
+        with monkeypatch.context() as patched, pytest.raises(Stopped):
+            patched.setattr(M, step, stop)
+            FP.refresh_with_feeds(mart, sf0001)
+        assert_same_rows(rows(FP.refresh_with_feeds(mart, sf0001)), want)
+
+
 def test_landing_follows_the_source_columns(spark, sf0001, mart):
     lines = read_table(spark, sf0001, "src_lineitem")
     for source in (lines, lines.withColumn("l_added", F.lit(1)), lines.drop("l_comment")):
