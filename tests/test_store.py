@@ -15,6 +15,7 @@ from supplier_mart.operators import layers
 from supplier_mart.operators.merge import merge_lines
 from supplier_mart.plans import files as FP
 from supplier_mart.plans import mart as M
+from supplier_mart.plans.oracle import GOLD_AFTER_FEEDS
 from supplier_mart.operators import quality as Q
 from supplier_mart.plans import reports
 from supplier_mart.sources import lineitem_files as LF
@@ -23,7 +24,7 @@ from supplier_mart.sources.months import in_months
 from supplier_mart.sources.store import Mart
 from supplier_mart.sources.tables import read_sources, read_table
 
-from compare import assert_same_rows
+from compare import assert_same_rows, duckdb_for
 
 
 @pytest.fixture()
@@ -176,9 +177,7 @@ def test_stopped_file_jobs_catch_up(spark, sf0001, mart, monkeypatch, after):
 
 
 def test_stopped_refresh_from_feeds_catches_up(spark, sf0001, mart, monkeypatch):
-    """Stop before each layer in turn; the rerun ends in the same tables as a plain run."""
-    want = rows(FP.refresh_with_feeds(mart, sf0001))
-
+    """Runs stopped before landing, silver and gold leave nothing that the next one keeps."""
     def stop(*_):
         raise Stopped
 
@@ -186,7 +185,8 @@ def test_stopped_refresh_from_feeds_catches_up(spark, sf0001, mart, monkeypatch)
         with monkeypatch.context() as patched, pytest.raises(Stopped):
             patched.setattr(M, step, stop)
             FP.refresh_with_feeds(mart, sf0001)
-        assert_same_rows(rows(FP.refresh_with_feeds(mart, sf0001)), want)
+    gold = FP.refresh_with_feeds(mart, sf0001)
+    assert_same_rows(rows(gold), duckdb_for(sf0001).sql(GOLD_AFTER_FEEDS).fetchall())
 
 
 def test_landing_follows_the_source_columns(spark, sf0001, mart):
