@@ -151,7 +151,8 @@ def refresh_gold(mart: Mart) -> DataFrame:
         lines = mart.read(FILE_LINES).where(F.col(M.LOAD_ID) == load).select(*LINEITEM_COLUMNS)
         with mart.staged(M.with_ship_month(layers.enrich_lines(
                 lines, b["orders"], b["supplier"], b["nation"], b["region"]))) as new:
-            mart.overwrite_partitions(new.withColumn(M.LOAD_ID, F.lit(load)), M.SILVER)
+            mart.overwrite_partitions(new.withColumn(M.LOAD_ID, F.lit(load))
+                                      .hint("rebalance", *M.MONTH_PARTITIONS), M.SILVER)
             touched = mart.read(M.SILVER).where(in_months(new)).alias("s").join(
                 new.select(*GRAIN).alias("n"), same_grain("s", "n"), "left_semi")
             with mart.staged(M.with_ship_month(layers.supplier_metrics(

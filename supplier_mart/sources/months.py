@@ -38,4 +38,5 @@ def replace_grains(mart: Mart, table: str, updated: DataFrame) -> None:
     stored = mart.read(table).where(in_months(updated))
     kept = stored.alias("s").join(updated.alias("u"), same_grain("s", "u"), "left_anti")
     with mart.staged(kept.unionByName(updated.select(*stored.columns))) as replacement:
-        mart.overwrite_partitions(replacement, table)
+        # Otherwise every writing task would add a file to every month.
+        mart.overwrite_partitions(replacement.hint("rebalance", *MONTHS), table)
