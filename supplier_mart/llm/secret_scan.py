@@ -6,17 +6,23 @@ evenly the alphabet is used (chi-squared), whether high and low characters
 alternate as they would by chance (runs), and whether neighbours are related
 (serial correlation).  The three p-values are combined by Fisher's method.
 
-Ordinary words sometimes look random too, short ones more than long ones.  The
-long words of the whole corpus show how often that happens at each length, and
-a Benjamini-Hochberg bound on these rates decides how random a token has to
-look to be reported.
+Ordinary words pass these tests at times, short ones above all.  So a token is
+also held against a model of ordinary writing: how often each character follows
+another in the different words of the whole corpus.  By how much random drawing
+explains the token better than this model bounds the chance of so random a look
+in ordinary writing.  The bound falls with every character, so a single random
+token passes the Benjamini-Hochberg bound on false discoveries in a corpus of
+any size, and letters alone can be random too.
 
 All of it is built from Spark's own functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from collections import Counter
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplier_mart.llm.common import stored, whole
@@ -37,7 +43,12 @@ ENCODINGS = ((r"[0-9]+", 10), (r"[0-9a-f]+|[0-9A-F]+", 16), (r"[a-z]+|[A-Z]+", 2
              (r"[A-Z2-7]+=*", 32), (r"[a-z0-9]+|[A-Z0-9]+", 36), (r"[A-Za-z]+", 52),
              (r"[A-Za-z0-9]+", 62), (r".+", 64))
 ORDER = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+-/_="
-BINS, BINS_PER_POWER, BANDS = 80, 10, 16
+ALPHABETS = sum(chars.count("|") + 1 for chars, _ in ENCODINGS)
+BINS, BINS_PER_POWER = 1000, 10
+# Characters seen less often than this are mostly judged by how common the next one is.
+FEW = 50
+# Random tokens look more regular than this about once in a million.
+REGULAR = 1e-6
 
 _SPANS = "array<struct<start:int,end:int,part:string>>"
 
@@ -67,11 +78,15 @@ def _above(z: Column) -> Column:
     return 1 / (1 + F.exp(1.5976 * z + 0.07056 * z * z * z))
 
 
+def _alphabet(token_col: str) -> Column:
+    """Size of the narrowest alphabet that has all characters of the token."""
+    return F.coalesce(*[F.when(F.col(token_col).rlike(f"^(?:{chars})$"), F.lit(float(k)))
+                        for chars, k in ENCODINGS])
+
+
 def randomness(tokens: DataFrame, token_col: str = "token") -> DataFrame:
     """Add ``randomness``: the chance that a random token looks less random than this one."""
     size = F.char_length(token_col).cast("double")
-    alphabet = F.coalesce(*[F.when(F.col(token_col).rlike(f"^(?:{chars})$"), F.lit(float(k)))
-                            for chars, k in ENCODINGS])
     symbols = F.split(token_col, "")
     squares = F.aggregate(F.array_distinct(symbols), F.lit(0.0), lambda s, c: s + F.pow(
         size - F.char_length(F.replace(F.col(token_col), c, F.lit(""))), F.lit(2.0)))
@@ -91,7 +106,7 @@ def randomness(tokens: DataFrame, token_col: str = "token") -> DataFrame:
                         (s["spread"] + off * off).alias("spread"),
                         (s["lag"] + F.coalesce(s["before"] * off, zero)).alias("lag"))
 
-    rows = (tokens.select(*tokens.columns, size.alias("_n"), alphabet.alias("_k"),
+    rows = (tokens.select(*tokens.columns, size.alias("_n"), _alphabet(token_col).alias("_k"),
                           squares.alias("_squares"), F.aggregate(values, start, step).alias("_s"))
             .select(*tokens.columns, "_n", "_k", "_squares",
                     *[F.col(f"_s.{x}").alias(f"_{x}") for x in ("high", "runs", "spread", "lag")]))
@@ -107,29 +122,60 @@ def randomness(tokens: DataFrame, token_col: str = "token") -> DataFrame:
             1 + F.col("_half") + F.col("_half") * F.col("_half") / 2)).alias("randomness"))
 
 
-def _reported(levels: DataFrame, rate: float) -> DataFrame:
-    """The (band, bin) cells to report, from counts of words and other tokens in each cell.
+def follower_chances(texts: DataFrame) -> list[float]:
+    """log10 chance of each character after each other one in ordinary writing.
 
-    The chance of a cell is the share of words, of its length or shorter, that
-    look at least as random; shorter words look random more often, and long
-    words may be missing.  The table has ``BANDS`` times ``BINS`` rows whatever
-    the corpus.
+    Learned from the different words of a one-column frame of texts, so that
+    copies don't count.  The chance of character ``b`` after ``a``, by their
+    places in ``ORDER`` from 1, is at ``a * (len(ORDER) + 1) + b``; 0 is the
+    start of a word.  One occurrence of each pair is left out, since a token
+    that is tested is itself among the words.
+    """
+    words = texts.select(F.explode(F.split(texts.columns[0], r"[^A-Za-z0-9+/_=-]+")).alias("word"))
+    letters = F.split("word", "")
+    pairs = words.where("word <> ''").distinct().select(F.explode(F.arrays_zip(
+        F.concat(F.array(F.lit("")), letters).alias("before"), letters.alias("next"))).alias("p"))
+    seen = {(ORDER.find(r["before"]) + 1 if r["before"] else 0, ORDER.find(r["next"]) + 1): r["n"]
+            for r in pairs.where("p.next <> ''").groupBy("p.before", "p.next")
+            .agg(F.count("*").alias("n")).collect()}
+    before, after = Counter(), Counter()
+    for (a, b), n in seen.items():
+        before[a] += n
+        after[b] += n
+    total, places = sum(after.values()), range(len(ORDER) + 1)
+    common = [(after[b] + 0.5) / (total + len(places) / 2) for b in places]
+    return [math.log10((max(0, seen.get((a, b), 0) - 1) + FEW * common[b])
+                       / (max(0, before[a] - 1) + FEW)) for a in places for b in places]
+
+
+def surprise(tokens: DataFrame, chances: list[float]) -> DataFrame:
+    """Add ``surprise``: -log10 of the chance that ordinary writing looks so random.
+
+    The chance is that of the token in ordinary writing over that under random
+    drawing from one of the alphabets, weighted by the randomness tests.  By
+    Markov's inequality ordinary writing is below any level at most that often.
+    Regular tokens, such as the alphabet in order, get 0.
     """
-    number = F.col("id").cast("int")
-    cells = (levels.sparkSession.range(BANDS * BINS)
-             .select(F.floor(number / BINS).cast("int").alias("band"),
-                     (number % BINS).alias("bin"))
-             .join(levels, ["band", "bin"], "left").fillna(0))
-    cells = cells.withColumn("sofar", F.sum("words").over(
-        Window.partitionBy("band").orderBy("bin"))).withColumn("all", F.sum("words").over(
-            Window.partitionBy("band")))
-    shorter = Window.partitionBy("bin").orderBy("band")
-    cells = cells.withColumn("chance", (1 + F.sum("sofar").over(shorter))
-                             / (1 + F.sum("all").over(shorter)))
-    tested = F.sum("others").over(Window.orderBy("chance"))
-    passed = F.col("chance") <= rate * tested / F.sum("others").over(Window.partitionBy())
-    limit = F.max(F.when(passed, F.col("chance"))).over(Window.partitionBy())
-    return cells.withColumn("limit", limit).where("chance <= limit").select("band", "bin")
+    table = F.split(F.lit(",".join(f"{x:.4f}" for x in chances)), ",").cast("array<double>")
+    places = F.transform(F.split("token", ""), lambda c: F.instr(F.lit(ORDER), c))
+    start = F.struct(F.lit(0).alias("before"), F.lit(0.0).alias("sum"))
+    ordinary = F.aggregate(places, start, lambda s, v: F.struct(v.alias("before"), (
+        s["sum"] + F.get(table, s["before"] * (len(ORDER) + 1) + v)).alias("sum")))["sum"]
+    drawn = -F.char_length("token") * F.log10(_alphabet("token")) - math.log10(ALPHABETS)
+    # Three times the square has mean 1 over random tokens, whose randomness is even.
+    tests = F.log10(3 * F.pow("randomness", F.lit(2.0)))
+    return randomness(tokens).withColumn("surprise", F.when(
+        F.col("randomness") >= REGULAR, drawn + tests - ordinary).otherwise(0.0))
+
+
+def _least_bin(counts: dict[int, int], rate: float) -> int:
+    """The first bin of surprise to report, by the Benjamini-Hochberg bound."""
+    total, sofar, least = sum(counts.values()), 0, BINS
+    for bin_ in sorted(counts, reverse=True):
+        sofar += counts[bin_]
+        if 10 ** (-bin_ / BINS_PER_POWER) <= rate * sofar / total:
+            least = bin_
+    return least
 
 
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -160,16 +206,13 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 _spans(text, TOKEN).alias("tokens")))
     tokens = scanned.select("row", F.explode("tokens").alias("t")).select(
         "row", "t.start", "t.end", F.col("t.part").alias("token"))
-    bin_ = F.least(F.lit(BINS - 1), F.floor(-F.log10(F.greatest(
-        F.lit(1e-300), "randomness")) * BINS_PER_POWER).cast("int"))
-    band = F.least(F.lit(BANDS - 1), F.floor(F.log2(F.char_length("token") / 20) * 4).cast("int"))
-    rated = stored(randomness(tokens).select(
-        "row", "start", "end", F.greatest(F.lit(0), bin_).alias("bin"), band.alias("band"),
-        F.col("token").rlike("^[A-Za-z=_/+-]+$").alias("word")))
-    levels = rated.groupBy("band", "bin").agg(
-        F.count_if("word").alias("words"), F.count_if(~F.col("word")).alias("others"))
-    random = (rated.where(~F.col("word")).join(F.broadcast(_reported(levels, false_discoveries)),
-                                               ["band", "bin"])
+    chances = follower_chances(docs.select(whole(text_col).alias("text")))
+    bin_ = F.floor(F.greatest(F.lit(0.0), F.least(
+        F.lit(BINS - 1.0), F.col("surprise") * BINS_PER_POWER))).cast("int")
+    rated = stored(surprise(tokens.where(F.col("token").rlike("[0-9]")), chances).select(
+        "row", "start", "end", bin_.alias("bin")))
+    counts = {r["bin"]: r["count"] for r in rated.groupBy("bin").count().collect()}
+    random = (rated.where(F.col("bin") >= _least_bin(counts, false_discoveries))
               .groupBy(F.col("row").alias("at")).agg(F.array_sort(F.collect_list(F.struct(
                   "start", F.lit(len(PATTERNS)).alias("place"), "end", F.lit(RANDOM).alias("kind"))))
                   .alias("found")))
