@@ -1,7 +1,7 @@
 """Secrets in texts: known forms, and tokens that look random.
 
-Known forms are found by pattern.  Every other long token of letters and
-digits is tested for randomness under the encoding its characters suggest: how
+Known forms are found by pattern.  Every other long token of letters, digits
+or both is tested for randomness under the encoding its characters suggest: how
 evenly the alphabet is used (chi-squared), whether high and low characters
 alternate as they would by chance (runs), and whether neighbours are related
 (serial correlation).  The three p-values are combined by Fisher's method.
@@ -209,7 +209,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     chances = follower_chances(docs.select(whole(text_col).alias("text")))
     bin_ = F.floor(F.greatest(F.lit(0.0), F.least(
         F.lit(BINS - 1.0), F.col("surprise") * BINS_PER_POWER))).cast("int")
-    rated = stored(surprise(tokens.where(F.col("token").rlike("[0-9]")), chances).select(
+    rated = stored(surprise(tokens, chances).select(
         "row", "start", "end", bin_.alias("bin")))
     counts = {r["bin"]: r["count"] for r in rated.groupBy("bin").count().collect()}
     random = (rated.where(F.col("bin") >= _least_bin(counts, false_discoveries))
