@@ -1,8 +1,8 @@
 """Toxicity of texts, disguised spellings included.
 
 Disguises are treated as noise on a channel.  Where a text holds symbols for
-letters (``1d10t``), letters held down (``idiooot``) or letters set apart
-(``i d i o t``), a lattice of all plain readings is built, and the Viterbi
+letters (``1d10t``), letters held down (``idiooot``, ``idioot``) or letters set
+apart (``i d i o t``, ``1 d 1 0 t``), a lattice of all plain readings is built, and the Viterbi
 algorithm picks the likeliest under a character language model of the corpus.
 The restored text is then scored by words and word beginnings that are typical
 of labelled toxic documents.
@@ -39,11 +39,15 @@ SYMBOL, HELD, INSIDE, BREAK = -1.0, -0.7, -0.3, -1.0
 LEAST_DOCUMENTS, LEAST_ODDS = 3, 2.5
 
 _LETTER = r"[^\W\d_]"
-_APART = rf"(?<!\w){_LETTER}(?:[ .*_-]{{1,3}}{_LETTER}(?!\w)){{2,}}"
-_WITHIN = rf"[0-9@$!|+](?:{_LETTER}|(?<={_LETTER}.)\w)|({_LETTER})\1\1"
+_SYMBOL = r"[0-9@$!|+]"
+_SIGNS = rf"(?:{_LETTER}|{_SYMBOL})"
+_APART = rf"(?<!\w){_SIGNS}(?:[ .*_-]{{1,3}}{_SIGNS}(?!\w)){{2,}}"
+_WITHIN = rf"{_SYMBOL}(?:{_LETTER}|(?<={_LETTER}.))|({_LETTER})\1\1"
 _SIGN = re.compile(f"{_WITHIN}|{_APART}")
 NOISE = re.compile(rf"{_APART}|(?<!\S)\S*?(?:{_WITHIN})\S*")
+_DOUBLED = re.compile(rf"\b{_LETTER}*?({_LETTER})\1{_LETTER}*\b")
 _WORD = re.compile(rf"{_LETTER}+")
+WORDS_HELD = 200_000
 
 
 def _class(byte: int) -> int:
@@ -54,7 +58,7 @@ def _class(byte: int) -> int:
 
 
 CLASSES = np.array([_class(b) for b in range(256)])
-_CODE = {c: i + 1 for i, c in enumerate(LETTERS)} | {" ": 0}
+_CODE = {c: i + 1 for i, c in enumerate(LETTERS)} | {" ": 0, "!": 0}
 
 
 def letter_model(texts: DataFrame) -> np.ndarray:
@@ -70,9 +74,15 @@ def letter_model(texts: DataFrame) -> np.ndarray:
 def _readings(noisy: str) -> Iterator[list[tuple[str, float]]]:
     """The lattice: what each character may stand for, with its log chance."""
     before = ""
-    for c in noisy:
+    ended = len(noisy.rstrip("!"))
+    for i, c in enumerate(noisy):
         if c in SYMBOLS:
-            yield [(x, SYMBOL) for x in SYMBOLS[c]] + [(c, 2 * SYMBOL)]
+            # Exclamation marks end words; only those at the end are mostly just that.
+            kept = 2 * SYMBOL if c != "!" else 4 * SYMBOL if i < ended else 0.0
+            yield [(x, SYMBOL) for x in SYMBOLS[c]] + [(c, kept)]
+        elif c == before and c not in noisy[max(0, i - 2):i - 1] + noisy[i + 1:i + 2]:
+            # Two of a letter are mostly meant.
+            yield [(c, 0.0), ("", HELD)]
         elif c == before:
             yield [(c, HELD), ("", HELD)]
         elif c in " .*_-":
@@ -106,10 +116,29 @@ def decode(noisy: str, model: np.ndarray) -> str:
     return "".join(reversed(letters))
 
 
-def restore(text: str, model: np.ndarray) -> str:
-    """The lower-cased text with its noisy stretches decoded."""
+def restore(text: str, model: np.ndarray, read: dict[str, str] | None = None) -> str:
+    """The lower-cased text with its noisy stretches decoded.
+
+    ``read`` keeps the readings of words with a doubled letter, which are
+    common, from one text to the next.
+    """
+    read = {} if read is None else read
+
+    def stretch(found: re.Match) -> str:
+        return decode(found[0], model) if _WORD.search(found[0]) else found[0]
+
+    def doubled(found: re.Match) -> str:
+        word = found[0]
+        if word not in read:
+            if len(read) >= WORDS_HELD:
+                read.clear()
+            read[word] = decode(word, model)
+        return read[word]
+
     text = text.lower()
-    return NOISE.sub(lambda m: decode(m[0], model), text) if _SIGN.search(text) else text
+    if _SIGN.search(text):
+        text = NOISE.sub(stretch, text)
+    return _DOUBLED.sub(doubled, text)
 
 
 def word_features(words: set[str]) -> set[str]:
@@ -129,10 +158,11 @@ class ToxicityModel:
 
     def __post_init__(self):
         self.starts = {word[:4] for word in self.typical}
+        self.read: dict[str, str] = {}
 
     def evidence(self, text: str) -> list[float]:
         """The most typical word, and all of them in proportion to the text's words."""
-        words = set(_WORD.findall(restore(text, self.letters)))
+        words = set(_WORD.findall(restore(text, self.letters, self.read)))
         likely = {w for w in words if f"{w} "[:4] in self.starts}
         hits = [self.typical[f] for f in word_features(likely) & self.typical.keys()]
         return [max(hits, default=0.0), sum(hits) / math.sqrt(len(words) + 1)]
@@ -164,7 +194,8 @@ def fit(docs: DataFrame, labels: DataFrame, learn_from: Column, id_col: str = "d
 
     @F.pandas_udf(ArrayType(StringType()))
     def features(texts: pd.Series) -> pd.Series:
-        return pd.Series([sorted(word_features(set(_WORD.findall(restore(t, shared.value)))))
+        read: dict[str, str] = {}
+        return pd.Series([sorted(word_features(set(_WORD.findall(restore(t, shared.value, read)))))
                           for t in texts])
 
     half = F.pmod(F.xxhash64(F.lit("half"), "_id"), F.lit(2))

@@ -16,7 +16,9 @@ def letters(spark):
 # Disguised spellings made up for the test.
 @pytest.mark.parametrize("noisy, plain", [
     ("1d10t", "idiot"), ("id!ot", "idiot"), ("l0$er", "loser"), ("idiooooot", "idiot"),
-    ("l.o.s.e.r", "loser"), ("i d i o t", "idiot"), ("s1lly", "silly"), ("gooood", "good")])
+    ("l.o.s.e.r", "loser"), ("i d i o t", "idiot"), ("s1lly", "silly"), ("gooood", "good"),
+    ("1 d 1 0 t", "idiot"), ("i d 1 o t", "idiot"), ("l 0 s e r", "loser"), ("idioot", "idiot"),
+    ("idio+", "idiot"), ("i$", "is")])
 def test_decodes_disguised_words(letters, noisy, plain):
     assert decode(noisy, letters) == plain
     assert restore(f"Well, {noisy.upper()} all", letters) == f"well, {plain} all"
