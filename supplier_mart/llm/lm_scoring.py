@@ -1,11 +1,13 @@
 """Scores of texts under language models learned from the corpus.
 
 The main model is prediction by partial matching over bytes.  Its trie has the
-contexts of two, one and no bytes with the bytes that followed them.  A byte
-never seen after the longest context is reached by escapes to shorter ones, in
-which the bytes already ruled out are excluded.  As the trie has three levels,
-the probability of every byte after every context fits one table of 64 MB,
-whatever the size of the corpus, and a text's code length is a sum over it.
+contexts of up to five bytes with the bytes that followed them.  A byte never
+seen after the longest context is reached by escapes to shorter ones, in which
+the bytes already ruled out are excluded.  The trie grows with the corpus.  It
+is kept as tables of windows, a context and the next byte, from which Spark
+works out one probability for each different window of all texts.  A text's
+code length is the sum over its windows: the most frequent ones, of bounded
+number, are looked up in the tasks and the others joined.
 
 Beside it, a smoothed word-frequency model gives a plain base score.
 """
@@ -14,65 +16,129 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplier_mart.llm import byte_windows
 from supplier_mart.llm.common import stored, whole
 
+CONTEXT = 5  # bytes
 EDGE = b"\xff"  # never part of UTF-8; stands before and after a text
 END = ""  # the token that ends each text
 FREQUENT_WORDS = 200_000
 WORDS_HELD = 500_000
-
-
-def _framed(text: str) -> bytes:
-    return EDGE + EDGE + text.encode("utf-8", "replace") + EDGE
-
-
-def _share(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probability of each seen byte, and of an escape, for each row of counts.
-
-    An escape is as likely as there are different bytes in the row; a row
-    without any always escapes.
+FREQUENT_WINDOWS = 2_000_000
+BLOCK = 1 << 22
+
+
+def _windows(texts: Iterable[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Blocks of windows as 48-bit numbers, each with the position of its text."""
+    pieces: list[bytes] = []
+    owners: list[int] = []
+    held = 0
+    for i, text in enumerate(texts):
+        framed = EDGE * CONTEXT + text.encode("utf-8", "replace") + EDGE
+        for at in range(0, len(framed) - CONTEXT, BLOCK):
+            pieces.append(framed[at:at + BLOCK + CONTEXT])
+            owners.append(i)
+            held += len(pieces[-1])
+            if held >= BLOCK:
+                yield _codes(pieces, owners)
+                pieces, owners, held = [], [], 0
+    if pieces:
+        yield _codes(pieces, owners)
+
+
+def _codes(pieces: list[bytes], owners: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    data = np.frombuffer(b"".join(pieces), dtype=np.uint8)
+    sizes = np.array([len(p) for p in pieces])
+    codes = np.zeros(len(data) - CONTEXT, np.int64)
+    for k in range(CONTEXT + 1):
+        codes = (codes << 8) | data[k:k + len(codes)]
+    # Windows that reach into the next piece are left out.
+    inside = np.ones(len(data), bool)
+    ends = np.cumsum(sizes)
+    for k in range(1, CONTEXT + 1):
+        inside[ends - k] = False
+    return codes[inside[:len(codes)]], np.repeat(owners, sizes - CONTEXT)
+
+
+def count_windows(texts: DataFrame) -> DataFrame:
+    """Windows of a frame of ``text`` and ``learned``: ``code``, ``times`` and ``n``.
+
+    ``times`` counts all texts, ``n`` those to learn from.
     """
-    kinds = (counts > 0).sum(axis=-1, keepdims=True)
-    total = np.maximum(counts.sum(axis=-1, keepdims=True) + kinds, 1)
-    return counts / total, np.where(kinds > 0, kinds / total, 1.0)
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for learned, part in batch.groupby("learned"):
+                for codes, _ in _windows(part["text"]):
+                    found, times = np.unique(codes, return_counts=True)
+                    yield pd.DataFrame({"code": found, "times": times,
+                                        "n": times if learned else 0 * times})
+
+    return (texts.mapInPandas(count, "code long, times long, n long")
+            .groupBy("code").agg(F.sum("times").alias("times"), F.sum("n").alias("n")))
 
 
-def log_probabilities(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """log10 probability of the last byte of every window after the first two.
+def log_probabilities(windows: DataFrame) -> DataFrame:
+    """log10 probability of the last byte of every window: ``code``, ``times``, ``p``.
 
-    The extra last entry, for windows between texts, is 0.
+    Goes from the shortest context to the longest.  ``p`` is the probability if
+    nothing is excluded, ``below`` that after an escape from the context that is
+    a byte longer.  What followed a context also followed every shorter one, so
+    only the followers of the next longer context have to be excluded.
     """
-    after_one = np.bincount(codes & 0xFFFF, counts, 1 << 16).reshape(256, 256)
-    anywhere = after_one.sum(axis=0)
-    new = 1 / max(1, (anywhere == 0).sum())
-    table = np.zeros((1 << 24) + 1, np.float32)
-    blocks = table[:-1].reshape(256, 256, 256)
-    middle = (codes >> 8) & 255
-    for byte in range(256):
-        own = middle == byte
-        after_two = np.bincount(((codes[own] >> 16) << 8) | (codes[own] & 255), counts[own],
-                                1 << 16).reshape(256, 256)
-        p2, escape2 = _share(after_two)
-        p1, escape1 = _share(np.where(after_two > 0, 0, after_one[byte]))
-        p0, escape0 = _share(np.where(after_one[byte] > 0, 0, anywhere))
-        shorter = np.where(p0 > 0, p0, escape0 * new)
-        shorter = np.where(p1 > 0, p1, escape1 * shorter)
-        blocks[:, byte, :] = np.log10(np.where(p2 > 0, p2, escape2 * shorter))
-    return table
-
-
-def fit_bytes(texts: DataFrame) -> np.ndarray:
-    """The probability table learned from a one-column frame of texts."""
-    seen = byte_windows.count_windows(texts, _framed).toArrow()
-    return log_probabilities(seen["code"].to_numpy(), seen["n"].to_numpy())
+    shorter = None
+    for size in range(CONTEXT + 1):
+        mask = (1 << 8 * (size + 1)) - 1
+        level = windows if size == CONTEXT else windows.groupBy(
+            F.col("code").bitwiseAND(F.lit(mask)).alias("code")).agg(F.sum("n").alias("n"))
+        context = Window.partitionBy(F.shiftright("code", 8))
+        seen = F.col("n") > 0
+        if shorter is None:
+            # Without any context, bytes never seen are equally likely.
+            level = level.withColumn("all", F.sum("n").over(context)).withColumn(
+                "kinds", F.count_if(seen).over(context))
+            below = -F.log10(F.greatest(F.lit(1), 256 - F.col("kinds")).cast("double"))
+        else:
+            level = level.withColumn("end", F.col("code").bitwiseAND(F.lit(mask >> 8))).join(
+                shorter, "end")
+            level = level.select(
+                "*", F.sum("n").over(context).alias("all"),
+                F.count_if(seen).over(context).alias("kinds"),
+                F.sum(F.when(seen, F.col("n_")).otherwise(0)).over(context).alias("out"))
+            kinds = F.col("kinds_") - F.col("kinds")
+            total = F.greatest(F.lit(1), F.col("all_") - F.col("out") + kinds)
+            # Where all followers are excluded, the escape is certain.
+            below = F.when(F.col("n_") > 0, F.log10(F.col("n_") / total)).when(
+                kinds > 0, F.log10(kinds / total) + F.col("below_")).otherwise(F.col("below_"))
+            below = F.when(F.col("kinds") > 0, below).otherwise(F.col("p_"))
+        total = F.greatest(F.lit(1), F.col("all") + F.col("kinds"))
+        level = level.withColumn("below", below).withColumn("p", F.when(
+            seen, F.log10(F.col("n") / total)).when(
+            F.col("kinds") > 0, F.log10(F.col("kinds") / total) + F.col("below"))
+            .otherwise(F.col("below")))
+        if size < CONTEXT:
+            shorter = stored(level.select(F.col("code").alias("end"), *[
+                F.col(c).alias(f"{c}_") for c in ("n", "all", "kinds", "below", "p")]))
+    return level.select("code", "times", "p")
+
+
+def _frequent(windows: DataFrame) -> int:
+    """The least number of times of the windows to look up, ``FREQUENT_WINDOWS`` at most."""
+    power = F.floor(F.log2("times") * 4).cast("int")
+    sizes = {r["power"]: r["count"] for r in
+             windows.groupBy(power.alias("power")).count().collect()}
+    held, least = 0, max(sizes, default=0) + 1
+    for power in sorted(sizes, reverse=True):
+        held += sizes[power]
+        if held > FREQUENT_WINDOWS:
+            break
+        least = power
+    return least
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -113,20 +179,26 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id",
 
     Frequent words are looked up in the tasks: there can't be more than
     ``FREQUENT_WORDS`` that each make up more than that fraction of all tokens.
-    The others are joined with the frequency table.
+    The others are joined with the frequency table, and so are windows of bytes.
     """
     context = docs.sparkSession.sparkContext
     learned = docs.where(learn_from).select(whole(text_col).alias("text"))
     words = stored(count_words(learned))
     total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    windows = stored(log_probabilities(stored(count_windows(docs.select(
+        whole(text_col).alias("text"), F.coalesce(learn_from, F.lit(False)).alias("learned"))))))
+    held = F.floor(F.log2("times") * 4) >= _frequent(windows)
+    top = windows.where(held).select("code", F.col("p").cast("float")).toArrow()
     often = F.col("n") * FREQUENT_WORDS > total
     frequent = words.where(often).toArrow()
     model = context.broadcast((dict(zip(frequent["word"].to_pylist(), frequent["n"].to_pylist(),
-                                        strict=True)), fit_bytes(learned)))
+                                        strict=True)),
+                               top["code"].to_numpy(), top["p"].to_numpy()))
     base = math.log10(total + kinds + 1)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, table = model.value
+        known, codes, chances = model.value
+        places = pd.Index(codes)
         value = {w.encode(): (n, math.log10(n + 1) - base) for w, n in known.items()}
         for batch in batches:
             rows = []
@@ -143,8 +215,19 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id",
                         rare.append((word.decode(), n))
                 rows.append((tokens, found, sum_, [w for w, _ in rare], [n for _, n in rare]))
             scored = pd.DataFrame(rows, columns=["tokens", "known", "base", "rare", "times"])
-            scored["score"] = byte_windows.sums(
-                [_framed(t) for t in batch["text"]], lambda codes: [table[codes]], 1)[:, 0]
+            scores = np.zeros(len(batch))
+            others: list[list[np.ndarray]] = [[] for _ in rows]
+            for found, owners in _windows(batch["text"]):
+                at = places.get_indexer(found)
+                hit = at >= 0
+                scores += np.bincount(owners[hit], chances[at[hit]], len(batch))
+                missed = owners[~hit]
+                cuts = np.flatnonzero(np.diff(missed)) + 1
+                for part, i in zip(np.split(found[~hit], cuts), missed[np.r_[0, cuts]]
+                                   if len(missed) else [], strict=False):
+                    others[i].append(part)
+            scored["score"] = scores
+            scored["windows"] = [np.concatenate(o) if o else np.zeros(0, np.int64) for o in others]
             scored["id"], scored["row"] = batch["id"], batch["row"]
             yield scored
 
@@ -152,15 +235,21 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id",
                         F.monotonically_increasing_id().alias("row"))
     scored = stored(texts.mapInPandas(
         score, f"id {texts.schema['id'].dataType.simpleString()}, row long, tokens long, "
-        "known long, base double, score double, rare array<string>, times array<long>"))
+        "known long, base double, score double, rare array<string>, times array<long>, "
+        "windows array<long>"))
     rare = (scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("x"))
             .select("row", F.col("x.rare").alias("word"), "x.times")
             .join(words.where(~often), "word", "left").groupBy(F.col("row").alias("at"))
             .agg(F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("more"),
                  F.sum(F.col("times") * (F.log10(F.coalesce("n", F.lit(0)) + 1) - base))
                  .alias("rest")))
+    unusual = (scored.select("row", F.explode("windows").alias("code"))
+               .join(windows.where(~held), "code").groupBy(F.col("row").alias("place"))
+               .agg(F.sum("p").alias("unusual")))
     return (scored.join(rare, F.col("row") == F.col("at"), "left")
+            .join(unusual, F.col("row") == F.col("place"), "left")
             .select(F.col("id").alias(id_col), F.col("tokens").alias("n_tokens"),
                     (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
                     F.lit(total).cast("long").alias("train_tokens"),
-                    (F.col("base") + F.coalesce("rest", F.lit(0.0))).alias("base_score"), "score"))
+                    (F.col("base") + F.coalesce("rest", F.lit(0.0))).alias("base_score"),
+                    (F.col("score") + F.coalesce("unusual", F.lit(0.0))).alias("score")))

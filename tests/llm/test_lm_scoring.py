@@ -19,14 +19,14 @@ def plain_score(learned, text):
     """Walk the context trie byte by byte, escaping with exclusion."""
     seen = defaultdict(Counter)
     for t in learned:
-        b = b"\xff\xff" + t.encode() + b"\xff"
-        for i in range(2, len(b)):
-            for k in range(3):
+        b = b"\xff" * 5 + t.encode() + b"\xff"
+        for i in range(5, len(b)):
+            for k in range(6):
                 seen[b[i - k:i]][b[i]] += 1
-    b, total = b"\xff\xff" + text.encode() + b"\xff", 0.0
-    for i in range(2, len(b)):
+    b, total = b"\xff" * 5 + text.encode() + b"\xff", 0.0
+    for i in range(5, len(b)):
         out = set()
-        for k in (2, 1, 0):
+        for k in (5, 4, 3, 2, 1, 0):
             left = {s: n for s, n in seen[b[i - k:i]].items() if s not in out}
             if b[i] in left:
                 total += math.log10(left[b[i]] / (sum(left.values()) + len(left)))
@@ -42,6 +42,7 @@ def plain_score(learned, text):
 def test_scores_match_plain_models(spark, monkeypatch):
     monkeypatch.setattr(lm_scoring, "FREQUENT_WORDS", 5)  # most words take the join
     monkeypatch.setattr(lm_scoring, "WORDS_HELD", 3)
+    monkeypatch.setattr(lm_scoring, "FREQUENT_WINDOWS", 20)  # and so do most windows
     rows = [(i, t, "x") for i, t in enumerate(TEXTS + TEXTS[:1])]
     docs = spark.createDataFrame(rows, "doc_id int, text string, score string")
     learned = [t or "" for i, t, _ in rows if i not in (4, 5)]
@@ -65,9 +66,12 @@ def test_scores_match_plain_models(spark, monkeypatch):
     assert unlearned.base_score == 0 and unlearned.score == pytest.approx(-math.log10(256))
 
 
-def test_probabilities_add_up_to_one():
-    codes = np.random.default_rng(0).integers(0, 1 << 24, 5000)
-    codes, counts = np.unique(codes & 0x0F1F3F, return_counts=True)
-    table = log_probabilities(codes, counts)
-    sums = (10.0 ** table[:-1].astype(float)).reshape(-1, 256).sum(axis=1)
-    assert np.allclose(sums, 1, atol=1e-4) and table[-1] == 0
+def test_probabilities_add_up_to_one(spark):
+    rng = np.random.default_rng(0)
+    codes = np.unique(rng.integers(0, 4, (300, 6)) @ (1 << np.arange(0, 48, 8)))
+    counts = dict(zip(codes.tolist(), rng.integers(1, 9, len(codes)).tolist(), strict=True))
+    contexts = {c >> 8 for c in counts} | {0x0909090909}
+    rows = [(c << 8 | b, 1, counts.get(c << 8 | b, 0)) for c in contexts for b in range(256)]
+    table = log_probabilities(spark.createDataFrame(rows, "code long, times long, n long"))
+    sums = table.groupBy(F.shiftright("code", 8)).agg(F.sum(F.pow(F.lit(10.0), "p")).alias("sum"))
+    assert np.allclose([r["sum"] for r in sums.collect()], 1, atol=1e-6)
