@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from supplier_mart.llm.byte_bpe import read_ranks, round_trip
 from supplier_mart.llm.common import fold
 from supplier_mart.llm.decontaminate import find_items
 from supplier_mart.llm.exact_dedup import exact_duplicates
@@ -74,3 +77,9 @@ def toxicity(spark: SparkSession, source_location: str) -> DataFrame:
     held_out = fold("doc_id", 5) == 0
     return score_toxicity(docs, labels, ~held_out).select(
         "doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def byte_bpe(spark: SparkSession, source_location: str) -> DataFrame:
+    """Every document encoded by a public vocabulary of 50,256 tokens and decoded again."""
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return round_trip(read_table(spark, source_location, "documents"), ranks)
