@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from supplier_mart.llm.common import whole
+from supplier_mart.llm.common import parts, whole
 
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 BYTES = {b: chr(0x100 + b) for b in range(256)}  # one printable character for each byte
@@ -96,7 +96,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT,
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, split = Encoder(*vocabulary.value), regex.compile(pattern)
         for batch in batches:
-            for part in _parts(batch, pc.utf8_length(batch.column(1)).to_numpy()):
+            for part in parts(batch, pc.utf8_length(batch.column(1)), BLOCK):
                 ids = [np.fromiter(chain.from_iterable(
                     map(encoder.__getitem__, split.findall(text))), np.int32)
                     for text in part.column(1).to_pylist()]
@@ -125,7 +125,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id",
         places[list(ranks.values())] = np.arange(len(ranks))
         tokens = pa.array(list(ranks), pa.binary())
         for batch in batches:
-            for part in _parts(batch, pc.list_value_length(batch.column(1)).to_numpy()):
+            for part in parts(batch, pc.list_value_length(batch.column(1)), BLOCK):
                 ids = part.column(1)
                 each = tokens.take(pa.array(places[ids.flatten().to_numpy()]))
                 ends = np.cumsum([0, *pc.list_value_length(ids).to_pylist()], dtype=np.int32)
@@ -140,15 +140,6 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id",
         "id", id_col)
 
 
-def _parts(batch: pa.RecordBatch, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Cut a batch where the sizes of its rows reach ``BLOCK``; no row is cut."""
-    block = np.cumsum(sizes) // BLOCK
-    cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(batch)]
-    for start, end in zip(cuts, cuts[1:]):
-        if end > start:
-            yield batch.slice(start, end - start)
-
-
 def round_trip(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT,
                id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Digests of the ids of every text and of the bytes decoded from them.

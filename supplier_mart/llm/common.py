@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import string
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,3 +53,12 @@ def without_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> Data
     """``docs`` without the rows whose id is in the one-column frame ``ids``."""
     gone = stored(ids.toDF("_gone_id").distinct())
     return docs.join(gone, docs[id_col] == gone["_gone_id"], "left_anti")
+
+
+def parts(batch: pa.RecordBatch, sizes: pa.Array, block: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch where the ``sizes`` of its rows add up to ``block``; no row is cut."""
+    held = np.cumsum(sizes.to_numpy(zero_copy_only=False), dtype=np.int64) // block
+    cuts = [0, *(np.flatnonzero(np.diff(held)) + 1).tolist(), len(batch)]
+    for start, end in zip(cuts, cuts[1:], strict=False):
+        if end > start:
+            yield batch.slice(start, end - start)

@@ -13,6 +13,7 @@ from supplier_mart.llm.exact_dedup import exact_duplicates
 from supplier_mart.llm.language_id import identify_languages
 from supplier_mart.llm.lm_scoring import score_texts
 from supplier_mart.llm.mixing import mixture_report
+from supplier_mart.llm.ranked_search import rank_documents
 from supplier_mart.llm.secret_scan import secret_report
 from supplier_mart.llm.simhash import near_duplicates
 from supplier_mart.llm.toxicity import score_toxicity
@@ -83,3 +84,9 @@ def byte_bpe(spark: SparkSession, source_location: str) -> DataFrame:
     """Every document encoded by a public vocabulary of 50,256 tokens and decoded again."""
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     return round_trip(read_table(spark, source_location, "documents"), ranks)
+
+
+def ranked_search(spark: SparkSession, source_location: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return rank_documents(read_table(spark, source_location, "documents"),
+                          read_table(spark, source_location, "benchmark"))
