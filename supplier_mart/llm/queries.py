@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from supplier_mart.llm.byte_bpe import read_ranks, round_trip
+from supplier_mart.llm.collocations import collocations
 from supplier_mart.llm.common import fold
 from supplier_mart.llm.decontaminate import find_items
 from supplier_mart.llm.exact_dedup import exact_duplicates
@@ -90,3 +91,8 @@ def ranked_search(spark: SparkSession, source_location: str) -> DataFrame:
     """The ten best documents for every benchmark item."""
     return rank_documents(read_table(spark, source_location, "documents"),
                           read_table(spark, source_location, "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, source_location: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language of the documents."""
+    return collocations(read_table(spark, source_location, "documents"))
