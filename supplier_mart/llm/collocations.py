@@ -14,12 +14,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplier_mart.llm.common import stored, whole
+from supplier_mart.llm.common import parts, stored, whole
 
 BREAK = b"\xff"  # never part of UTF-8
 # A-Z are lower-cased, signs and line ends part pieces, and a tab is a blank.
@@ -52,60 +53,112 @@ class Known:
         return bool(self.table[place >> 3] >> (place & 7) & 1)
 
 
-class Words:
-    """Numbers for the words of a block, 0 for breaks and words that can't be in a phrase."""
+class Block:
+    """Texts of a task as numbers, 0 for breaks and words that can't be in a phrase."""
 
     def __init__(self, known: Known | None):
         self.known = known
-        self.names, self.langs, self.seeds = [b""], [""], [0]
+        self.words, self.langs, self.seeds = [b"\n"], [""], [0]
         self.by_lang: dict[str, Numbers] = {}
+        self.texts: list[np.ndarray] = []
+        self.text_langs: list[str] = []
+        self.size = 0
 
-    def numbers(self, lang: str) -> Numbers:
+    def add(self, lang: str, text: str) -> None:
         if lang not in self.by_lang:
             self.by_lang[lang] = Numbers(self, lang)
-        return self.by_lang[lang]
+        tokens = text.encode("utf-8", "replace").translate(TOKEN_BYTES).replace(
+            BREAK, b" \xff ").split()
+        tokens.append(BREAK)
+        self.texts.append(np.fromiter(map(self.by_lang[lang].__getitem__, tokens), np.int64,
+                                      len(tokens)))
+        self.text_langs.append(lang)
+        self.size += len(tokens)
+
+    def phrases(self, size: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """Phrases of ``size`` words, their last words and how often they occur.
+
+        All shorter parts of the phrases are known.
+        """
+        ids = np.concatenate(self.texts)
+        words = pa.array(self.words, pa.binary())
+        if size == 1:
+            return words[1:], np.arange(1, len(words)), np.bincount(ids, minlength=len(words))[1:]
+        labels, names = self.labels(ids, size - 1)
+        _, codes = self.joined(labels, ids, size)
+        found, times = np.unique(codes, return_counts=True)
+        return *self.named(found, names), times
+
+    def labels(self, ids: np.ndarray, size: int) -> tuple[np.ndarray, pa.Array]:
+        """A label for each place where a known phrase of ``size`` words starts, else 0."""
+        labels, names = ids, pa.array(self.words, pa.binary())
+        for length in range(2, size + 1):
+            at, codes = self.joined(labels, ids, length)
+            found, place = np.unique(codes, return_inverse=True)
+            phrases, last = self.named(found, names)
+            kept = np.fromiter((self.known(self.seeds[w], phrase) for w, phrase in
+                                zip(last.tolist(), phrases.to_pylist(), strict=True)),
+                               bool, len(found))
+            labels = np.zeros(len(labels) - 1, np.int64)
+            labels[at] = np.where(kept, np.arange(1, len(found) + 1), 0)[place]
+            names = pa.concat_arrays([pa.array([b""], pa.binary()), phrases])
+        return labels, names
+
+    def joined(self, labels: np.ndarray, ids: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+        """Where both shorter parts of a phrase are known, and a code for the phrase."""
+        at = np.flatnonzero((labels[:-1] > 0) & (labels[1:] > 0))
+        return at, labels[at] * len(self.words) + ids[at + size - 1]
+
+    def named(self, codes: np.ndarray, names: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        before, last = np.divmod(codes, len(self.words))
+        return pc.binary_join_element_wise(names.take(pa.array(before)), pa.array(
+            self.words, pa.binary()).take(pa.array(last)), b" "), last
+
+    def runs(self) -> tuple[list[str], pa.Array]:
+        """Each text without the words that are in no three of which both pairs are known."""
+        ids = np.concatenate(self.texts)
+        pair = np.r_[self.labels(ids, 2)[0] > 0, False, False]
+        three = pair[:-1] & pair[1:]
+        ids[~(three | np.r_[False, three[:-1]] | np.r_[False, False, three[:-2]])] = 0
+        # One break is left where words are missing.
+        kept = (ids > 0) | np.r_[False, ids[:-1] > 0]
+        ends = np.cumsum([0, *map(len, self.texts)])
+        ends = np.r_[0, np.cumsum(kept)][ends]
+        texts = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(
+            self.words, pa.binary()).take(pa.array(ids[kept])))
+        return self.text_langs, pc.binary_join(texts, b" ")
 
 
 class Numbers(dict):
     """Numbers for the words of one language."""
 
-    def __init__(self, words: Words, lang: str):
+    def __init__(self, block: Block, lang: str):
         super().__init__({BREAK: 0})
-        self.words, self.lang = words, lang
+        self.block, self.lang = block, lang
         self.seed = xxhash.xxh64_intdigest(lang.encode(), SEED)
 
     def __missing__(self, word: bytes) -> int:
-        words, number = self.words, 0
-        if words.known is None or words.known(self.seed, word):
-            number = len(words.names)
-            words.names.append(word)
-            words.langs.append(self.lang)
-            words.seeds.append(self.seed)
+        block, number = self.block, 0
+        if block.known is None or block.known(self.seed, word):
+            number = len(block.words)
+            block.words.append(word)
+            block.langs.append(self.lang)
+            block.seeds.append(self.seed)
         self[word] = number
         return number
 
 
-def _phrases(words: Words, ids: np.ndarray, size: int) -> pd.DataFrame:
-    """Phrases of ``size`` words in a block, with how often they occur."""
-    names, labels = words.names, ids
-    found, times = np.arange(1, len(names)), np.bincount(ids, minlength=len(names))[1:]
-    last = found
-    for length in range(2, size + 1):
-        # A label is that of the phrase, a word shorter, which starts at its place.
-        at = np.flatnonzero((labels[:-1] > 0) & (labels[1:] > 0))
-        found, place, times = np.unique(labels[at] * len(words.names) + ids[at + length - 1],
-                                        return_inverse=True, return_counts=True)
-        before, last = np.divmod(found, len(words.names))
-        names = [b"", *(names[b] + b" " + words.names[w]
-                        for b, w in zip(before.tolist(), last.tolist(), strict=True))]
-        if length < size:
-            kept = np.fromiter((words.known(words.seeds[w], name) for w, name in
-                                zip(last.tolist(), names[1:], strict=True)), bool, len(found))
-            following = np.zeros(len(labels) - 1, np.int64)
-            following[at] = np.where(kept, np.arange(1, len(names)), 0)[place]
-            labels = following
-    return pd.DataFrame({"lang": [words.langs[w] for w in last.tolist()],
-                         "phrase": [name.decode() for name in names[1:]], "f": times})
+def _blocks(batches: Iterator[pa.RecordBatch], known: Known | None) -> Iterator[Block]:
+    block = Block(known)
+    for batch in batches:
+        for part in parts(batch, pc.binary_length(batch.column(1)), 8 * BLOCK):
+            for lang, text in zip(*(c.to_pylist() for c in part.columns), strict=True):
+                block.add(lang, text)
+                if block.size >= BLOCK:
+                    yield block
+                    block = Block(known)
+    if block.texts:
+        yield block
 
 
 def count_phrases(texts: DataFrame, size: int, known: Known | None) -> DataFrame:
@@ -115,26 +168,30 @@ def count_phrases(texts: DataFrame, size: int, known: Known | None) -> DataFrame
     """
     table = texts.sparkSession.sparkContext.broadcast(known)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, ids, held = Words(table.value), [], 0
-        for batch in batches:
-            for lang, text in zip(batch["lang"], batch["text"], strict=True):
-                tokens = text.encode("utf-8", "replace").translate(TOKEN_BYTES).replace(
-                    BREAK, b" \xff ").split()
-                found = np.fromiter(map(words.numbers(lang).__getitem__, tokens), np.int64,
-                                    len(tokens))
-                ids += [found, np.zeros(1, np.int64)]
-                held += len(found)
-                if held >= BLOCK:
-                    yield _phrases(words, np.concatenate(ids), size)
-                    words, ids, held = Words(table.value), [], 0
-        if ids:
-            yield _phrases(words, np.concatenate(ids), size)
-
-    return (texts.mapInPandas(count, "lang string, phrase string, f long")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches, table.value):
+            phrases, last, times = block.phrases(size)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(block.langs, pa.string()).take(pa.array(last)),
+                 phrases.cast(pa.string()), pa.array(times, pa.int64())], ["lang", "phrase", "f"])
+
+    return (texts.mapInArrow(count, "lang string, phrase string, f long")
             .groupBy("lang", "phrase").agg(F.sum("f").alias("f")))
 
 
+def cut_to_runs(texts: DataFrame, known: Known) -> DataFrame:
+    """The parts of texts that can hold frequent phrases of three words or more."""
+    table = texts.sparkSession.sparkContext.broadcast(known)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches, table.value):
+            langs, runs = block.runs()
+            yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()),
+                                              runs.cast(pa.string())], ["lang", "text"])
+
+    return texts.mapInArrow(cut, "lang string, text string").where("text <> ''")
+
+
 def frequent_phrases(texts: DataFrame, least: int, longest: int,
                      bits: int = TABLE_BITS) -> tuple[DataFrame, DataFrame]:
     """Phrases that occur ``least`` times or more, and the number ``n`` of words per language.
@@ -145,8 +202,10 @@ def frequent_phrases(texts: DataFrame, least: int, longest: int,
     words = stored(count_phrases(texts, 1, None))
     counts = words.where(F.col("f") >= least)
     for size in range(2, longest + 1):
-        found = stored(count_phrases(texts, size, Known.of(counts, bits))
-                       .where(F.col("f") >= least))
+        known = Known.of(counts, bits)
+        if size == 3:
+            texts = stored(cut_to_runs(texts, known))
+        found = stored(count_phrases(texts, size, known).where(F.col("f") >= least))
         if found.isEmpty():
             break
         counts = counts.union(found)
