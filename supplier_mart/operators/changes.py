@@ -78,6 +78,49 @@ def order_history(base: DataFrame, changes: DataFrame) -> DataFrame:
                       F.col("valid_to").isNull().alias("is_current"), *VALUE_COLUMNS)
 
 
+def orders_on_days(base: DataFrame, changes: DataFrame, days: DataFrame) -> DataFrame:
+    """Orders as they stood when given days began: ``days`` has ``o_orderkey`` and ``day``.
+
+    Takes the last change before each day, without joining all versions of an
+    order with all its days: an order has one row for each day asked for or
+    changed on, however often it changed.  Orders deleted by then have no row.
+    """
+    # The first day that begins at or after the change.
+    begins = F.date_add(F.col("changed_at") - F.expr("INTERVAL 1 MICROSECOND"), 1)
+    ch = clean_changes(changes)
+    change = F.struct(*ORDER_OF_CHANGES, "change_op", *VALUE_COLUMNS)
+    changed = ch.select("o_orderkey", begins.alias("day"), change.alias("change"),
+                        F.lit(False).alias("asked"))
+    asked = days.select("o_orderkey", "day", F.lit(None).cast(changed.schema["change"].dataType)
+                        .alias("change"), F.lit(True).alias("asked"))
+    so_far = Window.partitionBy("o_orderkey").orderBy("day")
+    states = (changed.union(asked).groupBy("o_orderkey", "day")
+              .agg(F.max("change").alias("change"), F.bool_or("asked").alias("asked"))
+              .withColumn("change", F.last("change", ignorenulls=True).over(so_far))
+              .where("asked"))
+    revised = states.where(F.col("change.change_op") != "DELETE").select(
+        "o_orderkey", "day", "change.change_id", *[f"change.{c}" for c in VALUE_COLUMNS])
+    original = states.where(F.col("change").isNull()).join(base, "o_orderkey").select(
+        "o_orderkey", "day", F.lit(None).cast("long").alias("change_id"), *VALUE_COLUMNS)
+    return revised.union(original)
+
+
+def lines_with_orders(lineitem: DataFrame, base: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every line with its order as it stood when the day of shipping began.
+
+    Conflicting rows of an order give a row each.  A line whose order did not
+    exist then has ``order_found`` false and no order values.
+    """
+    shown = VALUE_COLUMNS[:5]
+    shipped = lineitem.where("l_orderkey IS NOT NULL AND l_shipdate IS NOT NULL").select(
+        F.col("l_orderkey").alias("o_orderkey"), F.col("l_shipdate").alias("day")).distinct()
+    orders = orders_on_days(base, changes, shipped)
+    return lineitem.join(orders, (F.col("l_orderkey") == F.col("o_orderkey"))
+                         & (F.col("l_shipdate") == F.col("day")), "left").select(
+        "l_orderkey", "l_linenumber", "l_suppkey", "l_shipdate",
+        F.col("o_orderkey").isNotNull().alias("order_found"), "change_id", *shown)
+
+
 def hours_between(start: str, end: str) -> Column:
     """(end - start) in hours, as double, exact to the microsecond."""
     return F.timestamp_diff("MICROSECOND", F.col(start), F.col(end)).cast("double") / 3.6e9

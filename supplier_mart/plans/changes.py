@@ -62,3 +62,33 @@ def late_changes(spark: SparkSession, source_location: str) -> DataFrame:
 def most_changed_orders(spark: SparkSession, source_location: str) -> DataFrame:
     """The twenty most often revised orders."""
     return C.most_changed_orders(read_table(spark, source_location, "order_changes"))
+
+
+def lines_with_order_at_shipping(spark: SparkSession, source_location: str) -> DataFrame:
+    """Every order line with its order as it stood when the line shipped."""
+    return C.lines_with_orders(
+        read_table(spark, source_location, "src_lineitem"),
+        C.order_base(read_table(spark, source_location, "src_orders")),
+        read_table(spark, source_location, "order_changes"))
+
+
+# The same lines by a join with every version of their order.
+LINES_WITH_ORDER_AT_SHIPPING = """
+WITH fed AS (SELECT DISTINCT * FROM order_changes),
+next AS (
+  SELECT *, lead(changed_at) OVER (PARTITION BY o_orderkey ORDER BY changed_at, change_id) AS ends
+  FROM fed),
+versions AS (
+  SELECT DISTINCT o_orderkey, NULL::BIGINT AS change_id, o_custkey, o_orderstatus, o_totalprice,
+    o_orderdate, o_orderpriority, o_clerk, o_shippriority, o_comment, NULL::TIMESTAMP AS begins,
+    (SELECT min(changed_at) FROM fed f WHERE f.o_orderkey = o.o_orderkey) AS ends
+  FROM src_orders o WHERE o_orderkey IS NOT NULL
+  UNION ALL
+  SELECT o_orderkey, change_id, o_custkey, o_orderstatus, o_totalprice, o_orderdate,
+    o_orderpriority, o_clerk, o_shippriority, o_comment, changed_at, ends
+  FROM next WHERE upper(trim(change_op)) <> 'DELETE')
+SELECT l_orderkey, l_linenumber, l_suppkey, l_shipdate, o_orderkey IS NOT NULL, change_id,
+  o_custkey, o_orderstatus, o_totalprice, o_orderdate, o_orderpriority
+FROM src_lineitem LEFT JOIN versions ON l_orderkey = o_orderkey AND l_shipdate IS NOT NULL
+  AND (begins IS NULL OR begins <= l_shipdate) AND (ends IS NULL OR ends > l_shipdate)
+"""
