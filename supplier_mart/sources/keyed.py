@@ -41,8 +41,10 @@ def upsert(mart: Mart, table: str, changes: DataFrame, deleted: Column | None =
     """Replace all rows of each key in ``changes`` by its rows there.
 
     Keys for which ``deleted`` holds disappear.  NULL is a key like any other.
-    Repeating an update changes nothing.
+    Repeating an update changes nothing, and so does stopping one at any moment
+    and starting it again.
     """
+    mart.finish_replacements(table, [BUCKET])
     buckets = int(mart.get_property(table, "key_buckets"))
     keys = mart.get_property(table, "key_columns").split(",")
     columns = mart.read(table).columns
@@ -56,5 +58,4 @@ def upsert(mart: Mart, table: str, changes: DataFrame, deleted: Column | None =
                                            for k in keys])
         kept = mart.read(table).where(F.col(BUCKET).isin(touched)).alias("s").join(
             new.select(*keys).alias("n"), same, "left_anti").select(*columns)
-        with mart.staged(kept.unionByName(new)) as replacement:
-            mart.overwrite_partitions(replacement.hint("rebalance", BUCKET), table)
+        mart.replace_partitions(kept.unionByName(new), table, [BUCKET])

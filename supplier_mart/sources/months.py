@@ -33,10 +33,10 @@ def replace_grains(mart: Mart, table: str, updated: DataFrame) -> None:
     """Put the rows of ``updated`` in place of the stored rows of their grains.
 
     Reads and rewrites only the ship months of ``updated``; the other grains
-    of these months keep their rows.  Repeating it changes nothing.
+    of these months keep their rows.  Repeating it changes nothing, and so does
+    stopping it at any moment and starting it again.
     """
+    mart.finish_replacements(table, MONTHS)
     stored = mart.read(table).where(in_months(updated))
     kept = stored.alias("s").join(updated.alias("u"), same_grain("s", "u"), "left_anti")
-    with mart.staged(kept.unionByName(updated.select(*stored.columns))) as replacement:
-        # Otherwise every writing task would add a file to every month.
-        mart.overwrite_partitions(replacement.hint("rebalance", *MONTHS), table)
+    mart.replace_partitions(kept.unionByName(updated.select(*stored.columns)), table, MONTHS)

@@ -22,6 +22,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Files that mark a replacement as written in full, and as put in place.
+COMPLETE, DONE = "_complete", "_done"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -77,8 +80,11 @@ class Mart:
         """Replace table ``name`` - contents and definition - with ``df``.
 
         An overwrite clears the table comment, so the comment is set again
-        after every write.
+        after every write.  A replacement of partitions that a stopped job left
+        is void, as the whole table is new.
         """
+        for path in self._unfinished(name):
+            self._files(path).createNewFile(self._path(f"{path}/{DONE}"))
         writer = df.write.mode("overwrite").format("parquet").option(
             "path", self.location(name))
         if partition_by:
@@ -109,8 +115,50 @@ class Mart:
         try:
             yield self.spark.read.schema(df.schema).parquet(path)
         finally:
-            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+            self._files(path).delete(self._path(path), True)
+
+    def _path(self, path: str):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(path)
+
+    def _files(self, path: str):
+        return self._path(path).getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def replace_partitions(self, df: DataFrame, name: str, spread: list[str]) -> None:
+        """Replace the partitions of ``name`` that ``df`` has rows for, safe to stop.
+
+        ``df`` may be computed from the table itself.  Spark removes a partition
+        before it moves the new one in place, so a job stopped in between leaves
+        rows nowhere but here: the replacement is kept on shared storage until the
+        table has it, and ``finish_replacements`` puts it in place after a stop.
+        """
+        path = f"{self.root}/_replacing/{name}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        self._files(path).createNewFile(self._path(f"{path}/{COMPLETE}"))
+        self._put_in_place(path, name, spread)
+        self._files(path).delete(self._path(path), True)
+
+    def _put_in_place(self, path: str, name: str, spread: list[str]) -> None:
+        columns = self.spark.table(self.qualified(name)).schema
+        rows = self.spark.read.schema(columns).parquet(path)
+        self.overwrite_partitions(rows.hint("rebalance", *spread), name)
+
+    def finish_replacements(self, name: str, spread: list[str]) -> None:
+        """Put the replacement of a stopped job in place, before anything reads the table.
+
+        Its folder stays behind, marked as done.
+        """
+        for path in self._unfinished(name):
+            self._put_in_place(path, name, spread)
+            self._files(path).createNewFile(self._path(f"{path}/{DONE}"))
+
+    def _unfinished(self, name: str) -> list[str]:
+        folder = f"{self.root}/_replacing/{name}"
+        files = self._files(folder)
+        if not files.exists(self._path(folder)):
+            return []
+        found = [f.getPath().toString() for f in files.listStatus(self._path(folder))]
+        return [path for path in found if files.exists(self._path(f"{path}/{COMPLETE}"))
+                and not files.exists(self._path(f"{path}/{DONE}"))]
 
     def append(self, df: DataFrame, name: str) -> None:
         """Append rows to an existing table (by column name)."""

@@ -4,6 +4,7 @@ idempotent merges and the quality gate."""
 from __future__ import annotations
 
 import os
+import shutil
 import uuid
 
 import pytest
@@ -20,7 +21,7 @@ from supplier_mart.operators import quality as Q
 from supplier_mart.plans import reports
 from supplier_mart.sources import lineitem_files as LF
 from supplier_mart.sources.keyed import create_keyed, read_keyed, upsert
-from supplier_mart.sources.months import in_months
+from supplier_mart.sources.months import in_months, replace_grains
 from supplier_mart.sources.store import Mart
 from supplier_mart.sources.tables import read_sources, read_table
 
@@ -253,3 +254,48 @@ def test_phone_number_with_a_line_break_is_malformed(spark):
     nation = spark.createDataFrame([(3,)], "n_nationkey int")
     got = Q.supplier_contact_validation(supplier, nation).collect()
     assert sorted(r.phone_ok for r in got) == [False, True]
+
+
+def stop_inside_commit(mart, monkeypatch, table: str, partition: str) -> None:
+    """The next overwrite stops when it has removed a partition but not yet replaced it."""
+    write = mart.overwrite_partitions
+
+    def stopping(df, name):
+        monkeypatch.setattr(mart, "overwrite_partitions", write)
+        folder = os.path.join(mart.location(table), partition)
+        assert os.path.isdir(folder)
+        shutil.rmtree(folder)  # made by this test
+        raise Stopped
+
+    monkeypatch.setattr(mart, "overwrite_partitions", stopping)
+
+
+def test_keyed_update_stopped_inside_its_commit_loses_nothing(spark, mart, monkeypatch):
+    create_keyed(mart, spark.range(1000).selectExpr("id as k", "id as v"), "keyed", ["k"], 4)
+    changes = spark.createDataFrame([(i, -i) for i in range(1, 40)], "k long, v long")
+    stop_inside_commit(mart, monkeypatch, "keyed", "key_bucket=2")
+    with pytest.raises(Stopped):
+        upsert(mart, "keyed", changes)
+    assert read_keyed(mart, "keyed").count() < 1000
+    upsert(mart, "keyed", changes)
+    assert {tuple(r) for r in read_keyed(mart, "keyed").collect()} == {
+        (i, -i if 0 < i < 40 else i) for i in range(1000)}
+    # A new table is not touched by what an old job left.
+    stop_inside_commit(mart, monkeypatch, "keyed", "key_bucket=2")
+    with pytest.raises(Stopped):
+        upsert(mart, "keyed", changes)
+    create_keyed(mart, spark.range(5).selectExpr("id as k", "id as v"), "keyed", ["k"], 4)
+    upsert(mart, "keyed", spark.createDataFrame([(9, 9)], "k long, v long"))
+    assert read_keyed(mart, "keyed").count() == 6
+
+
+def test_gold_update_stopped_inside_its_commit_loses_nothing(spark, sf0001, mart, monkeypatch):
+    M.refresh_all(mart, sf0001)
+    before = rows(M.read_gold(mart))
+    updated = mart.read(M.GOLD).where("ship_year = 2022 and ship_month = 4").limit(3).checkpoint()
+    stop_inside_commit(mart, monkeypatch, M.GOLD, "ship_year=2022/ship_month=4")
+    with pytest.raises(Stopped):
+        replace_grains(mart, M.GOLD, updated)
+    assert len(rows(M.read_gold(mart))) < len(before)
+    replace_grains(mart, M.GOLD, updated)
+    assert_same_rows(rows(M.read_gold(mart)), before)
