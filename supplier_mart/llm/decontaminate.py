@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from supplier_mart.llm.common import whole, without_ids
+from supplier_mart.llm.common import whole, without_rows
 
 ERROR_RATE = 0.06
 BLOCK_CHARS = 2_000_000
@@ -149,6 +149,10 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                       text_col: str = "text", **options) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    return without_ids(docs, find_items(docs, benchmark, id_col, text_col, **options)
-                       .select(id_col), id_col)
+    """``docs`` without the documents that hold a benchmark item.
+
+    Each row is judged by its own text, whatever its id.
+    """
+    return without_rows(docs, id_col, lambda rows, row: find_items(
+        rows.withColumn(row, F.col(row)["number"]), benchmark, row, text_col, **options)
+        .select(F.struct(F.col(row).alias("number"))))

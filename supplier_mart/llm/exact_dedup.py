@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplier_mart.llm.common import ascii_lower, stored, whole, without_ids
+from supplier_mart.llm.common import ascii_lower, stored, whole, without_rows
 
 GROUP_NUMBERS = 1 << 20
 
@@ -68,18 +68,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of each group of equal texts, all columns kept.
+    """``docs`` with one row of each group of equal texts, that with the largest id.
 
-    Repeated rows of one id and text are reduced to one of them.
+    All columns are kept.  Rows that share an id or have none count like others.
     """
-    found = stored(exact_duplicates(docs, id_col, text_col).where("group_size > 1"))
-    ids = found.groupBy(id_col).agg(F.max("kept").alias("stays"), F.count("*").alias("n"))
-    left = without_ids(docs, ids.where("not stays").select(id_col), id_col)
-    repeated = stored(ids.where("stays and n > 1").select(F.col(id_col).alias("_repeated_id")))
-    if repeated.isEmpty():
-        return left
-    same = left[id_col] == repeated["_repeated_id"]
-    once = (left.join(repeated, same, "left_semi")
-            .withColumn("_same_text", F.sha2(ascii_lower(whole(text_col)), 256))
-            .dropDuplicates([id_col, "_same_text"]).drop("_same_text"))
-    return left.join(repeated, same, "left_anti").unionByName(once)
+    return without_rows(docs, id_col, lambda rows, row: exact_duplicates(
+        rows, row, text_col).where("not kept").select(row))

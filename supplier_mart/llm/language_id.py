@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
 from supplier_mart.llm import byte_windows
-from supplier_mart.llm.common import stored, without_ids
+from supplier_mart.llm.common import stored
 
 # Close relatives by ISO 639-1 code.  A language not named here is a family of its own.
 FAMILIES = {
@@ -219,6 +219,9 @@ def identify_languages(docs: DataFrame, learn_from: Column, id_col: str = "doc_i
 
 def drop_unidentified(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       lang_col: str = "lang") -> DataFrame:
-    """``docs`` without the documents in which no language can be recognised."""
-    found = identify_languages(docs, F.lit(True), id_col, text_col, lang_col)
-    return without_ids(docs, found.where(F.col("lang_pred") == UNKNOWN).select(id_col), id_col)
+    """``docs`` without the documents in which no language can be recognised.
+
+    Each row is judged by its own text, whatever its id.
+    """
+    model = fit(docs, F.lit(True), id_col, text_col, lang_col)
+    return docs.where(predict(docs, model, text_col)["lang"] != UNKNOWN)

@@ -31,7 +31,9 @@ END = ""  # the token that ends each text
 FREQUENT_WORDS = 200_000
 WORDS_HELD = 500_000
 FREQUENT_WINDOWS = 2_000_000
-BLOCK = 1 << 22
+BLOCK = 1 << 19
+SLOTS = 22  # bits of a place in the table of frequent windows
+PROBES = 8
 
 
 def _windows(texts: Iterable[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -141,6 +143,44 @@ def _frequent(windows: DataFrame) -> int:
     return least
 
 
+class WindowTable:
+    """Values of windows that tasks look up, in a table of fixed size.
+
+    A window stands in one of the first ``PROBES`` places from its own on.  Where
+    these are taken, by more frequent ones, it is left out and never found.
+    """
+
+    def __init__(self, codes: np.ndarray, times: np.ndarray, values: np.ndarray):
+        self.codes = np.full(1 << SLOTS, -1, np.int64)
+        self.values = np.zeros(1 << SLOTS, np.float32)
+        order = np.argsort(-times)
+        codes, values = codes[order], values[order]
+        for step in range(PROBES):
+            places = self.places(codes, step)
+            taken, first = np.unique(places, return_index=True)
+            first = first[self.codes[taken] < 0]
+            self.codes[places[first]] = codes[first]
+            self.values[places[first]] = values[first]
+            codes, values = np.delete(codes, first), np.delete(values, first)
+
+    @staticmethod
+    def places(codes: np.ndarray, step: int) -> np.ndarray:
+        mixed = codes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        return ((mixed >> np.uint64(64 - SLOTS)).astype(np.int64) + step) % (1 << SLOTS)
+
+    def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which windows are in the table, and a value for each, 0 for the others."""
+        hit, values = np.zeros(len(codes), bool), np.zeros(len(codes), np.float32)
+        left = np.arange(len(codes))
+        for step in range(PROBES):
+            places = self.places(codes[left], step)
+            same = self.codes[places] == codes[left]
+            hit[left[same]] = True
+            values[left[same]] = self.values[places[same]]
+            left = left[~same]
+        return hit, values
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """Frequency of each lower-cased word, and of the end token: ``word`` and ``n``.
 
@@ -188,17 +228,16 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id",
     windows = stored(log_probabilities(stored(count_windows(docs.select(
         whole(text_col).alias("text"), F.coalesce(learn_from, F.lit(False)).alias("learned"))))))
     held = F.floor(F.log2("times") * 4) >= _frequent(windows)
-    top = windows.where(held).select("code", F.col("p").cast("float")).toArrow()
+    top = windows.where(held).select("code", "times", F.col("p").cast("float")).toArrow()
     often = F.col("n") * FREQUENT_WORDS > total
     frequent = words.where(often).toArrow()
     model = context.broadcast((dict(zip(frequent["word"].to_pylist(), frequent["n"].to_pylist(),
                                         strict=True)),
-                               top["code"].to_numpy(), top["p"].to_numpy()))
+                               WindowTable(*(c.to_numpy() for c in top.columns))))
     base = math.log10(total + kinds + 1)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, codes, chances = model.value
-        places = pd.Index(codes)
+        known, table = model.value
         value = {w.encode(): (n, math.log10(n + 1) - base) for w, n in known.items()}
         for batch in batches:
             rows = []
@@ -218,9 +257,8 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id",
             scores = np.zeros(len(batch))
             others: list[list[np.ndarray]] = [[] for _ in rows]
             for found, owners in _windows(batch["text"]):
-                at = places.get_indexer(found)
-                hit = at >= 0
-                scores += np.bincount(owners[hit], chances[at[hit]], len(batch))
+                hit, values = table.find(found)
+                scores += np.bincount(owners, values, len(batch))
                 missed = owners[~hit]
                 cuts = np.flatnonzero(np.diff(missed)) + 1
                 for part, i in zip(np.split(found[~hit], cuts), missed[np.r_[0, cuts]]
@@ -244,7 +282,7 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id",
                  F.sum(F.col("times") * (F.log10(F.coalesce("n", F.lit(0)) + 1) - base))
                  .alias("rest")))
     unusual = (scored.select("row", F.explode("windows").alias("code"))
-               .join(windows.where(~held), "code").groupBy(F.col("row").alias("place"))
+               .join(windows, "code").groupBy(F.col("row").alias("place"))
                .agg(F.sum("p").alias("unusual")))
     return (scored.join(rare, F.col("row") == F.col("at"), "left")
             .join(unusual, F.col("row") == F.col("place"), "left")

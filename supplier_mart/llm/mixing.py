@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplier_mart.llm.common import WORD, stored, whole
+from supplier_mart.llm.common import WORD, stored, unused, whole
 
 BINS = 1 << 16
 
@@ -135,8 +135,10 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     liked = options.get("preference")
     rank = _rank(id_col, text_col, seed,
                  F.lit(1.0) if liked is None else F.coalesce(liked, F.lit(1.0)))
-    cuts = cuts.select(*[F.col(c).alias(f"_{c}") for c in cuts.columns])
-    times = F.col("_certain") + (rank <= F.col("_cut")).cast("int")
-    return (docs.join(cuts, docs[source_col].eqNullSafe(cuts["_cut_source"]))
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), times)))
-            .select(*docs.columns))
+    copy, cut, certain, source = (unused(docs, c) for c in ("copy", "cut", "certain", "mixed"))
+    cuts = cuts.select(F.col("cut_source").alias(source), F.col("cut").alias(cut),
+                       F.col("certain").alias(certain))
+    times = F.col(certain) + (rank <= F.col(cut)).cast("int")
+    return (docs.join(cuts, F.col(source_col).eqNullSafe(F.col(source)))
+            .select(*docs.columns, F.explode(F.array_repeat(F.lit(1), times)).alias(copy))
+            .drop(copy))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from supplier_mart.llm.common import stored, whole, without_ids
+from supplier_mart.llm.common import stored, whole, without_rows
 from supplier_mart.llm.components import components
 
 HASH_SEED = 42
@@ -186,7 +186,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle: int = 4, distance: int = 4) -> DataFrame:
-    """``docs`` with one document, the one with the smallest id, of each linked group."""
-    found = near_duplicates(docs, id_col, text_col, shingle, distance)
-    return without_ids(docs, found.where(F.col(id_col) != F.col("component_id")).select(id_col),
-                       id_col)
+    """``docs`` with one document, the one with the smallest id, of each linked group.
+
+    Rows that share an id or have none count like others; a null id is the smallest.
+    """
+    return without_rows(docs, id_col, lambda rows, row: near_duplicates(
+        rows, row, text_col, shingle, distance).where(F.col(row) != F.col("component_id"))
+        .select(row))
