@@ -3,13 +3,14 @@
 Each stage takes ``(spark, docs, location)`` and returns the documents that it
 keeps.  ``run`` stores every stage's result in the shared checkpoint folder and
 reads it back for the next, so a lost executor never repeats finished stages.
+A stage's copy is deleted once the next one is stored.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from supplier_mart.llm.common import stored
+from supplier_mart.llm.common import stored_in_turn
 from supplier_mart.llm.decontaminate import drop_contaminated
 from supplier_mart.llm.exact_dedup import drop_exact_duplicates
 from supplier_mart.llm.language_id import drop_unidentified
@@ -54,7 +55,5 @@ STAGES = [
 
 def run(spark: SparkSession, location: str) -> DataFrame:
     """Apply all stages to the ``documents`` table at ``location``."""
-    docs = read_table(spark, location, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, location))
-    return docs
+    return stored_in_turn(spark, read_table(spark, location, "documents"), [
+        lambda docs, stage=stage: stage(spark, docs, location) for _, stage in STAGES])
