@@ -50,26 +50,43 @@ FEW = 50
 # Random tokens look more regular than this about once in a million.
 REGULAR = 1e-6
 
+RUN = 256
 _SPANS = "array<struct<start:int,end:int,part:string>>"
 
 
+def _running_sums(numbers: Column) -> Column:
+    """Sums of the first one, two, three and more of an array that is not empty.
+
+    Works in runs, since adding to an array copies it.
+    """
+    runs = F.transform(F.sequence(F.lit(0), F.floor((F.size(numbers) - 1) / RUN).cast("int")),
+                       lambda i: F.slice(numbers, i * RUN + 1, F.lit(RUN)))
+
+    def add(sums: Column, number: Column) -> Column:
+        return F.concat(sums, F.array(F.element_at(sums, -1) + number))
+
+    zero = F.array(F.lit(0))
+    within = F.transform(runs, lambda run: F.aggregate(run, zero, add))
+    # An array of one, so that the sums within runs are computed once and used twice.
+    return F.flatten(F.transform(F.array(within), lambda sums: F.flatten(F.zip_with(
+        sums, F.slice(F.aggregate(sums, zero, lambda s, run: add(s, F.element_at(run, -1))),
+                      F.lit(1), F.size(sums)),
+        lambda run, before: F.transform(F.slice(run, F.lit(2), F.size(run) - 1),
+                                        lambda x: x + before)))))
+
+
 def _spans(text: Column, pattern: str, group: int = 0) -> Column:
     """All matches with their code-point positions and the text of ``group``."""
     between = F.split(text, pattern, -1)
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     parts = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    steps = F.arrays_zip(F.slice(between, 1, F.size(found)).alias("gap"), found.alias("match"),
-                         parts.alias("part"))
-
-    def add(sofar: Column, step: Column) -> Column:
-        start = sofar["at"] + F.char_length(step["gap"])
-        end = start + F.char_length(step["match"])
-        return F.struct(end.alias("at"), F.concat(sofar["found"], F.array(F.struct(
-            start.alias("start"), end.alias("end"), step["part"].alias("part")))).alias("found"))
-
-    none = F.array().cast(_SPANS)
-    every = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("found")), add)["found"]
-    return F.when(text.rlike(pattern), every).otherwise(none)
+    sizes = F.transform(found, F.char_length)
+    ends = _running_sums(F.zip_with(F.slice(between, 1, F.size(found)), sizes,
+                                    lambda gap, size: F.char_length(gap) + size))
+    every = F.transform(F.arrays_zip(ends.alias("end"), sizes.alias("size"), parts.alias("part")),
+                        lambda m: F.struct((m["end"] - m["size"]).alias("start"),
+                                           m["end"].alias("end"), m["part"].alias("part")))
+    return F.when(text.rlike(pattern), every).otherwise(F.array().cast(_SPANS))
 
 
 def _above(z: Column) -> Column:
