@@ -45,7 +45,8 @@ _APART = rf"(?<!\w){_SIGNS}(?:[ .*_-]{{1,3}}{_SIGNS}(?!\w)){{2,}}"
 _WITHIN = rf"{_SYMBOL}(?:{_LETTER}|(?<={_LETTER}.))|({_LETTER})\1\1"
 _SIGN = re.compile(f"{_WITHIN}|{_APART}")
 NOISE = re.compile(rf"{_APART}|(?<!\S)\S*?(?:{_WITHIN})\S*")
-_DOUBLED = re.compile(rf"\b{_LETTER}*?({_LETTER})\1{_LETTER}*\b")
+# That letters alone make up the word is settled first, so that long words take no longer.
+_DOUBLED = re.compile(rf"(?<!\w)(?={_LETTER}++(?!\w)){_LETTER}*?({_LETTER})\1{_LETTER}*")
 _WORD = re.compile(rf"{_LETTER}+")
 WORDS_HELD = 200_000
 

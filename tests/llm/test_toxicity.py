@@ -1,10 +1,22 @@
 from __future__ import annotations
 
+import random
+import time
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
 from supplier_mart.llm.common import fold
-from supplier_mart.llm.toxicity import decode, letter_model, restore, score_toxicity
+from supplier_mart.llm.toxicity import (
+    _CODE,
+    OTHER,
+    _readings,
+    decode,
+    letter_model,
+    restore,
+    score_toxicity,
+)
 
 
 @pytest.fixture(scope="module")
@@ -51,3 +63,33 @@ def test_missing_labels_and_empty_tables(spark):
     labels = spark.createDataFrame([(1, 0), (2, None)], "doc_id long, toxic int")
     assert score_toxicity(docs, labels, F.lit(True)).first().predicted == 0
     assert score_toxicity(docs.limit(0), labels.limit(0), F.lit(True)).count() == 0
+
+
+@pytest.mark.parametrize("word", ["o" * 300_000 + "1", "helloo" * 40_000, "hello " * 160_000,
+                                  "abcdefgh" * 120_000 + "1"])
+def test_long_runs_of_letters_take_seconds(letters, word):
+    start = time.monotonic()
+    assert restore(word, letters)
+    assert time.monotonic() - start < 60
+
+
+def test_decoder_finds_the_likeliest_of_all_readings(letters):
+    rng = random.Random(4)
+    for _ in range(150):
+        noisy = "".join(rng.choices("idots10$!l. ", k=rng.randint(1, 6)))
+
+        def score(choice: tuple) -> float:
+            a = b = 0
+            total = 0.0
+            for letter, cost in choice:
+                total += cost
+                if letter:
+                    c = _CODE.get(letter, OTHER)
+                    total += letters[a, b, c]
+                    a, b = b, c
+            return total + letters[a, b, 0]
+
+        best = max(map(score, product(*_readings(noisy))))
+        read = decode(noisy, letters)
+        assert best == pytest.approx(max(
+            score(c) for c in product(*_readings(noisy)) if "".join(x for x, _ in c) == read))
