@@ -31,23 +31,24 @@ END = ""  # the token that ends each text
 FREQUENT_WORDS = 200_000
 WORDS_HELD = 500_000
 FREQUENT_WINDOWS = 2_000_000
-BLOCK = 1 << 19
+COUNTED = 1 << 22  # bytes that a task counts at a time
+LOOKED_UP = 1 << 19  # fewer, as the tables are in memory then
 SLOTS = 22  # bits of a place in the table of frequent windows
 PROBES = 8
 
 
-def _windows(texts: Iterable[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _windows(texts: Iterable[str], block: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Blocks of windows as 48-bit numbers, each with the position of its text."""
     pieces: list[bytes] = []
     owners: list[int] = []
     held = 0
     for i, text in enumerate(texts):
         framed = EDGE * CONTEXT + text.encode("utf-8", "replace") + EDGE
-        for at in range(0, len(framed) - CONTEXT, BLOCK):
-            pieces.append(framed[at:at + BLOCK + CONTEXT])
+        for at in range(0, len(framed) - CONTEXT, block):
+            pieces.append(framed[at:at + block + CONTEXT])
             owners.append(i)
             held += len(pieces[-1])
-            if held >= BLOCK:
+            if held >= block:
                 yield _codes(pieces, owners)
                 pieces, owners, held = [], [], 0
     if pieces:
@@ -76,7 +77,7 @@ def count_windows(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for learned, part in batch.groupby("learned"):
-                for codes, _ in _windows(part["text"]):
+                for codes, _ in _windows(part["text"], COUNTED):
                     found, times = np.unique(codes, return_counts=True)
                     yield pd.DataFrame({"code": found, "times": times,
                                         "n": times if learned else 0 * times})
@@ -164,15 +165,17 @@ class WindowTable:
             codes, values = np.delete(codes, first), np.delete(values, first)
 
     @staticmethod
-    def places(codes: np.ndarray, step: int) -> np.ndarray:
-        mixed = codes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        return ((mixed >> np.uint64(64 - SLOTS)).astype(np.int64) + step) % (1 << SLOTS)
+    def places(codes: np.ndarray, step: int = 0) -> np.ndarray:
+        mixed = codes.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        return ((mixed >> np.uint64(64 - SLOTS)).view(np.int64) + step) & ((1 << SLOTS) - 1)
 
     def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which windows are in the table, and a value for each, 0 for the others."""
-        hit, values = np.zeros(len(codes), bool), np.zeros(len(codes), np.float32)
-        left = np.arange(len(codes))
-        for step in range(PROBES):
+        places = self.places(codes)
+        hit = self.codes[places] == codes
+        values = np.where(hit, self.values[places], np.float32(0))
+        left = np.flatnonzero(~hit)
+        for step in range(1, PROBES):
             places = self.places(codes[left], step)
             same = self.codes[places] == codes[left]
             hit[left[same]] = True
@@ -256,7 +259,7 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id",
             scored = pd.DataFrame(rows, columns=["tokens", "known", "base", "rare", "times"])
             scores = np.zeros(len(batch))
             others: list[list[np.ndarray]] = [[] for _ in rows]
-            for found, owners in _windows(batch["text"]):
+            for found, owners in _windows(batch["text"], LOOKED_UP):
                 hit, values = table.find(found)
                 scores += np.bincount(owners, values, len(batch))
                 missed = owners[~hit]
