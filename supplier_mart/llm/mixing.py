@@ -2,10 +2,12 @@
 
 A source's target, divided by its size, says how often its documents are
 wanted.  The whole part of that number gives every document certain copies.
-The rest is an inclusion probability: documents are ranked by their random odds
-divided by their inclusion odds, and the first ones are taken until the words
-still missing are reached.  The sample size is fixed in words, so a source
-misses its target by half a document at most.
+The rest is drawn with unequal probabilities, higher for longer documents and
+those preferred, which are scaled so that the expected words are those still
+missing.  Documents are ranked by their random odds divided by their inclusion
+odds, and the first ones are taken until the missing words are reached.  The
+sample size is fixed in words, so a source misses its target by half a document
+at most.
 
 No source is ever sorted in one task.  Ranks are binned, the bins of a source
 are summed, and only the documents of the one bin in which its cut falls are
@@ -51,15 +53,53 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float,
     ).alias("target"))
 
 
-def _rank(id_col: str, text_col: str, seed: int, preference: Column) -> Column:
-    """Random odds over inclusion odds, brought from 0..infinity to 0..1.
-
-    The random number comes from the id and the text, so reruns agree.
-    """
+def _odds(id_col: str, text_col: str, seed: int) -> Column:
+    """Random odds from the id and the text, so that reruns agree."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col), whole(text_col)), 12)
     u = (bits + F.lit(0.5)) / F.lit(float(1 << 52))
-    random_odds = u / (1 - u)
-    return random_odds / (random_odds + preference)
+    return u / (1 - u)
+
+
+def _words(text_col: str) -> Column:
+    return F.regexp_count(whole(text_col), F.lit(WORD)).cast("long")
+
+
+def _liking(size: Column, preference: Column | None) -> Column:
+    """What inclusion probabilities are proportional to."""
+    liked = F.sqrt(F.greatest(F.lit(1), size))
+    return liked if preference is None else liked * F.coalesce(preference, F.lit(1.0))
+
+
+def inclusion(liking: Column, scale: Column) -> Column:
+    """The probability that a document is in the sample."""
+    return F.least(F.lit(1.0), liking * scale)
+
+
+def _rank(odds: Column, chance: Column) -> Column:
+    """Random odds over inclusion odds, brought from 0..infinity to 0..1."""
+    return odds * (1 - chance) / (odds * (1 - chance) + chance)
+
+
+def _scales(sized: DataFrame, targets: DataFrame) -> DataFrame:
+    """For each source, the factor that makes expected words equal the missing ones.
+
+    Documents that would get more than certainty are certain, and the others
+    share the rest.  The likings of a source are summed in bins, so few rows are
+    put in order.
+    """
+    bins = (sized.groupBy("source", F.floor(F.log2("liking") * 16).alias("bin"))
+            .agg(F.sum("size").alias("words"), F.sum(F.col("size") * F.col("liking")).alias("mass"),
+                 F.max("liking").alias("most")).withColumnRenamed("source", "bin_source"))
+    order = Window.partitionBy("bin_source").orderBy(F.desc("bin"))
+    above = order.rowsBetween(Window.unboundedPreceding, -1)
+    rest = order.rowsBetween(0, Window.unboundedFollowing)
+    scale = F.try_divide(F.col("missing") - F.coalesce(F.sum("words").over(above), F.lit(0)),
+                         F.sum("mass").over(rest))
+    # The first bin from which on nobody gets more than certainty decides.
+    tried = targets.join(bins, F.col("source").eqNullSafe(F.col("bin_source"))).select(
+        "bin_source", "bin", "most", scale.alias("scale"))
+    return tried.where(F.col("scale") * F.col("most") <= 1).groupBy("bin_source").agg(
+        F.max_by("scale", "bin").alias("scale"))
 
 
 def plan_mixture(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -68,14 +108,17 @@ def plan_mixture(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                  preference: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Sizes of all documents, and for each source the target and the cut.
 
-    ``preference`` multiplies a document's inclusion odds (null counts as 1).
-    The documents' frame holds ``id``, ``source``, ``size`` and ``rank``.
+    A document's inclusion probability is proportional to the square root of its
+    length and to ``preference``, a positive number (null counts as 1).  The
+    documents' frame holds ``id``, ``source``, ``size``, ``chance`` and ``rank``.
     """
-    liked = F.lit(1.0) if preference is None else F.coalesce(preference, F.lit(1.0))
+    liked = F.lit(1.0) if preference is None else preference
     sized = stored(docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-        F.regexp_count(whole(text_col), F.lit(WORD)).cast("long").alias("size"),
-        _rank(id_col, text_col, seed, liked).alias("rank")))
+        _words(text_col).alias("size"), liked.alias("preference"),
+        _odds(id_col, text_col, seed).alias("odds"))).select(
+        "id", "source", "size", "odds",
+        _liking(F.col("size"), F.col("preference")).alias("liking"))
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     times = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     targets = stored(
@@ -83,8 +126,13 @@ def plan_mixture(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         .withColumn("certain", F.floor(times).cast("int"))
         .withColumn("missing", F.greatest(
             F.lit(0.0), F.col("target") - F.col("certain") * F.col("source_size"))))
-    # Inclusion odds are equal within a source but for the preference, and so
-    # change no order inside it: the rank holds the preference alone.
+    targets = stored(targets.join(
+        _scales(sized, targets), F.col("source").eqNullSafe(F.col("bin_source")), "left").select(
+        *targets.columns, F.coalesce("scale", F.lit(1.0)).alias("scale")))
+    scales = targets.select(F.col("source").alias("scaled"), "scale")
+    chance = inclusion(F.col("liking"), F.col("scale"))
+    sized = sized.join(scales, F.col("source").eqNullSafe(F.col("scaled"))).select(
+        "id", "source", "size", chance.alias("chance"), _rank(F.col("odds"), chance).alias("rank"))
     number = F.least(F.floor(F.col("rank") * BINS), F.lit(BINS - 1)).cast("int")
     binned = sized.withColumn("bin", number)
     running = Window.partitionBy("source").orderBy("bin")
@@ -105,7 +153,7 @@ def plan_mixture(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             .select(F.col("bin_source").alias("cut_source"), F.coalesce(
                 "last", F.col("cut_bin") / BINS - F.lit(0.5 / BINS)).alias("cut")))
     cuts = targets.join(last, F.col("source").eqNullSafe(F.col("cut_source")), "left").select(
-        F.col("source").alias("cut_source"), "source_size", "target", "certain",
+        F.col("source").alias("cut_source"), "source_size", "target", "certain", "scale",
         # Without a cut inside the source, nothing or everything is missing.
         F.coalesce("cut", F.when(F.col("missing") > 0, 2.0).otherwise(-1.0)).alias("cut"))
     return sized, stored(cuts)
@@ -132,12 +180,12 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         source_col: str = "source", seed: int = 0, **options) -> DataFrame:
     """The mixture itself: the rows of ``docs``, each as often as it is taken."""
     _, cuts = plan_mixture(docs, id_col, text_col, source_col, seed=seed, **options)
-    liked = options.get("preference")
-    rank = _rank(id_col, text_col, seed,
-                 F.lit(1.0) if liked is None else F.coalesce(liked, F.lit(1.0)))
-    copy, cut, certain, source = (unused(docs, c) for c in ("copy", "cut", "certain", "mixed"))
+    copy, cut, certain, source, scale = (
+        unused(docs, c) for c in ("copy", "cut", "certain", "mixed", "scale"))
     cuts = cuts.select(F.col("cut_source").alias(source), F.col("cut").alias(cut),
-                       F.col("certain").alias(certain))
+                       F.col("certain").alias(certain), F.col("scale").alias(scale))
+    rank = _rank(_odds(id_col, text_col, seed), inclusion(
+        _liking(_words(text_col), options.get("preference")), F.col(scale)))
     times = F.col(certain) + (rank <= F.col(cut)).cast("int")
     return (docs.join(cuts, F.col(source_col).eqNullSafe(F.col(source)))
             .select(*docs.columns, F.explode(F.array_repeat(F.lit(1), times)).alias(copy))
