@@ -31,7 +31,7 @@ END = ""  # the token that ends each text
 FREQUENT_WORDS = 200_000
 WORDS_HELD = 500_000
 FREQUENT_WINDOWS = 2_000_000
-COUNTED = 1 << 22  # bytes that a task counts at a time
+COUNTED = 1 << 20  # bytes that a task counts at a time
 LOOKED_UP = 1 << 19  # fewer, as the tables are in memory then
 SLOTS = 22  # bits of a place in the table of frequent windows
 PROBES = 8
