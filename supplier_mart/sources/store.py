@@ -183,6 +183,11 @@ class Mart:
         self.spark.catalog.refreshTable(f"{self.database}.{name}")
         return self.spark.table(self.qualified(name))
 
+    def stored_bytes(self, name: str) -> int:
+        """Size of the data files of table ``name``."""
+        path = self.location(name)
+        return self._files(path).getContentSummary(self._path(path)).getLength()
+
     def comment(self, name: str, text: str) -> None:
         escaped = text.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"COMMENT ON TABLE {self.qualified(name)} IS '{escaped}'")

@@ -20,7 +20,7 @@ from supplier_mart.plans.oracle import GOLD_AFTER_FEEDS
 from supplier_mart.operators import quality as Q
 from supplier_mart.plans import reports
 from supplier_mart.sources import lineitem_files as LF
-from supplier_mart.sources.keyed import create_keyed, read_keyed, upsert
+from supplier_mart.sources.keyed import create_keyed, merge_updates, read_keyed, upsert
 from supplier_mart.sources.months import in_months, replace_grains
 from supplier_mart.sources.store import Mart
 from supplier_mart.sources.tables import read_sources, read_table
@@ -261,6 +261,8 @@ def stop_inside_commit(mart, monkeypatch, table: str, partition: str) -> None:
     write = mart.overwrite_partitions
 
     def stopping(df, name):
+        if name != table:
+            return write(df, name)
         monkeypatch.setattr(mart, "overwrite_partitions", write)
         folder = os.path.join(mart.location(table), partition)
         assert os.path.isdir(folder)
@@ -275,7 +277,7 @@ def test_keyed_update_stopped_inside_its_commit_loses_nothing(spark, mart, monke
     changes = spark.createDataFrame([(i, -i) for i in range(1, 40)], "k long, v long")
     stop_inside_commit(mart, monkeypatch, "keyed", "key_bucket=2")
     with pytest.raises(Stopped):
-        upsert(mart, "keyed", changes)
+        upsert(mart, "keyed", changes, merge_share=0)
     assert read_keyed(mart, "keyed").count() < 1000
     upsert(mart, "keyed", changes)
     assert {tuple(r) for r in read_keyed(mart, "keyed").collect()} == {
@@ -283,12 +285,46 @@ def test_keyed_update_stopped_inside_its_commit_loses_nothing(spark, mart, monke
     # A new table is not touched by what an old job left.
     stop_inside_commit(mart, monkeypatch, "keyed", "key_bucket=2")
     with pytest.raises(Stopped):
-        upsert(mart, "keyed", changes)
+        upsert(mart, "keyed", changes, merge_share=0)
     create_keyed(mart, spark.range(5).selectExpr("id as k", "id as v"), "keyed", ["k"], 4)
     upsert(mart, "keyed", spark.createDataFrame([(9, 9)], "k long, v long"))
     assert read_keyed(mart, "keyed").count() == 6
 
 
+def test_small_updates_write_little_and_merge_without_a_trace(spark, mart):
+    """Bytes written follow the update; merging and a half-removed record change no row."""
+    create_keyed(mart, spark.range(300_000).selectExpr(
+        "if(id % 1000 = 0, null, id) as k", "id as v", "sha2(string(id), 256) as t"), "keyed", ["k"])
+    before, size = set(mart.read("keyed").inputFiles()), mart.stored_bytes("keyed")
+    want = {i: i for i in range(300_000) if i % 1000}
+    for step in range(3):
+        changes = spark.range(1 + step, 60 + step).selectExpr(
+            "id as k", f"if(id = 50, null, id * -{step + 1}) as v", "'new' as t")
+        upsert(mart, "keyed", changes, deleted=F.col("v").isNull())
+        want |= {i: i * -(step + 1) for i in range(1 + step, 60 + step)}
+    want.pop(50)
+    assert set(mart.read("keyed").inputFiles()) == before
+    assert mart.stored_bytes("keyed_updates") < size / 100
+
+    def check():
+        got = read_keyed(mart, "keyed")
+        assert {r.k: r.v for r in got.where("k is not null").collect()} == want
+        assert got.where("k is null").count() == 300
+
+    check()
+    old = mart.read("keyed_updates").where("update_number = 1").drop("update_number").checkpoint()
+    merge_updates(mart, "keyed")
+    assert mart.read("keyed_updates").isEmpty()
+    check()
+    # The oldest update is left behind, as after a stop during its removal.
+    mart.overwrite_partitions(old.withColumn("update_number", F.lit(1)), "keyed_updates")
+    check()
+    upsert(mart, "keyed", spark.createDataFrame([(None, 1, "x"), (50, 5, "y")],
+                                                "k long, v long, t string"))
+    assert read_keyed(mart, "keyed").where("k is null").count() == 1
+    assert read_keyed(mart, "keyed").where("k = 50").count() == 1
+
+
 def test_gold_update_stopped_inside_its_commit_loses_nothing(spark, sf0001, mart, monkeypatch):
     M.refresh_all(mart, sf0001)
     before = rows(M.read_gold(mart))
