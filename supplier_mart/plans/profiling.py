@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from supplier_mart.functions.schemas import SOURCE_GRAIN
+from supplier_mart.operators import dependencies
 from supplier_mart.operators import profile as P
 from supplier_mart.sources.tables import SOURCE_TABLES, read_sources, read_table
 
@@ -132,3 +133,11 @@ def join_key_skew(spark: SparkSession, source_location: str) -> DataFrame:
 def duplicate_line_report(spark: SparkSession, source_location: str) -> DataFrame:
     """Order lines present more than once as identical rows, with copies."""
     return P.duplicate_rows(read_table(spark, source_location, "src_lineitem"))
+
+
+def column_dependencies(spark: SparkSession, source_location: str,
+                        max_columns: int = 2) -> DataFrame:
+    """Columns of each source that determine another one, to find keys and redundant columns."""
+    return dependencies.column_dependencies(
+        {name: read_table(spark, source_location, name) for name in SOURCE_TABLES.values()},
+        max_columns)
