@@ -29,6 +29,7 @@ LEDGER = "ingested_files"
 FINISHED = "finished_loads"
 FILE_LINES = "lineitem_file_lines"
 QUARANTINE = "lineitem_file_quarantine"
+WITHDRAWN = "withdrawn_files"
 
 FILE_LINE_COLUMNS = LINEITEM_COLUMNS + ["file_name", "line_no"]
 
@@ -180,10 +181,12 @@ def refresh_with_feeds(mart: Mart, source_location: str) -> DataFrame:
     leave silver and gold, and lines whose order comes with the feed enter them.
     Each table is written once, from the inputs or the stored layer before it,
     so a rerun after a stop at any point, over the same or more feed rows, ends
-    in the tables of an uninterrupted run.
+    in the tables of an uninterrupted run.  Withdrawn files stay out.
     """
     sources = read_sources(mart.spark, source_location)
     files = read_table(mart.spark, source_location, "lineitem_files")
+    if mart.exists(WITHDRAWN):
+        files = files.join(mart.read(WITHDRAWN).select("file_name"), "file_name", "left_anti")
     changes = read_table(mart.spark, source_location, "order_changes")
     with mart.staged(LF.parse_lines(LF.earliest_copies(files))) as parsed:
         mart.write(LF.quarantined_lines(parsed), QUARANTINE)
@@ -199,6 +202,46 @@ def refresh_from_feeds(spark: SparkSession, source_location: str) -> DataFrame:
     return refresh_with_feeds(mart_for(spark, source_location, "feeds"), source_location)
 
 
+def forget_withdrawals(mart: Mart) -> None:
+    """Create (or empty) the table of withdrawn files, one partition each."""
+    mart.write(mart.spark.createDataFrame([], "withdrawn boolean, file_name string"), WITHDRAWN,
+               partition_by=["file_name"])
+
+
+def withdraw_file(mart: Mart, source_location: str, file_name: str) -> DataFrame:
+    """Take all that a dropped file brought out of the layers; return stored gold.
+
+    Lines that it had replaced come back in the version that wins without it.
+    The name is recorded first, so that a rerun after a stop finishes the work, and
+    no later refresh or delivery under that name brings the file back.  The layers are
+    rebuilt as a whole.  The name of no file changes nothing.
+    """
+    files = read_table(mart.spark, source_location, "lineitem_files")
+    if files.where(F.col("file_name") == file_name).isEmpty():
+        return M.read_gold(mart)
+    if not mart.exists(WITHDRAWN):
+        forget_withdrawals(mart)
+    mart.overwrite_partitions(mart.spark.range(1).select(
+        F.lit(True).alias("withdrawn"), F.lit(file_name).alias("file_name")), WITHDRAWN)
+    return refresh_with_feeds(mart, source_location)
+
+
+def withdraw_line_file(spark: SparkSession, source_location: str,
+                       file_name: str | None = None) -> DataFrame:
+    """Refresh the mart from the feeds, then undo one dropped file, by default the last to arrive."""
+    mart = mart_for(spark, source_location, "withdrawal")
+    forget_withdrawals(mart)
+    gold = refresh_with_feeds(mart, source_location)
+    if file_name is None:
+        last = (read_table(spark, source_location, "lineitem_files").groupBy("file_name")
+                .agg(F.min("arrived_at").alias("arrived_at"))
+                .orderBy(F.desc("arrived_at"), F.desc("file_name")).first())
+        if last is None:
+            return gold
+        file_name = last["file_name"]
+    return withdraw_file(mart, source_location, file_name)
+
+
 def gold_change_feed(spark: SparkSession, source_location: str) -> DataFrame:
     """Store and return the gold rows that the feeds add, change or remove."""
     mart = mart_for(spark, source_location, "change_feed")

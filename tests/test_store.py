@@ -190,6 +190,37 @@ def test_stopped_refresh_from_feeds_catches_up(spark, sf0001, mart, monkeypatch)
     assert_same_rows(rows(gold), duckdb_for(sf0001).sql(GOLD_AFTER_FEEDS).fetchall())
 
 
+def test_withdrawn_file_leaves_no_trace(spark, sf0001, mart, tmp_path, monkeypatch):
+    """All layers equal a refresh over inputs that never held the file, also after a stop."""
+    files = read_table(spark, sf0001, "lineitem_files")
+    wrong = files.join(read_table(spark, sf0001, "src_lineitem").selectExpr(
+        "concat(l_orderkey, '|') as k").distinct(), F.expr("startswith(line, k)")).groupBy(
+        "file_name").count().orderBy(F.desc("count"), "file_name").first()["file_name"]
+    without = str(tmp_path / "without")
+    for name in ("src_lineitem", "src_orders", "src_supplier", "src_nation", "src_region",
+                 "order_changes"):
+        read_table(spark, sf0001, name).write.parquet(f"{without}/{name}.parquet")
+    files.where(F.col("file_name") != wrong).write.parquet(f"{without}/lineitem_files.parquet")
+    other = Mart(spark, str(tmp_path / "other"), f"{mart.database}_other")
+    FP.refresh_with_feeds(other, without)
+
+    before = rows(FP.refresh_with_feeds(mart, sf0001))
+    assert_same_rows(rows(FP.withdraw_file(mart, sf0001, "drop/none")), before)
+
+    def stop(*_):
+        raise Stopped
+
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(M, "build_silver", stop)
+        FP.withdraw_file(mart, sf0001, wrong)
+    FP.withdraw_file(mart, sf0001, wrong)
+    for _ in range(2):
+        for table in (M.BRONZE["lineitem"], M.SILVER, M.GOLD, FP.QUARANTINE):
+            assert_same_rows(rows(mart.read(table)), rows(other.read(table)))
+        assert rows(M.read_gold(mart)) != before
+        FP.refresh_with_feeds(mart, sf0001)
+
+
 def test_landing_follows_the_source_columns(spark, sf0001, mart):
     lines = read_table(spark, sf0001, "src_lineitem")
     for source in (lines, lines.withColumn("l_added", F.lit(1)), lines.drop("l_comment")):
