@@ -128,7 +128,7 @@ FILE_LEDGER = "stream_file_ledger"
 def create_file_sinks(mart: Mart, files: DataFrame) -> None:
     """Create the empty valid-line, quarantine and ledger tables, by batch id."""
     parsed = LF.parse_lines(files.limit(0)).withColumn("batch_id", F.lit(0).cast("bigint"))
-    mart.write(parsed.select(*LINEITEM_COLUMNS, "file_name", "line_no", "batch_id"),
+    mart.write(parsed.select(*LINEITEM_COLUMNS, "file_name", "line_no", "arrived_at", "batch_id"),
                FILE_LINES, partition_by=["batch_id"])
     mart.write(parsed.select("file_name", "line_no", "line", "reason", "batch_id"),
                FILE_QUARANTINE, partition_by=["batch_id"])
@@ -145,7 +145,8 @@ def start_lineitem_files(mart: Mart, files: DataFrame, checkpoint: str,
     consults only ledger entries of earlier batches, and writes its valid
     lines, quarantined lines and ledger entries to partition
     ``batch_id = n`` by partition overwrite; a batch replayed after a crash
-    therefore rewrites exactly what it wrote before.
+    therefore ends in exactly the rows of its first attempt.  Valid lines that
+    are in place already stay untouched, as other streams may be reading them.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         ledger = mart.read(FILE_LEDGER).where(F.col("batch_id") < batch_id)
@@ -160,7 +161,8 @@ def start_lineitem_files(mart: Mart, files: DataFrame, checkpoint: str,
             parsed = LF.parse_lines(kept).withColumn(
                 "batch_id", F.lit(batch_id).cast("bigint")).persist()
             try:
-                mart.overwrite_partitions(parsed.where(F.col("reason").isNull()), FILE_LINES)
+                if mart.read(FILE_LINES).where(F.col("batch_id") == batch_id).isEmpty():
+                    mart.overwrite_partitions(parsed.where(F.col("reason").isNull()), FILE_LINES)
                 mart.overwrite_partitions(parsed.where(F.col("reason").isNotNull()),
                                           FILE_QUARANTINE)
             finally:
