@@ -17,7 +17,7 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -123,24 +123,28 @@ class Mart:
     def _files(self, path: str):
         return self._path(path).getFileSystem(self.spark._jsc.hadoopConfiguration())
 
-    def replace_partitions(self, df: DataFrame, name: str, spread: list[str]) -> None:
+    def replace_partitions(self, df: DataFrame, name: str, spread: list[str],
+                           laid_out: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Replace the partitions of ``name`` that ``df`` has rows for, safe to stop.
 
         ``df`` may be computed from the table itself.  Spark removes a partition
         before it moves the new one in place, so a job stopped in between leaves
         rows nowhere but here: the replacement is kept on shared storage until the
         table has it, and ``finish_replacements`` puts it in place after a stop.
+        Rows are balanced over tasks by ``spread``, or divided as ``laid_out`` does.
         """
         path = f"{self.root}/_replacing/{name}/{uuid.uuid4().hex}"
         df.write.parquet(path)
         self._files(path).createNewFile(self._path(f"{path}/{COMPLETE}"))
-        self._put_in_place(path, name, spread)
+        self._put_in_place(path, name, spread, laid_out)
         self._files(path).delete(self._path(path), True)
 
-    def _put_in_place(self, path: str, name: str, spread: list[str]) -> None:
+    def _put_in_place(self, path: str, name: str, spread: list[str],
+                      laid_out: Callable[[DataFrame], DataFrame] | None = None) -> None:
         columns = self.spark.table(self.qualified(name)).schema
         rows = self.spark.read.schema(columns).parquet(path)
-        self.overwrite_partitions(rows.hint("rebalance", *spread), name)
+        self.overwrite_partitions(
+            laid_out(rows) if laid_out else rows.hint("rebalance", *spread), name)
 
     def finish_replacements(self, name: str, spread: list[str]) -> None:
         """Put the replacement of a stopped job in place, before anything reads the table.
