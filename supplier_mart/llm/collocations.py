@@ -11,7 +11,7 @@ those that extend it by a word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,8 @@ BREAK = b"\xff"  # never part of UTF-8
 # A-Z are lower-cased, signs and line ends part pieces, and a tab is a blank.
 TOKEN_BYTES = bytes(BREAK[0] if chr(b) in ".,;:!?\n\x0b\x0c\r" else 0x20 if b == 9 else b
                     for b in range(256)).lower()
-BLOCK = 1 << 21  # words counted at a time in a task
+BLOCK = 1 << 22  # bytes of text counted at a time in a task
+ROWS = 1 << 14  # phrases that a task hands to Spark at a time
 TABLE_BITS = 1 << 27
 SEED = 42  # that of the hash function of Spark
 
@@ -36,10 +37,11 @@ class Known:
 
     def __init__(self, parts: list, bits: int):
         self.bits = bits
-        self.table = np.zeros(bits // 8, np.uint8)
+        table = bytearray(bits // 8)
         for part in parts:
             start = (part.part - 1) * len(part.bits)
-            self.table[start:start + len(part.bits)] = np.frombuffer(part.bits, np.uint8)
+            table[start:start + len(part.bits)] = part.bits
+        self.table = bytes(table)
 
     @staticmethod
     def of(phrases: DataFrame, bits: int) -> Known:
@@ -52,36 +54,49 @@ class Known:
         place = xxhash.xxh64_intdigest(phrase, seed) & (self.bits - 1)
         return bool(self.table[place >> 3] >> (place & 7) & 1)
 
+    def all_of(self, seeds: Iterable[int], phrases: pa.Array) -> np.ndarray:
+        """Which of many phrases are in the table."""
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, phrases.to_pylist(), seeds), np.uint64,
+                             len(phrases))
+        places = (hashes & np.uint64(self.bits - 1)).astype(np.int64)
+        table = np.frombuffer(self.table, np.uint8)
+        return (table[places >> 3] >> (places & 7) & 1).astype(bool)
+
 
 class Block:
     """Texts of a task as numbers, 0 for breaks and words that can't be in a phrase."""
 
-    def __init__(self, known: Known | None):
+    def __init__(self, texts: pa.RecordBatch, known: Known | None):
         self.known = known
-        self.words, self.langs, self.seeds = [b"\n"], [""], [0]
-        self.by_lang: dict[str, Numbers] = {}
-        self.texts: list[np.ndarray] = []
-        self.text_langs: list[str] = []
-        self.size = 0
-
-    def add(self, lang: str, text: str) -> None:
-        if lang not in self.by_lang:
-            self.by_lang[lang] = Numbers(self, lang)
-        tokens = text.encode("utf-8", "replace").translate(TOKEN_BYTES).replace(
-            BREAK, b" \xff ").split()
-        tokens.append(BREAK)
-        self.texts.append(np.fromiter(map(self.by_lang[lang].__getitem__, tokens), np.int64,
-                                      len(tokens)))
-        self.text_langs.append(lang)
-        self.size += len(tokens)
+        langs, self.text_langs = texts.column("lang").dictionary_encode(), texts.column("lang")
+        tokens = _tokens(texts.column("text"))
+        self.ends = tokens.offsets.to_numpy()
+        coded = tokens.values.dictionary_encode()
+        words = coded.dictionary.cast(pa.binary())
+        # A word of two languages is two words.
+        pairs = pa.array(np.repeat(langs.indices.to_numpy().astype(np.int64), np.diff(self.ends))
+                         * len(words) + coded.indices.to_numpy()).dictionary_encode()
+        lang, word = np.divmod(pairs.dictionary.to_numpy(), max(len(words), 1))
+        words, lang_names = words.take(pa.array(word)), langs.dictionary
+        seeds = np.array([xxhash.xxh64_intdigest(name.encode(), SEED)
+                          for name in lang_names.to_pylist()], np.uint64)[lang]
+        kept = pc.not_equal(words, pa.scalar(BREAK)).to_numpy(zero_copy_only=False)
+        if known:
+            kept &= known.all_of(seeds.tolist(), words)
+        numbers = np.zeros(len(words), np.int64)
+        numbers[kept] = np.arange(1, kept.sum() + 1)
+        self.ids = numbers[pairs.indices.to_numpy()]
+        self.words = pa.concat_arrays([pa.array([b"\n"], pa.binary()), words.filter(pa.array(kept))])
+        self.langs = pa.concat_arrays([pa.array([""], pa.string()),
+                                       lang_names.take(pa.array(lang[kept]))])
+        self.seeds = np.r_[np.zeros(1, np.uint64), seeds[kept]]
 
     def phrases(self, size: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """Phrases of ``size`` words, their last words and how often they occur.
 
         All shorter parts of the phrases are known.
         """
-        ids = np.concatenate(self.texts)
-        words = pa.array(self.words, pa.binary())
+        ids, words = self.ids, self.words
         if size == 1:
             return words[1:], np.arange(1, len(words)), np.bincount(ids, minlength=len(words))[1:]
         labels, names = self.labels(ids, size - 1)
@@ -91,14 +106,12 @@ class Block:
 
     def labels(self, ids: np.ndarray, size: int) -> tuple[np.ndarray, pa.Array]:
         """A label for each place where a known phrase of ``size`` words starts, else 0."""
-        labels, names = ids, pa.array(self.words, pa.binary())
+        labels, names = ids, self.words
         for length in range(2, size + 1):
             at, codes = self.joined(labels, ids, length)
             found, place = np.unique(codes, return_inverse=True)
             phrases, last = self.named(found, names)
-            kept = np.fromiter((self.known(self.seeds[w], phrase) for w, phrase in
-                                zip(last.tolist(), phrases.to_pylist(), strict=True)),
-                               bool, len(found))
+            kept = self.known.all_of(self.seeds[last].tolist(), phrases)
             labels = np.zeros(len(labels) - 1, np.int64)
             labels[at] = np.where(kept, np.arange(1, len(found) + 1), 0)[place]
             names = pa.concat_arrays([pa.array([b""], pa.binary()), phrases])
@@ -111,54 +124,57 @@ class Block:
 
     def named(self, codes: np.ndarray, names: pa.Array) -> tuple[pa.Array, np.ndarray]:
         before, last = np.divmod(codes, len(self.words))
-        return pc.binary_join_element_wise(names.take(pa.array(before)), pa.array(
-            self.words, pa.binary()).take(pa.array(last)), b" "), last
+        return pc.binary_join_element_wise(names.take(pa.array(before)),
+                                           self.words.take(pa.array(last)), b" "), last
 
-    def runs(self) -> tuple[list[str], pa.Array]:
+    def runs(self) -> tuple[pa.Array, pa.Array]:
         """Each text without the words that are in no three of which both pairs are known."""
-        ids = np.concatenate(self.texts)
+        ids = self.ids.copy()
         pair = np.r_[self.labels(ids, 2)[0] > 0, False, False]
         three = pair[:-1] & pair[1:]
         ids[~(three | np.r_[False, three[:-1]] | np.r_[False, False, three[:-2]])] = 0
         # One break is left where words are missing.
         kept = (ids > 0) | np.r_[False, ids[:-1] > 0]
-        ends = np.cumsum([0, *map(len, self.texts)])
-        ends = np.r_[0, np.cumsum(kept)][ends]
-        texts = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(
-            self.words, pa.binary()).take(pa.array(ids[kept])))
+        ends = np.r_[0, np.cumsum(kept)][self.ends]
+        texts = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                         self.words.take(pa.array(ids[kept])))
         return self.text_langs, pc.binary_join(texts, b" ")
 
 
-class Numbers(dict):
-    """Numbers for the words of one language."""
-
-    def __init__(self, block: Block, lang: str):
-        super().__init__({BREAK: 0})
-        self.block, self.lang = block, lang
-        self.seed = xxhash.xxh64_intdigest(lang.encode(), SEED)
-
-    def __missing__(self, word: bytes) -> int:
-        block, number = self.block, 0
-        if block.known is None or block.known(self.seed, word):
-            number = len(block.words)
-            block.words.append(word)
-            block.langs.append(self.lang)
-            block.seeds.append(self.seed)
-        self[word] = number
-        return number
+def _tokens(texts: pa.Array) -> pa.ListArray:
+    """The words and breaks of each text, with a break before and after it."""
+    offsets, data = texts.buffers()[1:]
+    lowered = pa.Array.from_buffers(pa.binary(), len(texts), [None, offsets, pa.py_buffer(
+        (data.to_pybytes() if data else b"").translate(TOKEN_BYTES))], offset=texts.offset)
+    parted = pc.replace_substring(lowered, BREAK, b" \xff ")
+    return pc.ascii_split_whitespace(
+        pc.binary_join_element_wise(BREAK, parted, BREAK, b" ").view(pa.string()))
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], known: Known | None) -> Iterator[Block]:
-    block = Block(known)
+def _blocks(batches: Iterable[pa.RecordBatch], known: Known | None) -> Iterator[Block]:
+    held, size = [], 0
     for batch in batches:
-        for part in parts(batch, pc.binary_length(batch.column(1)), 8 * BLOCK):
-            for lang, text in zip(*(c.to_pylist() for c in part.columns), strict=True):
-                block.add(lang, text)
-                if block.size >= BLOCK:
-                    yield block
-                    block = Block(known)
-    if block.texts:
-        yield block
+        for part in parts(batch, pc.binary_length(batch.column(1)), BLOCK):
+            held.append(part)
+            size += pc.sum(pc.binary_length(part.column(1))).as_py()
+            if size >= BLOCK:
+                yield Block(pa.concat_batches(held), known)
+                held, size = [], 0
+    if held:
+        yield Block(pa.concat_batches(held), known)
+
+
+def counted(batches: Iterable[pa.RecordBatch], size: int,
+            known: Known | None) -> Iterator[pa.RecordBatch]:
+    """Phrases of ``size`` words with their counts in each block of texts."""
+    for block in _blocks(batches, known):
+        phrases, last, times = block.phrases(size)
+        counts = pa.RecordBatch.from_arrays(
+            [block.langs.take(pa.array(last)), phrases.cast(pa.string()),
+             pa.array(times, pa.int64())], ["lang", "phrase", "f"])
+        # Spark holds each batch as a whole outside its heap.
+        for start in range(0, len(counts), ROWS):
+            yield counts.slice(start, ROWS)
 
 
 def count_phrases(texts: DataFrame, size: int, known: Known | None) -> DataFrame:
@@ -167,15 +183,8 @@ def count_phrases(texts: DataFrame, size: int, known: Known | None) -> DataFrame
     Leaves out phrases with a shorter part that is not ``known``.
     """
     table = texts.sparkSession.sparkContext.broadcast(known)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, table.value):
-            phrases, last, times = block.phrases(size)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(block.langs, pa.string()).take(pa.array(last)),
-                 phrases.cast(pa.string()), pa.array(times, pa.int64())], ["lang", "phrase", "f"])
-
-    return (texts.mapInArrow(count, "lang string, phrase string, f long")
+    return (texts.mapInArrow(lambda batches: counted(batches, size, table.value),
+                             "lang string, phrase string, f long")
             .groupBy("lang", "phrase").agg(F.sum("f").alias("f")))
 
 
@@ -186,8 +195,7 @@ def cut_to_runs(texts: DataFrame, known: Known) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches, table.value):
             langs, runs = block.runs()
-            yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()),
-                                              runs.cast(pa.string())], ["lang", "text"])
+            yield pa.RecordBatch.from_arrays([langs, runs.cast(pa.string())], ["lang", "text"])
 
     return texts.mapInArrow(cut, "lang string, text string").where("text <> ''")
 

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -88,3 +89,10 @@ def test_products_beyond_64_bits_stay_exact(spark, monkeypatch):
 
 def test_empty_documents_have_no_collocations(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
+
+
+def test_tasks_hand_over_counts_in_small_batches():
+    words = pa.array([" ".join(f"w{i}" for i in range(3 * module.ROWS))])
+    texts = pa.RecordBatch.from_arrays([pa.array(["en"]), words], ["lang", "text"])
+    sizes = [len(batch) for batch in module.counted([texts], 1, None)]
+    assert max(sizes) <= module.ROWS and sum(sizes) == 3 * module.ROWS
