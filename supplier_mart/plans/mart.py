@@ -25,6 +25,7 @@ BRONZE = {k: f"{k}_bronze" for k in SOURCE_TABLES}
 SILVER = "silver_supplier_analytics"
 GOLD = "gold_supplier_analytics"
 MONTH_PARTITIONS = ["ship_year", "ship_month"]
+MONTH_PARTS = 8  # tasks that can share the gold rows of one month
 
 ORDERS_COMMENT = "Bronze landing of the orders source for supplier analytics"
 
@@ -111,11 +112,21 @@ def read_silver(mart: Mart) -> DataFrame:
     return mart.read(SILVER).select(*SILVER_COLUMNS)
 
 
+def gold_by_month(silver: DataFrame) -> DataFrame:
+    """Gold rows divided by ship month.
+
+    Lines are divided by ship month and order before they are aggregated, so
+    they move once, for the metrics and for the month folders.
+    """
+    parts = [*MONTH_PARTITIONS, "part"]
+    lines = with_ship_month(silver).withColumn(
+        "part", F.pmod(F.xxhash64("order_key"), F.lit(MONTH_PARTS))).repartition(*parts)
+    return with_ship_month(layers.supplier_metrics(lines, parts))
+
+
 def build_gold(mart: Mart) -> DataFrame:
     """Aggregate the stored silver fact into gold and store it by ship month."""
-    gold = layers.supplier_metrics(read_silver(mart))
-    mart.write(_balanced_by_month(with_ship_month(gold)), GOLD,
-               partition_by=MONTH_PARTITIONS)
+    mart.write(gold_by_month(read_silver(mart)), GOLD, partition_by=MONTH_PARTITIONS)
     return read_gold(mart)
 
 

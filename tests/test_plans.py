@@ -85,3 +85,8 @@ def test_line_measure_laws(spark, sf001):
     assert delay.where(F.col("ship_delay_days") < 0).count() == 0
     assert delay.where((F.col("signed_delay_days") > 0)
                        & (F.col("ship_delay_days") != F.col("signed_delay_days"))).count() == 0
+
+
+def test_gold_lines_move_once(spark, sf0001):
+    silver = reports.silver_lines(spark, sf0001).checkpoint()
+    assert plan_text(mart.gold_by_month(silver)).count("Exchange hashpartitioning") == 1
