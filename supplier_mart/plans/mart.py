@@ -102,8 +102,9 @@ def build_silver(mart: Mart) -> DataFrame:
     """
     b = stored_bronze(mart)
     silver = layers.enrich_lines(b["lineitem"], b["orders"], b["supplier"],
-                                 b["nation"], b["region"])
-    mart.write(_balanced_by_month(with_ship_month(silver)).withColumn(LOAD_ID, F.lit(SOURCE_LOAD)),
+                                 b["nation"], b["region"],
+                                 lambda lines: _balanced_by_month(with_ship_month(lines)))
+    mart.write(with_ship_month(silver).withColumn(LOAD_ID, F.lit(SOURCE_LOAD)),
                SILVER, partition_by=[*MONTH_PARTITIONS, LOAD_ID])
     return read_silver(mart)
 

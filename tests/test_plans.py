@@ -90,3 +90,10 @@ def test_line_measure_laws(spark, sf001):
 def test_gold_lines_move_once(spark, sf0001):
     silver = reports.silver_lines(spark, sf0001).checkpoint()
     assert plan_text(mart.gold_by_month(silver)).count("Exchange hashpartitioning") == 1
+
+
+def test_silver_measures_are_added_after_lines_are_laid_out(spark, sf0001):
+    laid_out = []
+    s = read_sources(spark, sf0001)
+    layers.enrich_lines(*s.values(), lambda lines: laid_out.append(lines.columns) or lines)
+    assert "ship_date" in laid_out[0] and "net_revenue" not in laid_out[0]
