@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplier_mart.functions.schemas import MONEY
+from supplier_mart.operators.tasks import divide
 
 # Stands for the arrival week of lines that have not arrived.
 NOT_ARRIVED = "9999-12-31"
@@ -68,14 +69,14 @@ def supplier_backlog(lineitem: DataFrame) -> DataFrame:
     overdue = F.coalesce(due < arrival, F.lit(False)).cast("int")
     price = F.coalesce(F.col("l_extendedprice").cast(MONEY), F.lit(0).cast(MONEY))
     none, no_date = F.lit(0), F.lit(None).cast("date")
-    events = supplied.distinct().select("l_suppkey", F.inline(F.array(
+    events = divide(supplied, lineitem, *lineitem.columns).distinct().select("l_suppkey", F.inline(F.array(
         _event(F.when(moves == 1, shipped), moves, none, price, no_date),
         _event(F.when(overdue == 1, due), none, overdue, price, no_date),
         _event(arrival, -moves, -overdue, price, F.col("l_commitdate"))))).where("week IS NOT NULL")
 
     first = supplied.select(_sunday_from(F.min("l_shipdate"))).scalar()
     last = supplied.select(F.next_day(F.date_sub(F.max("l_receiptdate"), 7), "Sunday")).scalar()
-    snapshots = supplied.select("l_suppkey").distinct().select(
+    snapshots = divide(supplied.select("l_suppkey").distinct(), lineitem, "l_suppkey").select(
         "l_suppkey", first.alias("first"), last.alias("last")).where("first <= last").select(
         "l_suppkey", F.explode(F.expr("sequence(first, last, interval 7 days)")).alias("week"),
         F.lit(True).alias("is_snapshot"))
@@ -83,6 +84,7 @@ def supplier_backlog(lineitem: DataFrame) -> DataFrame:
         *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("in_transit", "overdue", "revenue")],
         F.min("arrived_due").alias("arrived_due"), F.max("is_snapshot").alias("is_snapshot"))
 
+    weekly = divide(weekly, lineitem, "l_suppkey")
     weeks = Window.partitionBy("l_suppkey")
     so_far = weeks.orderBy("week").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     later = weeks.orderBy(F.desc("week")).rowsBetween(Window.unboundedPreceding, -1)
