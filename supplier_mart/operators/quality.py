@@ -5,6 +5,8 @@ repeated order keys.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,22 +42,33 @@ def supplier_path_status(supplier: DataFrame, nation: DataFrame, region: DataFra
 
 
 def dropped_lines(lineitem: DataFrame, orders: DataFrame, supplier: DataFrame,
-                  nation: DataFrame, region: DataFrame) -> DataFrame:
+                  nation: DataFrame, region: DataFrame,
+                  stored: Callable[[DataFrame, str], DataFrame] | None = None) -> DataFrame:
     """Input lines that yield no silver row, with the first join hop that loses them.
 
-    Two left joins replace the silver join chain: one to the distinct order
-    keys (a shuffle on the order key) and one to the per-supplier path
-    status (small, one row per supplier).  Repeated lines are kept.
+    The order and supplier keys that lose lines are found first, from the keys
+    alone; the lines then meet these few.  ``stored`` keeps them under a name and
+    returns them as read back: with their size known, Spark can send them to the
+    lines instead of moving all lines.  Repeated lines are kept.
     """
-    order_keys = (orders.where(F.col("o_orderkey").isNotNull())
-                  .select(F.col("o_orderkey").alias("__ok")).distinct())
+    lost_orders = (lineitem.where(F.col("l_orderkey").isNotNull())
+                   .select(F.col("l_orderkey").alias("__ok")).distinct()
+                   .join(orders, F.col("__ok") == F.col("o_orderkey"), "left_anti"))
     status = supplier_path_status(supplier, nation, region)
-    j = (lineitem.join(order_keys, F.col("l_orderkey") == F.col("__ok"), "left")
-                 .join(status, F.col("l_suppkey") == F.col("__sk"), "left"))
+    lost_suppliers = (lineitem.where(F.col("l_suppkey").isNotNull()).select("l_suppkey").distinct()
+                      .join(status, F.col("l_suppkey") == F.col("__sk"), "left")
+                      .select(F.col("l_suppkey").alias("__lost"),
+                              F.when(F.col("__sk").isNull(), "no_supplier")
+                              .otherwise(F.col("__path")).alias("__path"))
+                      .where(F.col("__path").isNotNull()))
+    if stored:
+        lost_orders = stored(lost_orders, "lost_order_keys")
+        lost_suppliers = stored(lost_suppliers, "lost_supplier_keys")
+    j = (lineitem.join(lost_orders, F.col("l_orderkey") == F.col("__ok"), "left")
+                 .join(lost_suppliers, F.col("l_suppkey") == F.col("__lost"), "left"))
     reason = (F.when(F.col("l_orderkey").isNull(), "null_order_key")
-               .when(F.col("__ok").isNull(), "no_order")
+               .when(F.col("__ok").isNotNull(), "no_order")
                .when(F.col("l_suppkey").isNull(), "null_supplier_key")
-               .when(F.col("__sk").isNull(), "no_supplier")
                .otherwise(F.col("__path")))
     return (j.withColumn("reason", reason).where(F.col("reason").isNotNull())
              .select(*LINEITEM_COLUMNS, "reason"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from supplier_mart.operators import layers
 from supplier_mart.plans import changes, mart, profiling, reports
+from supplier_mart.sources.store import mart_for
 from supplier_mart.sources.tables import read_sources
 
 PURE_QUERIES = [
@@ -73,6 +74,14 @@ def test_dropped_plus_kept_equals_input(spark, sf001):
     assert dropped + kept == s["lineitem"].count()
 
 
+def test_dropped_lines_meet_few_stored_keys_without_moving(spark, sf0001):
+    s = read_sources(spark, sf0001)
+    stored = mart_for(spark, sf0001, "test_dropped").write
+    text = plan_text(reports.Q.dropped_lines(*[s[t] for t in (
+        "lineitem", "orders", "supplier", "nation", "region")], stored))
+    assert "Exchange hashpartitioning" not in text
+
+
 def test_line_measure_laws(spark, sf001):
     rev = mart.line_revenue(spark, sf001)
     assert rev.where(F.col("net_revenue") > F.col("gross_revenue")).count() == 0
