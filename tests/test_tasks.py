@@ -14,3 +14,8 @@ from supplier_mart.sources.tables import read_table
 def test_tasks_grow_with_the_lines(spark, sf0001, query):
     parts = read_table(spark, sf0001, "src_lineitem").rdd.getNumPartitions()
     assert query(spark, sf0001).rdd.getNumPartitions() == parts * TASKS_PER_PART
+
+
+def test_preview_sample_is_taken_from_divided_lines(spark, sf0001):
+    plan = mart.preview_sample(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
