@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from supplier_mart.functions.measures import safe_ratio
 from supplier_mart.functions.schemas import SOURCE_GRAIN
+from supplier_mart.operators.tasks import divide
 
 
 def null_count(c) -> Column:
@@ -234,5 +235,5 @@ def join_key_skew(keys: list[tuple[str, DataFrame, str]], k: int = 5) -> DataFra
 def duplicate_rows(df: DataFrame, name: str = "copies") -> DataFrame:
     """Sets of identical rows (NULLs equal) with at least two members, and their size."""
     cols = df.columns
-    return (df.groupBy(*cols).agg(F.count(F.lit(1)).alias(name))
+    return (divide(df, df, *cols).groupBy(*cols).agg(F.count(F.lit(1)).alias(name))
               .where(F.col(name) > 1))

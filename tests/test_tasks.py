@@ -5,12 +5,12 @@ from __future__ import annotations
 import pytest
 
 from supplier_mart.operators.tasks import TASKS_PER_PART
-from supplier_mart.plans import mart, reports
+from supplier_mart.plans import mart, profiling, reports
 from supplier_mart.sources.tables import read_table
 
 
 @pytest.mark.parametrize("query", [
-    reports.supplier_backlog_history, mart.preview_metrics])
+    reports.supplier_backlog_history, mart.preview_metrics, profiling.duplicate_line_report])
 def test_tasks_grow_with_the_lines(spark, sf0001, query):
     parts = read_table(spark, sf0001, "src_lineitem").rdd.getNumPartitions()
     assert query(spark, sf0001).rdd.getNumPartitions() == parts * TASKS_PER_PART
