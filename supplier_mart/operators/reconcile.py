@@ -25,14 +25,17 @@ def layer_reconciliation(sources: dict[str, DataFrame], silver: DataFrame, gold:
         F.col("o_orderkey").alias("l_orderkey")).agg(F.count(F.lit(1)).alias("orders"))
     places = supplier_geography(sources["supplier"], sources["nation"], sources["region"]).groupBy(
         F.col("supplier_key").alias("l_suppkey")).agg(F.count(F.lit(1)).alias("places"))
-    matches = F.coalesce(F.col("orders") * F.col("places"), F.lit(0))
+    # All lines of a supplier whose orders are repeated alike have as many matches.
     lines = (sources["lineitem"].select("l_orderkey", "l_suppkey", gross_revenue("l_extendedprice").alias("price"))
-             .join(places, "l_suppkey", "left").join(orders, "l_orderkey", "left")
-             .withColumn("dropped", (matches == 0).cast("int"))
+             .join(orders, "l_orderkey", "left").groupBy("l_suppkey", "orders")
+             .agg(F.count(F.lit(1)).alias("lines"), F.sum("price").alias("price"))
+             .join(places, "l_suppkey", "left"))
+    matches = F.coalesce(F.col("orders") * F.col("places"), F.lit(0))
+    lines = (lines.withColumn("dropped", (matches == 0).cast("int"))
              .withColumn("repeated", F.greatest(matches - 1, F.lit(0)).cast("int")))
     from_source = lines.groupBy(F.col("l_suppkey").alias("supplier_key")).agg(
-        F.count(F.lit(1)).alias("source_lines"), F.sum("dropped").alias("dropped_lines"),
-        F.sum("repeated").alias("repeated_lines"), F.sum("price").alias("source_gross_revenue"),
+        F.sum("lines").alias("source_lines"), F.sum(F.col("lines") * F.col("dropped")).alias("dropped_lines"),
+        F.sum(F.col("lines") * F.col("repeated")).alias("repeated_lines"), F.sum("price").alias("source_gross_revenue"),
         F.sum(F.col("price") * F.col("dropped")).alias("dropped_gross_revenue"),
         F.sum(F.col("price") * F.col("repeated")).alias("repeated_gross_revenue"))
     from_silver = silver.groupBy("supplier_key").agg(F.count(F.lit(1)).alias("silver_lines"))
