@@ -246,7 +246,8 @@ def gold_change_feed(spark: SparkSession, source_location: str) -> DataFrame:
     """Store and return the gold rows that the feeds add, change or remove."""
     mart = mart_for(spark, source_location, "change_feed")
     s = read_sources(spark, source_location)
-    before = layers.supplier_metrics(layers.enrich_lines(
-        s["lineitem"], s["orders"], s["supplier"], s["nation"], s["region"]))
-    return mart.write(gold_changes(before, refresh_with_feeds(mart, source_location)),
-                      "gold_change_feed")
+    with mart.staged(layers.supplier_places(s["supplier"], s["nation"], s["region"])) as places:
+        before = layers.supplier_metrics(layers.enrich_lines(
+            s["lineitem"], s["orders"], s["supplier"], s["nation"], s["region"], places=places))
+        return mart.write(gold_changes(before, refresh_with_feeds(mart, source_location)),
+                          "gold_change_feed")

@@ -101,11 +101,12 @@ def build_silver(mart: Mart) -> DataFrame:
     that the refresh can replace the rows of one load of files.
     """
     b = stored_bronze(mart)
-    silver = layers.enrich_lines(b["lineitem"], b["orders"], b["supplier"],
-                                 b["nation"], b["region"],
-                                 lambda lines: _balanced_by_month(with_ship_month(lines)))
-    mart.write(with_ship_month(silver).withColumn(LOAD_ID, F.lit(SOURCE_LOAD)),
-               SILVER, partition_by=[*MONTH_PARTITIONS, LOAD_ID])
+    with mart.staged(layers.supplier_places(b["supplier"], b["nation"], b["region"])) as places:
+        silver = layers.enrich_lines(b["lineitem"], b["orders"], b["supplier"],
+                                     b["nation"], b["region"],
+                                     lambda lines: _balanced_by_month(with_ship_month(lines)), places)
+        mart.write(with_ship_month(silver).withColumn(LOAD_ID, F.lit(SOURCE_LOAD)),
+                   SILVER, partition_by=[*MONTH_PARTITIONS, LOAD_ID])
     return read_silver(mart)
 
 

@@ -106,3 +106,11 @@ def test_silver_measures_are_added_after_lines_are_laid_out(spark, sf0001):
     s = read_sources(spark, sf0001)
     layers.enrich_lines(*s.values(), lambda lines: laid_out.append(lines.columns) or lines)
     assert "ship_date" in laid_out[0] and "net_revenue" not in laid_out[0]
+
+
+def test_lines_do_not_move_for_stored_places(spark, sf0001):
+    s = read_sources(spark, sf0001)
+    parents = [s[t] for t in ("supplier", "nation", "region")]
+    with mart_for(spark, sf0001, "test_places").staged(layers.supplier_places(*parents)) as places:
+        text = plan_text(layers.enrich_lines(s["lineitem"], s["orders"], *parents, places=places))
+    assert "hashpartitioning(supplier_key" not in text
