@@ -3,6 +3,8 @@ and column pruning reach the Parquet scan; and the layer invariants."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,6 +103,17 @@ def test_gold_lines_move_once(spark, sf0001):
     assert plan_text(mart.gold_by_month(silver)).count("Exchange hashpartitioning") == 1
 
 
+def test_preview_does_not_gather_the_lines_of_a_supplier(spark, sf0001):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        text = plan_text(mart.preview_sample(spark, sf0001))
+    finally:
+        spark.conf.set(key, before)
+    assert not re.search(r"hashpartitioning\(supplier_key#\d+L, \d+\)", text)
+
+
 def test_silver_measures_are_added_after_lines_are_laid_out(spark, sf0001):
     laid_out = []
     s = read_sources(spark, sf0001)
