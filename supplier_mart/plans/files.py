@@ -248,6 +248,7 @@ def gold_change_feed(spark: SparkSession, source_location: str) -> DataFrame:
     s = read_sources(spark, source_location)
     with mart.staged(layers.supplier_places(s["supplier"], s["nation"], s["region"])) as places:
         before = layers.supplier_metrics(layers.enrich_lines(
-            s["lineitem"], s["orders"], s["supplier"], s["nation"], s["region"], places=places))
+            s["lineitem"], s["orders"], s["supplier"], s["nation"], s["region"], places=places,
+            places_last=places.count() <= M.FEW_PLACES))
         return mart.write(gold_changes(before, refresh_with_feeds(mart, source_location)),
                           "gold_change_feed")

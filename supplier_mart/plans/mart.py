@@ -25,6 +25,7 @@ BRONZE = {k: f"{k}_bronze" for k in SOURCE_TABLES}
 SILVER = "silver_supplier_analytics"
 GOLD = "gold_supplier_analytics"
 MONTH_PARTITIONS = ["ship_year", "ship_month"]
+FEW_PLACES = 500_000  # suppliers whose names and places fit in the memory of every task
 MONTH_PARTS = 8  # tasks that can share the gold rows of one month
 
 ORDERS_COMMENT = "Bronze landing of the orders source for supplier analytics"
@@ -104,7 +105,8 @@ def build_silver(mart: Mart) -> DataFrame:
     with mart.staged(layers.supplier_places(b["supplier"], b["nation"], b["region"])) as places:
         silver = layers.enrich_lines(b["lineitem"], b["orders"], b["supplier"],
                                      b["nation"], b["region"],
-                                     lambda lines: _balanced_by_month(with_ship_month(lines)), places)
+                                     lambda lines: _balanced_by_month(with_ship_month(lines)), places,
+                                     places_last=places.count() <= FEW_PLACES)
         mart.write(with_ship_month(silver).withColumn(LOAD_ID, F.lit(SOURCE_LOAD)),
                    SILVER, partition_by=[*MONTH_PARTITIONS, LOAD_ID])
     return read_silver(mart)

@@ -127,3 +127,13 @@ def test_lines_do_not_move_for_stored_places(spark, sf0001):
     with mart_for(spark, sf0001, "test_places").staged(layers.supplier_places(*parents)) as places:
         text = plan_text(layers.enrich_lines(s["lineitem"], s["orders"], *parents, places=places))
     assert "hashpartitioning(supplier_key" not in text
+
+
+def test_silver_lines_are_laid_out_without_places(spark, odd_dir):
+    s, laid_out = read_sources(spark, odd_dir), []
+    late = layers.enrich_lines(*[s[t] for t in ("lineitem", "orders", "supplier", "nation", "region")],
+                               lambda lines: laid_out.append(lines.columns) or lines, places_last=True)
+    assert "order_date" in laid_out[0] and "supplier_name" not in laid_out[0]
+    early = reports.silver_lines(spark, odd_dir)
+    assert late.columns == early.columns and early.count()
+    assert late.exceptAll(early).isEmpty() and early.exceptAll(late).isEmpty()
