@@ -111,6 +111,17 @@ DEFAULT_THRESHOLDS = {
 }
 
 
+def _distinct_rows(df: DataFrame) -> DataFrame:
+    """How many different rows there are, NULLs equal, in a table of one row.
+
+    Only two 64-bit codes of each row are moved; together they tell different rows apart.
+    """
+    nulls = [F.col(f"`{c}`").isNull() for c in df.columns]
+    values = [F.col(f"`{c}`") for c in df.columns]
+    return df.select(*[F.xxhash64(F.lit(salt), *nulls, *values).alias(f"code_{salt}")
+                       for salt in (1, 2)]).distinct().select(F.count(F.lit(1)))
+
+
 def quality_checks(lineitem: DataFrame, orders: DataFrame, supplier: DataFrame,
                    nation: DataFrame, region: DataFrame,
                    thresholds: dict[str, float] | None = None) -> DataFrame:
@@ -118,7 +129,7 @@ def quality_checks(lineitem: DataFrame, orders: DataFrame, supplier: DataFrame,
     threshold, passed (observed <= threshold).  A ratio over no rows is 0."""
     th = dict(DEFAULT_THRESHOLDS, **(thresholds or {}))
     lines = _line_counts(lineitem, orders, supplier, nation, region)
-    distinct_lines = lineitem.distinct().select(F.count(F.lit(1))).scalar()
+    distinct_lines = _distinct_rows(lineitem).scalar()
     order_keys = orders.select(M.safe_ratio(
         F.count("o_orderkey") - F.count_distinct("o_orderkey"), F.count(F.lit(1)))).scalar()
     regions = P.path_coverage(supplier, nation, region).select(

@@ -137,3 +137,12 @@ def test_silver_lines_are_laid_out_without_places(spark, odd_dir):
     early = reports.silver_lines(spark, odd_dir)
     assert late.columns == early.columns and early.count()
     assert late.exceptAll(early).isEmpty() and early.exceptAll(late).isEmpty()
+
+
+def test_distinct_rows_are_counted_by_short_codes(spark):
+    rows = [(None, 1.0, "a"), (1.0, None, "a"), (None, 1.0, "a"), (0.0, None, None), (-0.0, None, None),
+            (None, None, ""), (None, None, None), (None, None, None)]
+    table = spark.createDataFrame(rows, "`a b` double, c double, d string").repartition(3)
+    found = reports.Q._distinct_rows(table)
+    assert found.first()[0] == table.distinct().count() == 5
+    assert "hashpartitioning(code_1" in plan_text(found)
