@@ -55,6 +55,8 @@ def compact(mart: Mart, table: str, file_bytes: int = FILE_BYTES) -> None:
     mart.finish_replacements(table, columns)
     while wanted := scattered_partitions(mart, table, file_bytes):
         def laid_out(rows: DataFrame, wanted: dict[str, int] = wanted) -> DataFrame:
+            if not columns:  # whole parts of the table go together, so rows need not move
+                return rows.coalesce(sum(wanted.values()))
             files = F.coalesce(*[F.when(partition == p, n) for p, n in wanted.items() if n > 1],
                                F.lit(1))
             return rows.repartition(sum(wanted.values()), *columns,

@@ -55,6 +55,16 @@ def test_compaction_keeps_rows_and_leaves_no_small_files(scattered):
     assert scattered.table_comment("t") == "kept"
 
 
+def test_rows_of_a_whole_table_stay_together(spark, mart):
+    """Files are merged as they are, without dividing their rows anew."""
+    mart.write(spark.range(0, 30_000, 1, 12).select(
+        F.xxhash64("id").alias("v"), F.spark_partition_id().alias("file")), "t")
+    compact(mart, "t", 60_000)
+    assert 1 < data_files(mart, "t").count() < 12
+    places = mart.read("t").select("file", F.input_file_name()).distinct()
+    assert places.count() == 12
+
+
 class Stopped(Exception):
     """Stands for a job that is killed."""
 
